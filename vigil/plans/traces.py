@@ -188,3 +188,31 @@ def trace_to_metrics(spark: SparkSession, root: str,
         F.when((k >= 0) & (k <= g.last_index), g.step_ts(k)).alias("step_ts"))
     return sp.join(per_pod, ["namespace", "pod", "step_ts"], "left").select(
         "trace_id", "span_id", "service", "namespace", "pod", "start_ts", "step_ts", "tx_rate")
+
+
+def tail_sample(spans: DataFrame, decision_wait=dt.timedelta(seconds=10),
+                threshold=dt.timedelta(milliseconds=20), percent: float = 10.0) -> DataFrame:
+    """Tail sampling: keep whole traces that are slow or in the hash share.
+
+    The decision looks only at spans starting within ``decision_wait`` of the
+    trace's first span (as a collector buffering a trace would); spans arriving
+    later inherit it. Two per-trace aggregates and semi-joins, no window.
+    """
+    wait = duration_micros(decision_wait)
+    limit = duration_micros(threshold)
+    first = spans.groupBy("trace_id").agg(F.min(F.unix_micros("start_ts")).alias("_first"))
+    early = spans.join(first, "trace_id").filter(F.unix_micros("start_ts") <= F.col("_first") + F.lit(wait))
+    extent = early.groupBy("trace_id").agg(
+        (F.max(T.end_us(early)) - F.min(F.unix_micros("start_ts"))).alias("_ext"))
+    keep = extent.filter((F.col("_ext") >= F.lit(limit)) | T.in_share("trace_id", percent)).select("trace_id")
+    return spans.join(keep, "trace_id", "left_semi")
+
+
+def trace_tail_sampling_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Spans of both sources, tail-sampled (slow or 10% share, decided 10 s after
+    a trace starts) and merged into the daily span store."""
+    store = store or new_work_dir(spark, "sampled-spans")
+    kept = tail_sample(all_spans(spark, root))
+    merge_spans(spark, store, kept)
+    return spark.read.parquet(store).select(
+        "day", "trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts", "duration_us")
