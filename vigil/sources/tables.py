@@ -31,8 +31,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Jobs bucket by UTC hours and days whatever the caller's session zone."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one stored table."""
+    use_utc(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -41,11 +47,21 @@ def stream_table(spark: SparkSession, root: str, name: str,
     """Streaming read of one stored table: each new Parquet file is new input.
 
     The schema is taken from the stored files, as a streaming file source
-    needs it fixed up front.
+    needs it fixed up front. A table stored as a single file is streamed by
+    watching its folder for that file name.
     """
+    use_utc(spark)
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
