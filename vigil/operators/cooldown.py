@@ -23,11 +23,13 @@ from vigil.functions.timegrid import duration_micros
 def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], cooldown) -> DataFrame:
     """Rows of ``events`` that emit an action: ``key, ts, *payload``.
 
-    Events at the same instant count once, carrying the smallest payload.
+    Events at the same instant count once, carrying the smallest payload
+    (non-null values before null ones).
     """
     cd = duration_micros(cooldown)
     one = (events.withColumn("_t", F.unix_micros(ts))
-           .groupBy(key, "_t").agg(F.min(F.struct(*payload)).alias("_p")))
+           .groupBy(key, "_t").agg(F.min(F.struct(
+               *[F.col(p).isNull().alias(f"_null_{p}") for p in payload[:1]], *payload)).alias("_p")))
     w = Window.partitionBy(key).orderBy("_t")
     gap_start = F.coalesce(F.col("_t") - F.lag("_t").over(w) >= F.lit(cd), F.lit(True))
     sess = one.withColumn("_new", gap_start.cast("int")).withColumn(

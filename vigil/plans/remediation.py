@@ -28,7 +28,9 @@ def breaches(lines: DataFrame, app: str = "publisher", field: str = "memory_usag
     field is at or below ``threshold``: ``namespace, breach_ts, pod_name, value``."""
     parsed = line_protocol_table(lines).filter("_ok")
     value = integer_field(F.col("fields"), field)
-    at = F.coalesce(F.timestamp_micros(F.floor(F.col("time_ns") / 1000).cast("long")), F.col("received_at"))
+    # Exact integer division: nanosecond epochs exceed a double's precision.
+    micros = F.expr("(time_ns - pmod(time_ns, 1000)) div 1000")
+    at = F.coalesce(F.timestamp_micros(micros), F.col("received_at"))
     return (parsed.filter(F.col("series_text").contains(app) & (value <= F.lit(threshold)))
             .select(pair_value(F.col("tags"), "namespace").alias("namespace"),
                     at.alias("breach_ts"), pair_value(F.col("tags"), "pod_name").alias("pod_name"),
