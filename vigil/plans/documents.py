@@ -30,8 +30,15 @@ def current_documents(docs: DataFrame, where: Column | None = None) -> DataFrame
     so a selective search never shuffles whole documents. Rows sharing doc_id
     and indexed_at are copies of one document.
     """
-    latest = docs.groupBy("doc_id").agg(F.max("indexed_at").alias("indexed_at"))
-    cand = docs.filter(where) if where is not None else docs
+    versions = docs.select("doc_id", "indexed_at")
+    if where is None:
+        cand = docs
+    else:
+        cand = docs.filter(where)
+        # Only the candidates' versions matter; a selective search makes this
+        # side small enough for adaptive execution to broadcast it.
+        versions = versions.join(cand.select("doc_id").distinct(), "doc_id", "left_semi")
+    latest = versions.groupBy("doc_id").agg(F.max("indexed_at").alias("indexed_at"))
     return (cand.join(latest, ["doc_id", "indexed_at"], "left_semi")
             .dropDuplicates(["doc_id"]))
 

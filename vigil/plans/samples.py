@@ -124,18 +124,23 @@ def sliding_anomalies(spark: SparkSession, root: str, name: str = MEMORY, size_s
         score.alias("score"), F.coalesce(score > F.lit(threshold), F.lit(False)).alias("flagged"))
 
 
-def series_cardinality_estimate(spark: SparkSession, root: str, rsd: float = 0.01,
-                                exact_below: int = 1000) -> DataFrame:
-    """Distinct series per metric name: a HyperLogLog++ estimate (1% standard
-    error), recounted exactly for names whose estimate is small."""
+def series_cardinality_estimate(spark: SparkSession, root: str, exact: bool = True,
+                                rsd: float = 0.01) -> DataFrame:
+    """Distinct series per metric name, to find label-cardinality hot spots.
+
+    By default the count is exact: rows are first reduced to distinct
+    ``(name, series)`` pairs, which map-side aggregation shrinks to at most one
+    row per series and task, then counted per name; both shuffles carry series
+    keys, never samples. With ``exact=False`` a HyperLogLog++ sketch per name
+    (relative standard error ``rsd``) replaces the distinct pairs, for series
+    counts too large to enumerate.
+    """
     df = S.with_series(samples(spark, root)).select("name", "series")
-    est = df.groupBy("name").agg(F.approx_count_distinct("series", rsd).alias("approx"))
-    small = est.filter(F.col("approx") <= exact_below).select("name")
-    exact = (df.join(small, "name", "left_semi").groupBy("name")
-             .agg(F.count_distinct("series").alias("exact")))
-    return (est.join(exact, "name", "left")
-            .select("name", F.coalesce(F.col("exact"), F.col("approx")).cast("double")
-                    .alias("series_estimate")))
+    if exact:
+        counted = df.distinct().groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counted = df.groupBy("name").agg(F.approx_count_distinct("series", rsd).alias("n"))
+    return counted.select("name", F.col("n").cast("double").alias("series_estimate"))
 
 
 def reduce_samples(df: DataFrame) -> DataFrame:
