@@ -85,3 +85,14 @@ def test_disk_alert_runs(spark):
     assert [r["state"] for r in out] == ["pending", "firing", "pending"]
     assert values(spark.createDataFrame(out)) == [0, 60, 180]
     assert out[0]["summary"] == "Instance h:1 has low disk"
+
+
+def test_wide_csv_header_and_clashing_label(spark, tmp_path):
+    from vigil.plans.samples import write_wide_csv
+    rows = [("m", '[{"key":"b","value":"2"},{"key":"name","value":"x"}]', at(0), 1.0),
+            ("m", '[{"key":"a","value":"1"}]', at(10), 2.0)]
+    df = spark.createDataFrame(rows, "name string, series string, ts timestamp, value double")
+    write_wide_csv(df, str(tmp_path / "out"))
+    text = "".join(p.read_text() for p in sorted((tmp_path / "out").glob("part-*.csv")))
+    assert text.splitlines()[0] == "name,timestamp,value,a,b,label_name"
+    assert '""' in text or ",," in text

@@ -71,3 +71,39 @@ def test_archive_replay_and_restart(spark):
     days = archived_days(spark, f"{work}/s").collect()
     assert sum(r["rows"] for r in days) == 3
     assert spark.read.parquet(f"{work}/s").count() == 3
+
+
+def test_log_counts_restart_and_lateness(spark):
+    from vigil.streaming.incremental import log_count_batch
+    work = tempfile.mkdtemp(prefix="logcounts-")
+    schema = "ts timestamp, received_at timestamp, labels map<string,string>, line string"
+    w = T0 + dt.timedelta(minutes=1)
+    rows = [(T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=11), {"app": "a"}, "x"),
+            (T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=11), {"app": "a"}, "x"),
+            (T0 + dt.timedelta(seconds=20), w + dt.timedelta(seconds=30), {"app": "a"}, "on time"),
+            (T0 + dt.timedelta(seconds=30), w + dt.timedelta(seconds=31), {"app": "a"}, "too late")]
+    first = spark.createDataFrame(rows[:2], schema)
+    second = spark.createDataFrame(rows[2:] + [(w + dt.timedelta(minutes=5), w + dt.timedelta(minutes=5),
+                                                {"app": "a"}, "clock")], schema)
+    for batch in (first, first, second, second):
+        log_count_batch(spark, batch, work)
+    final = spark.read.parquet(f"{work}/final").collect()
+    assert [(r["window_end"].replace(tzinfo=dt.timezone.utc), r["lines"]) for r in final] == [(w, 2)]
+
+
+def test_span_metrics_stream_counts_redelivered_spans_once(spark):
+    from vigil.streaming.incremental import span_metrics_batch
+    work = tempfile.mkdtemp(prefix="spanmetrics-")
+    kv = "array<struct<key:string,value:string,tagType:string>>"
+    schema = (f"traceID string, spanID string, parentSpanID string, operationName string, startTime long, "
+              f"duration long, tags {kv}, process struct<serviceName:string, tags:{kv}>, "
+              f"references array<struct<refType:string,traceID:string,spanID:string>>, "
+              f"logs array<struct<timestamp:long, fields:{kv}>>")
+    start = 1_777_852_800_000_000
+    a = spark.createDataFrame([("t", "a", "", "op", start, 1000, [], ("svc", []), [], [])], schema)
+    b = spark.createDataFrame([("t", "b", "a", "op", start + 5, 3000, [], ("svc", []), [], []),
+                               ("t", "a", "", "op", start, 1000, [], ("svc", []), [], [])], schema)
+    for batch in (a, b, a):
+        span_metrics_batch(spark, batch, work)
+    r = spark.read.parquet(f"{work}/metrics").collect()
+    assert len(r) == 1 and (r[0]["calls"], r[0]["duration_sum_us"]) == (2, 4000)
