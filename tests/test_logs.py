@@ -92,3 +92,22 @@ def test_workload_app_order(spark):
                                "labels map<string,string>, controller_name string, pod string")
     got = [r[0] for r in df.select(workload_app(F.col("labels"), F.col("controller_name"), F.col("pod"))).collect()]
     assert got == ["svc", "n", "static-pod"]
+
+
+def test_log_files_are_read_once_across_runs(spark, tmp_path):
+    from vigil.plans.logs import stream_log_files
+    from vigil.streaming.common import await_all
+    pods = spark.createDataFrame([("u1", "ns", "p", "c", "n1", None, {"app": "web"}, None)],
+                                 "uid string, namespace string, pod string, container string, node_name string, "
+                                 "controller_name string, labels map<string,string>, annotations map<string,string>")
+    folder = tmp_path / "pods" / "ns_p_u1" / "c"
+    folder.mkdir(parents=True)
+    (folder / "0.log.1").write_text("2024-01-01T00:00:00.5Z stdout P a\n2024-01-01T00:00:01Z stdout F b\nbad\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    root = str(tmp_path / "pods")
+    await_all([stream_log_files(spark, root, pods, out, ck)])
+    (folder / "0.log.2").write_text("2024-01-01T00:00:02Z stderr F c\n")
+    await_all([stream_log_files(spark, root, pods, out, ck)])
+    recs = sorted(r["message"] for r in spark.read.parquet(f"{out}/records").collect())
+    assert recs == ["ab", "c"]
+    assert spark.read.json(f"{out}/rejected").count() == 1
