@@ -1,9 +1,9 @@
 """Per-series models fitted with distributed aggregates: a linear memory
 forecast and a z-score anomaly baseline.
 
-Both fit with sums that Spark combines map-side (count, sums of t, y, t*t,
-t*y, y*y), so a series of any length costs one partial aggregate per task and
-nothing is gathered into a single group.
+Both fit with aggregates that Spark combines map-side (counts, means and
+centred co-moments), so a series of any length costs one partial aggregate per
+task and nothing is gathered into a single group.
 """
 
 from __future__ import annotations
@@ -27,16 +27,19 @@ def _hours(ts_col: str = "ts"):
 
 
 def fit_trends(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Least-squares line ``y = a + b * t`` (t in hours) per key, with the last point."""
+    """Least-squares line ``y = a + b * t`` (t in hours) per key, with the last point.
+
+    ``regr_slope`` and ``regr_intercept`` keep centred co-moments and merge
+    them pairwise, so partial aggregates combine without the cancellation of
+    raw sums of squares. A key with a single time gets a flat line.
+    """
     t = _hours()
     agg = points.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(t).alias("st"), F.sum(F.col("value")).alias("sy"),
-        F.sum(t * t).alias("stt"), F.sum(t * F.col("value")).alias("sty"),
+        F.count(F.lit(1)).alias("n"), F.regr_slope(F.col("value"), t).alias("_b"),
+        F.regr_intercept(F.col("value"), t).alias("_a"), F.avg("value").alias("_mean"),
         F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("last_value"))
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(den > 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    return (agg.withColumn("slope_per_hour", slope)
-            .withColumn("intercept", (F.col("sy") - F.col("slope_per_hour") * F.col("st")) / F.col("n")))
+    return (agg.withColumn("slope_per_hour", F.coalesce(F.col("_b"), F.lit(0.0)))
+            .withColumn("intercept", F.when(F.col("_b").isNull(), F.col("_mean")).otherwise(F.col("_a"))))
 
 
 def forecast(points: DataFrame, keys: list[str], horizon=dt.timedelta(hours=6)) -> DataFrame:
