@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from vigil.plans.scrape import route_topics, tag_filter, to_samples
 from vigil.sources.envelopes import decode_envelope, project_measurement

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from vigil.plans.models import fit_baseline, forecast, score
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.labels import label, series_key
+from vigil.functions.labels import label
 from vigil.functions.timegrid import Grid, duration_micros, to_micros
 from vigil.operators import logs as L
 from vigil.operators import series as S
@@ -118,10 +118,9 @@ def trace_depth_resolution(spark: SparkSession, root: str, work: str | None = No
 
 def logs_to_traces(spark: SparkSession, root: str) -> DataFrame:
     """Log entries that name a known trace, with the trace's start, extent and span count."""
-    logs = L.distinct_entries(read_table(spark, root, "log_entries").select("ts", "labels", "line"))
-    linked = logs.select("ts", series_key("labels").alias("stream"),
-                         trace_id_in_text(F.col("line")).alias("trace_id")).filter(
-        F.col("trace_id").isNotNull())
+    logs = L.distinct_entries(read_table(spark, root, "log_entries"), keep_line=False,
+                              extra={"trace_id": trace_id_in_text(F.col("line"))})
+    linked = logs.filter(F.col("trace_id").isNotNull()).select("ts", "stream", "trace_id")
     summaries = T.trace_summaries(all_spans(spark, root))
     return linked.join(summaries, "trace_id").select(
         "ts", "stream", "trace_id", "trace_start", "trace_duration_us", "span_count")
@@ -154,9 +153,9 @@ def trace_to_logs(spark: SparkSession, root: str, service: str = "file-server",
         F.try_element_at("process_tags", F.lit("hostname")).alias("pod"))
     s = s.withColumn("_b", F.explode(F.sequence(F.floor(F.col("_lo") / bucket).cast("long"),
                                                 F.floor(F.col("_hi") / bucket).cast("long"))))
-    logs = L.distinct_entries(read_table(spark, root, "log_entries").select("ts", "labels", "line"))
-    lg = logs.select("ts", "line", series_key("labels").alias("stream"),
-                     label("labels", "namespace").alias("namespace"), label("labels", "pod").alias("pod"),
+    logs = L.distinct_entries(read_table(spark, root, "log_entries"), extra={
+        "namespace": label("labels", "namespace"), "pod": label("labels", "pod")})
+    lg = logs.select("ts", "line", "stream", "namespace", "pod",
                      F.floor(F.unix_micros("ts") / bucket).cast("long").alias("_b"))
     j = s.join(lg, ["namespace", "pod", "_b"]).filter(
         (F.unix_micros("ts") >= F.col("_lo")) & (F.unix_micros("ts") <= F.col("_hi")))
