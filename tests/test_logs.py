@@ -111,3 +111,20 @@ def test_log_files_are_read_once_across_runs(spark, tmp_path):
     recs = sorted(r["message"] for r in spark.read.parquet(f"{out}/records").collect())
     assert recs == ["ab", "c"]
     assert spark.read.json(f"{out}/rejected").count() == 1
+
+
+def test_pod_relabel_rules(spark):
+    from vigil.operators.relabel import POD_LOG_RULES, attach_labels, pod_meta_labels, relabel
+    pods = spark.createDataFrame(
+        [("u1", "uc2", "web-api-dc45bbbf9-x1", "web", "n1", "web-api-dc45bbbf9", {"pod-template-hash": "dc45bbbf9"}),
+         ("u2", "uc1", "db-0", "db", "n2", "db", {"app.kubernetes.io/name": "store", "component": "primary"})],
+        "uid string, namespace string, pod string, container string, node_name string, controller_name string, "
+        "labels map<string,string>")
+    out = {r["uid"]: r["labels"] for r in relabel(pods.select("uid", pod_meta_labels(pods).alias("labels")),
+                                                  POD_LOG_RULES).collect()}
+    assert out["u1"]["app"] == "web-api" and out["u1"]["job"] == "uc2/web-api" and "component" not in out["u1"]
+    assert out["u2"]["app"] == "store" and out["u2"]["component"] == "primary" and out["u2"]["node_name"] == "n2"
+    assert not any(k.startswith("__") for k in out["u1"])
+    df = spark.createDataFrame([({"job": "a"},)], "labels map<string,string>")
+    assert df.select(attach_labels(F.col("labels"), {"job": "b"}, honor=True)).collect()[0][0] == {"job": "a"}
+    assert df.select(attach_labels(F.col("labels"), {"job": "b"})).collect()[0][0] == {"exported_job": "a", "job": "b"}

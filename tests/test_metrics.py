@@ -52,3 +52,13 @@ def test_scrape_and_route_round_trip(spark):
     again = sorted((r["name"], r["timestamp"], sorted(r["tags"].items()),
                     sorted((k, float(v) if v != "NaN" else v) for k, v in r["fields"].items())) for r in back.collect())
     assert orig == again
+
+
+def test_field_and_tag_filters(spark):
+    from vigil.plans.scrape import field_filter, tag_filter
+    vals = [json.dumps({"name": "disk", "timestamp": 1, "tags": {"device": d}, "fields": f})
+            for d, f in (("sda1", {"used": 1, "free": 2}), ("sdb", {"free": 2}), ("loop0", {"used": 3}))]
+    dec = decode_envelope(raw(spark, vals))
+    kept = field_filter(tag_filter(dec, "disk", "device", include=["sd*"], exclude=["sdb*"]), {"disk": ["used"]})
+    out = kept.collect()
+    assert len(out) == 1 and out[0]["fields"] == {"used": "1"}

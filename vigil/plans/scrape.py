@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.labels import series_key
+from vigil.operators.relabel import attach_labels
 from vigil.plans.metrics import decode_metric_envelopes
 from vigil.session import new_work_dir
 
@@ -32,26 +33,34 @@ def measurement_filter(metrics: DataFrame, names: list[str]) -> DataFrame:
     return metrics.filter(F.col("name").isin(names))
 
 
-def tag_filter(metrics: DataFrame, measurement: str, tag: str, glob: str) -> DataFrame:
-    """Rows of ``measurement`` are kept only when ``tag`` matches ``glob``; others pass."""
-    ok = F.coalesce(F.try_element_at("tags", F.lit(tag)).rlike(glob_regex(glob)), F.lit(False))
-    return metrics.filter((F.col("name") != F.lit(measurement)) | ok)
-
+def tag_filter(metrics: DataFrame, measurement: str, tag: str, include=None, exclude=None) -> DataFrame:
+    """Allow and deny lists of globs for one tag of one measurement.
 
-def attach_labels(tags: Column, labels: dict[str, str]) -> Column:
-    """Adds constant labels; an existing label of the same name moves to ``exported_<name>``."""
-    clean = F.map_filter(tags, lambda k, v: v.isNotNull())
-    for name in labels:
-        clean = _export_clashing(clean, name)
-    extra = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    return F.map_concat(clean, extra)
+    Rows of ``measurement`` are kept when the tag matches some ``include``
+    glob (if any are given) and no ``exclude`` glob; rows of other
+    measurements pass unchanged. A missing tag matches nothing.
+    """
+    include = [include] if isinstance(include, str) else list(include or [])
+    exclude = [exclude] if isinstance(exclude, str) else list(exclude or [])
+    value = F.try_element_at("tags", F.lit(tag))
+    ok = F.lit(True)
+    if include:
+        ok = ok & F.coalesce(value.rlike("|".join(f"(?:{glob_regex(g)})" for g in include)), F.lit(False))
+    if exclude:
+        ok = ok & ~F.coalesce(value.rlike("|".join(f"(?:{glob_regex(g)})" for g in exclude)), F.lit(False))
+    return metrics.filter((F.col("name") != F.lit(measurement)) | ok)
 
 
-def _export_clashing(labels: Column, name: str) -> Column:
-    exported = f"exported_{name}"
-    has = F.array_contains(F.map_keys(labels), F.lit(name))
-    kept = F.map_filter(labels, lambda k, v: ~((k == F.lit(exported)) & has))
-    return F.transform_keys(kept, lambda k, v: F.when(k == F.lit(name), F.lit(exported)).otherwise(k))
+def field_filter(metrics: DataFrame, include_by_name: dict[str, list[str]]) -> DataFrame:
+    """Keeps the listed fields of each listed measurement; rows left with no
+    field are dropped. Other measurements pass unchanged."""
+    out = metrics
+    for name, fields in include_by_name.items():
+        keep = F.array(*[F.lit(f) for f in fields])
+        filtered = F.map_filter("fields", lambda k, v: F.array_contains(keep, k))
+        out = out.withColumn("fields", F.when(F.col("name") == F.lit(name), filtered).otherwise(F.col("fields")))
+    listed = F.col("name").isin(list(include_by_name))
+    return out.filter(~F.coalesce(listed, F.lit(False)) | (F.size("fields") > 0))
 
 
 def to_samples(metrics: DataFrame, job: str = "telegraf") -> DataFrame:
