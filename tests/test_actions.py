@@ -57,3 +57,21 @@ def test_document_versions_and_inclusive_range(spark):
     assert current_documents(df).count() == 3
     hits = search(df, ~F.col("device").eqNullSafe("sdb1") & F.col("timestamp_ms").between(2000, 3000))
     assert [r["doc_id"] for r in hits.collect()] == ["b", "c"]
+
+
+def test_streaming_actions_equal_batch_across_out_of_order_batches(spark, tmp_path):
+    from vigil.plans.remediation import restart_actions, restart_actions_batch
+    line = "kubernetes_pod_container,namespace=uc2,pod_name=publisher-{p} memory_usage_bytes=1i {t}000000000"
+    base = 1777853000
+    times = [0, 30, 59, 60, 100, 125, 200]
+    rows = [(T0, "socket", line.format(p=i % 2, t=base + t)) for i, t in enumerate(times)]
+    schema = "received_at timestamp, source string, line string"
+    late_first = spark.createDataFrame(rows[4:], schema)
+    early = spark.createDataFrame(rows[:4], schema)
+    work = str(tmp_path / "w")
+    for batch in (late_first, early, early):
+        restart_actions_batch(spark, batch, work)
+    got = sorted((r["action_ts"], r["pod_name"]) for r in spark.read.parquet(f"{work}/actions").collect())
+    want = sorted((r["action_ts"], r["pod_name"])
+                  for r in restart_actions(breaches(spark.createDataFrame(rows, schema))).collect())
+    assert got == want and len(got) == 4

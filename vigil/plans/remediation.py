@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigil.functions.timegrid import duration_micros
 from vigil.operators.cooldown import cooldown_actions
+from vigil.operators.upsert import merge_into_store
+from vigil.session import new_work_dir
 from vigil.sources.records import integer_field, line_protocol_table, pair_value
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_table, stream_table
+from vigil.streaming.common import await_all, query_name, with_trigger
 
 ACTION_COLUMNS = ["namespace", "action_ts", "pod_name", "value", "command"]
 
@@ -48,42 +48,44 @@ def restart_actions(breach_rows: DataFrame, cooldown=dt.timedelta(seconds=60)) -
                        restart_command(F.col("namespace")).alias("command"))
 
 
-def low_memory_restart_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Restart actions for publisher containers at or below 50,000,000 bytes, 60 s cooldown."""
+def low_memory_restart_actions_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form: the same actions computed in one pass over the stored lines."""
     return restart_actions(breaches(read_table(spark, root, "line_protocol_lines")))
 
 
-_STATE_SCHEMA = "last_us long"
-_OUT_SCHEMA = "namespace string, action_ts timestamp, pod_name string, value long, command string"
+def restart_actions_batch(spark: SparkSession, lines: DataFrame, work: str,
+                          cooldown=dt.timedelta(seconds=60)) -> None:
+    """Merge one micro-batch of lines into the breach store and rewrite the
+    actions of the namespaces it touched.
 
-
-def _fold_namespace(cooldown_us: int):
-    def fold(key, batches, state: GroupState):
-        (namespace,) = key
-        last = state.get[0] if state.exists else None
-        frames = [b for b in batches]
-        df = pd.concat(frames) if frames else pd.DataFrame(columns=["t_us", "pod_name", "value"])
-        df = df.sort_values(["t_us", "pod_name"]).drop_duplicates("t_us", keep="first")
-        out = []
-        for t, pod, val in zip(df["t_us"], df["pod_name"], df["value"]):
-            if last is None or t >= last + cooldown_us:
-                last = int(t)
-                out.append((namespace, pd.Timestamp(int(t), unit="us", tz="UTC"), pod, int(val),
-                            f"kubectl -n {namespace} rollout restart deploy"))
-        if last is not None:
-            state.update((last,))
-        yield pd.DataFrame(out, columns=["namespace", "action_ts", "pod_name", "value", "command"])
-    return fold
-
-
-def stream_restart_actions(breach_stream: DataFrame, cooldown=dt.timedelta(seconds=60)) -> DataFrame:
-    """Streaming form: per namespace, the last emitted action time is kept as
-    state, and each micro-batch's breaches are folded in time order from it.
-
-    Equal to the batch result when breaches of a namespace arrive in time
-    order across micro-batches; within one micro-batch any order is fine.
+    Breaches are stored idempotently (partitioned by day), so replays add
+    nothing; the actions of a touched namespace are recomputed from all of its
+    stored breaches with the batch rule, so lines arriving out of order still
+    give exactly the batch result. Actions are stored partitioned by namespace
+    and only touched namespaces are rewritten.
     """
-    cd = duration_micros(cooldown)
-    rows = breach_stream.select("namespace", F.unix_micros("breach_ts").alias("t_us"), "pod_name", "value")
-    return rows.groupBy("namespace").applyInPandasWithState(
-        _fold_namespace(cd), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    found = breaches(lines).withColumn("day", F.to_date("breach_ts"))
+    merge_into_store(spark, f"{work}/breaches", found, "day", lambda d: d.distinct())
+    touched = found.select("namespace").distinct()
+    stored = spark.read.parquet(f"{work}/breaches").join(touched, "namespace", "left_semi")
+    (restart_actions(stored, cooldown).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("namespace").parquet(f"{work}/actions"))
+
+
+def stream_restart_actions(spark: SparkSession, lines: DataFrame, work: str, trigger: str | None = None,
+                           cooldown=dt.timedelta(seconds=60)):
+    """Start the streaming form over a stream of line-protocol lines."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        restart_actions_batch(spark, batch, work, cooldown)
+
+    writer = (lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
+              .queryName(query_name("restart_actions")))
+    return with_trigger(writer, trigger).start()
+
+
+def low_memory_restart_actions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Restart actions for publisher containers at or below 50,000,000 bytes with
+    a 60 s cooldown, reading the agent lines as a stream; the final actions."""
+    work = work or new_work_dir(spark, "restart-actions")
+    await_all([stream_restart_actions(spark, stream_table(spark, root, "line_protocol_lines"), work)])
+    return spark.read.parquet(f"{work}/actions").select(*ACTION_COLUMNS)
