@@ -65,16 +65,25 @@ def log_count_batch(spark: SparkSession, batch: DataFrame, work: str,
     """
     entries = counted_entries(batch, lateness=lateness)
     merge_into_store(spark, f"{work}/entries", entries, "day", _distinct_entries)
-    clock = batch.agg(F.max("received_at").alias("c")).select(F.lit(1).alias("k"), "c")
-    clock.write.mode("append").parquet(f"{work}/clock")
-    now = spark.read.parquet(f"{work}/clock").agg(F.max("c")).collect()[0][0]
+    clock_path = f"{work}/clock"
+    before = spark.read.parquet(clock_path).agg(F.max("c")).collect()[0][0] if _exists(spark, clock_path) else None
+    batch.agg(F.max("received_at").alias("c")).write.mode("append").parquet(clock_path)
+    now = spark.read.parquet(clock_path).agg(F.max("c")).collect()[0][0]
     if now is None:
         return
-    store = spark.read.parquet(f"{work}/entries")
-    cutoff = F.lit(now) - F.make_dt_interval(secs=F.lit(duration_micros(lateness) / 1e6))
-    ready = (store.filter(F.col("window_end") < cutoff).groupBy("stream", "window_end")
-             .agg(F.count(F.lit(1)).alias("lines")))
+    late = dt.timedelta(microseconds=duration_micros(lateness))
+    cutoff = now - late
+    store = spark.read.parquet(f"{work}/entries").filter(F.col("window_end") < F.lit(cutoff))
     final = f"{work}/final"
+    if before is not None:
+        # Only windows that became final since the last batch, or that this
+        # batch touched, need a look; the day filter prunes store partitions.
+        since = before - late
+        touched = entries.select("stream", "window_end").distinct()
+        recent = store.filter((F.col("day") >= F.lit(since.date())) & (F.col("window_end") >= F.lit(since)))
+        old_touched = store.join(touched, ["stream", "window_end"], "left_semi")
+        store = recent.unionByName(old_touched)
+    ready = store.groupBy("stream", "window_end").agg(F.count_distinct("entry").alias("lines"))
     if _exists(spark, final):
         ready = ready.join(spark.read.parquet(final).select("stream", "window_end"),
                            ["stream", "window_end"], "left_anti")
@@ -103,15 +112,23 @@ def log_count_stream(spark: SparkSession, root: str, work: str | None = None) ->
 
 def span_metrics_batch(spark: SparkSession, batch: DataFrame, work: str) -> None:
     """Merge one batch of span documents into the span store and rewrite the
-    metrics of the days it touched."""
+    metrics of the hours it touched.
+
+    Metrics are stored partitioned by the hour of their window, so a batch
+    rewrites only those hours; their spans are read from the matching day
+    partitions of the span store.
+    """
     from vigil.plans.traces import merge_spans
     spans = SP.span_table(batch)
     merge_spans(spark, f"{work}/spans", spans)
-    days = spans.select(F.to_date("start_ts").alias("day")).distinct()
-    store = spark.read.parquet(f"{work}/spans").join(days, "day", "left_semi")
-    metrics = span_metrics(store).withColumn("day", F.to_date("window_start"))
+    hours = spans.select(F.date_trunc("hour", "start_ts").alias("hour"),
+                         F.to_date("start_ts").alias("day")).distinct()
+    store = (spark.read.parquet(f"{work}/spans").join(hours.select("day").distinct(), "day", "left_semi")
+             .withColumn("hour", F.date_trunc("hour", "start_ts"))
+             .join(hours.select("hour"), "hour", "left_semi"))
+    metrics = span_metrics(store).withColumn("hour", F.date_format("window_start", "yyyy-MM-dd-HH"))
     (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{work}/metrics"))
+     .partitionBy("hour").parquet(f"{work}/metrics"))
 
 
 def span_metrics_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
