@@ -33,7 +33,8 @@ def latency_table(records: DataFrame, value: str = "value") -> DataFrame:
     ``measurement_timestamp`` is fractional epoch seconds; ``tcp_latency`` is
     milliseconds, ``None`` or empty giving null.
     """
-    pairs = key_value_pairs(F.col(value), ",", ":")
+    records = records.withColumn("_pairs", key_value_pairs(F.col(value), ",", ":"))
+    pairs = F.col("_pairs")
     raw = {k: F.nullif(pair_value(pairs, k), F.lit("")) for k in LATENCY_KEYS}
     seconds = raw["measurement_timestamp"].try_cast("decimal(24,6)")
     return records.select(
@@ -41,7 +42,7 @@ def latency_table(records: DataFrame, value: str = "value") -> DataFrame:
         F.timestamp_micros((seconds * F.lit(1_000_000)).cast("long")).alias("measurement_timestamp"),
         raw["host_ip"].alias("host_ip"), raw["host_name"].alias("host_name"),
         raw["target_ip"].alias("target_ip"), raw["target_name"].alias("target_name"),
-        raw["tcp_latency"].try_cast("double").alias("tcp_latency"))
+        raw["tcp_latency"].try_cast("double").alias("tcp_latency")).drop("_pairs")
 
 
 _INT_FIELD = r"^-?[0-9]+i$"
@@ -55,9 +56,11 @@ def line_protocol_table(lines: DataFrame, line: str = "line") -> DataFrame:
     Field values stay text (``5i``, ``2.5``, ``"s"``). Escaped spaces and
     commas are not supported.
     """
-    parts = F.split(F.col(line), " ", -1)
+    lines = (lines.withColumn("_parts", F.split(F.col(line), " ", -1))
+             .withColumn("_head", F.split(F.get(F.col("_parts"), 0), ",", -1)))
+    parts = F.col("_parts")
     head = F.get(parts, 0)
-    head_items = F.split(head, ",", -1)
+    head_items = F.col("_head")
     tag_items = F.slice(head_items, 2, F.greatest(F.size(head_items), F.lit(1)))
     field_items = F.split(F.get(parts, 1), ",", -1)
 
@@ -82,7 +85,7 @@ def line_protocol_table(lines: DataFrame, line: str = "line") -> DataFrame:
         head.alias("series_text"),
         pairs(tag_items).alias("tags"),
         pairs(field_items).alias("fields"),
-        time_txt.try_cast("long").alias("time_ns"))
+        time_txt.try_cast("long").alias("time_ns")).drop("_parts", "_head")
 
 
 def integer_field(fields: Column, key: str) -> Column:
