@@ -75,3 +75,30 @@ def test_streaming_actions_equal_batch_across_out_of_order_batches(spark, tmp_pa
     want = sorted((r["action_ts"], r["pod_name"])
                   for r in restart_actions(breaches(spark.createDataFrame(rows, schema))).collect())
     assert got == want and len(got) == 4
+
+
+def test_cooldown_matches_brute_force_on_random_events(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for ns in ("a", "b", "c"):
+        t = 0.0
+        for _ in range(150):
+            t += rng.choice([0, 1, 5, 20, 59.999, 60, 61, 130, 400]) * rng.random() * 2
+            rows.append((ns, T0 + dt.timedelta(seconds=round(t, 3)), f"p{rng.randint(0, 3)}"))
+    df = spark.createDataFrame(rows, "namespace string, t timestamp, pod string")
+    got = sorted((r["namespace"], r["t"], r["pod"])
+                 for r in cooldown_actions(df, "namespace", "t", ["pod"], dt.timedelta(seconds=60)).collect())
+    want = []
+    for ns in ("a", "b", "c"):
+        inst = {}
+        for n, t, p in rows:
+            if n == ns:
+                inst[t] = min(inst.get(t, p), p)
+        last = None
+        for t in sorted(inst):
+            if last is None or (t - last) >= dt.timedelta(seconds=60):
+                want.append((ns, t, inst[t]))
+                last = t
+    norm = lambda x: [(n, t.replace(tzinfo=None) if t.tzinfo is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None), p) for n, t, p in x]
+    assert norm(got) == sorted(norm(want))

@@ -5,11 +5,11 @@ emits one when it is at least ``cooldown`` after the last **emitted** action
 (not after the previous event, so neither ``lag`` nor a session window alone
 gives the answer).
 
-Batch form: a gap of at least ``cooldown`` between consecutive events always
-resets the rule, so the events split into independent sessions at such gaps.
-Each session is folded in order with ``aggregate`` over its sorted events, a
-JVM-side higher-order function. Sessions end at every quiet period, so a fold
-holds only one burst of events.
+A gap of at least ``cooldown`` between consecutive events always resets the
+rule, so the events split into independent sessions at such gaps. Each session
+is folded in order with ``aggregate`` over its sorted events, a JVM-side
+higher-order function. Sessions end at every quiet period, so a fold holds
+only one burst of events.
 """
 
 from __future__ import annotations
@@ -25,15 +25,30 @@ def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], c
 
     Events at the same instant count once, carrying the smallest payload
     (non-null values before null ones).
+
+    Sessions are found without a window over a whole key: events are bucketed
+    by ``floor(t / cooldown)``. Inside a bucket consecutive events are less than
+    a cooldown apart, so a session can only start at a bucket's first event
+    (compared with the previous bucket's last event) or after a within-bucket
+    gap. Windows therefore run per (key, bucket), and the carry of the latest
+    session start between buckets runs over one row per non-empty bucket.
     """
     cd = duration_micros(cooldown)
     one = (events.withColumn("_t", F.unix_micros(ts))
            .groupBy(key, "_t").agg(F.min(F.struct(
-               *[F.col(p).isNull().alias(f"_null_{p}") for p in payload[:1]], *payload)).alias("_p")))
-    w = Window.partitionBy(key).orderBy("_t")
-    gap_start = F.coalesce(F.col("_t") - F.lag("_t").over(w) >= F.lit(cd), F.lit(True))
-    sess = one.withColumn("_new", gap_start.cast("int")).withColumn(
-        "_sess", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+               *[F.col(p).isNull().alias(f"_null_{p}") for p in payload[:1]], *payload)).alias("_p"))
+           .withColumn("_b", _floor_div(F.col("_t"), cd)))
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
+    last_of = one.groupBy(key, "_b").agg(F.max("_t").alias("_prev_last")).withColumn("_b", F.col("_b") + 1)
+    prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_last"))
+    starts = (one.join(last_of, [key, "_b"], "left")
+              .withColumn("_start", prev.isNull() | (F.col("_t") - prev >= F.lit(cd)))
+              .withColumn("_open", F.max(F.when(F.col("_start"), F.col("_t"))).over(
+                  in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    per_bucket = starts.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_last_start"))
+    by_bucket = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.withColumn("_carry", F.max("_last_start").over(by_bucket)).select(key, "_b", "_carry")
+    sess = starts.join(carry, [key, "_b"]).withColumn("_sess", F.coalesce(F.col("_open"), F.col("_carry")))
     grouped = sess.groupBy(key, "_sess").agg(
         F.array_sort(F.collect_list(F.struct("_t", "_p"))).alias("_ev"))
     init = F.struct(F.lit(None).cast("long").alias("last"),
@@ -47,3 +62,7 @@ def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], c
     fired = grouped.select(key, F.explode(F.aggregate("_ev", init, step)["out"]).alias("e"))
     return fired.select(key, F.timestamp_micros("e._t").alias(ts),
                         *[F.col(f"e._p.{p}").alias(p) for p in payload])
+
+
+def _floor_div(a, b: int):
+    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
