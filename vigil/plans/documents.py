@@ -51,18 +51,43 @@ def time_range(start_ms: int, end_ms: int) -> Column:
 def search(docs: DataFrame, where: Column, size: int = 10000) -> DataFrame:
     """Current documents matching ``where``: the ``size`` earliest, ties by doc_id."""
     hits = current_documents(docs, where)
-    return (hits.orderBy("timestamp_ms", "doc_id").limit(size)
+    return (search_limit(hits, size)
             .select("doc_id", "index_name", F.timestamp_millis("timestamp_ms").alias("ts"),
                     "measurement", "host", "device"))
 
 
+def search_limit(hits: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` hits, the earliest first with doc_id as a total tie-break."""
+    return hits.orderBy("timestamp_ms", "doc_id").limit(n)
+
+
+def match_search(docs: DataFrame, field: str, value: str, start_ms: int, end_ms: int,
+                 size: int = 10000, tokens: bool = False) -> DataFrame:
+    """Current documents whose ``field`` matches ``value`` in ``[start, end]`` ms.
+
+    Exact comparison by default; ``tokens=True`` matches when the field and the
+    value share a whitespace-separated token. No relevance scoring.
+    """
+    if tokens:
+        cond = F.arrays_overlap(F.split(F.lower(F.col(field)), r"\s+"), F.split(F.lower(F.lit(value)), r"\s+"))
+    else:
+        cond = F.col(field) == F.lit(value)
+    return search(docs, cond & time_range(start_ms, end_ms), size)
+
+
+def exclude_search(docs: DataFrame, field: str, value: str, start_ms: int, end_ms: int,
+                   size: int = 10000) -> DataFrame:
+    """Current documents whose ``field`` is not ``value`` (missing counts as not equal)."""
+    return search(docs, ~F.col(field).eqNullSafe(F.lit(value)) & time_range(start_ms, end_ms), size)
+
+
 def metric_document_search_export(spark: SparkSession, root: str, host: str = "cp-main-0",
                                   start_ms: int = SEARCH_START_MS, end_ms: int = SEARCH_END_MS,
                                   size: int = 10000, out: str | None = None) -> DataFrame:
     """Documents of one host in an inclusive time range, at most ``size``
     earliest, saved as JSON in one folder per index."""
     out = out or new_work_dir(spark, "document-search")
-    hits = search(documents(spark, root), (F.col("host") == F.lit(host)) & time_range(start_ms, end_ms), size)
+    hits = match_search(documents(spark, root), "host", host, start_ms, end_ms, size)
     hits.write.mode("overwrite").partitionBy("index_name").json(out)
     return (spark.read.schema("doc_id string, ts timestamp, measurement string, host string, "
                               "device string, index_name string").json(out)
@@ -74,8 +99,7 @@ def document_exclude_search(spark: SparkSession, root: str, device: str = "sdb1"
                             size: int = 10000) -> DataFrame:
     """Documents whose device is not the given one (a missing device counts as
     not equal) in an inclusive time range."""
-    where = ~F.col("device").eqNullSafe(F.lit(device)) & time_range(start_ms, end_ms)
-    return search(documents(spark, root), where, size)
+    return exclude_search(documents(spark, root), "device", device, start_ms, end_ms, size)
 
 
 def reduce_documents(df: DataFrame) -> DataFrame:

@@ -48,8 +48,13 @@ def decode_metric_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per broker record: redeliveries share topic, partition and offset."""
-    return raw.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    """One row per broker record.
+
+    Redeliveries share topic, partition and offset and are identical copies,
+    so a distinct over the selected columns removes them as a plain hash
+    aggregation (no payload is carried through an aggregate buffer).
+    """
+    return raw.distinct()
 
 
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +79,9 @@ def topic_quality_report(spark: SparkSession, root: str, late_after_s: int = 30)
     """
     raw = messages(spark, root).select("topic", "kafka_partition", "kafka_offset",
                                        "kafka_ts", "value")
-    copies = (raw.groupBy("topic", "kafka_partition", "kafka_offset")
-              .agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value"),
-                   F.first("kafka_ts").alias("kafka_ts")))
+    # Copies of a record are identical, so grouping by all its columns counts them.
+    copies = (raw.groupBy("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
+              .agg(F.count(F.lit(1)).alias("copies")))
     dec = decode_envelope(copies)
     expected = F.create_map(*[x for t, (m, _, _) in TOPICS.items() for x in (F.lit(t), F.lit(m))])
     undecodable = F.col("name").isNull() | F.col("timestamp").isNull()

@@ -13,8 +13,8 @@ MAX_PROBE_NODES = 5000
 
 
 def probe_records(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct broker records (same partition and offset are copies), parsed."""
-    raw = read_table(spark, root, "latency_records").dropDuplicates(["kafka_partition", "kafka_offset"])
+    """Distinct broker records (same partition and offset are identical copies), parsed."""
+    raw = read_table(spark, root, "latency_records").select("kafka_partition", "kafka_offset", "value").distinct()
     return latency_table(raw)
 
 

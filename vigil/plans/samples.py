@@ -87,17 +87,25 @@ def export_text_filter(spark: SparkSession, root: str, name: str = MEMORY,
     return _out(S.with_series(df.filter(keep)))
 
 
-def minmax_downsample(spark: SparkSession, root: str, period_s: int = 60) -> DataFrame:
-    """Original samples plus ``<name>_min`` / ``<name>_max`` rows per tumbling window."""
-    df = S.with_series(samples(spark, root)).select("name", "series", "ts", "value")
+def minmax_window(samples_df: DataFrame, period_s: int = 60, drop_original: bool = False) -> DataFrame:
+    """``<name>_min`` / ``<name>_max`` rows per series and tumbling window
+    (``ts`` = window start, NaN left out), beside the original rows unless
+    ``drop_original``. Takes and returns ``name, series, ts, value``."""
     w = F.window("ts", f"{period_s} seconds")
-    agg = (df.filter(~F.isnan("value")).groupBy("name", "series", w.alias("w"))
+    agg = (samples_df.filter(~F.isnan("value")).groupBy("name", "series", w.alias("w"))
            .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
     mins = agg.select(F.concat("name", F.lit("_min")).alias("name"), "series",
                       F.col("w.start").alias("ts"), F.col("lo").alias("value"))
     maxs = agg.select(F.concat("name", F.lit("_max")).alias("name"), "series",
                       F.col("w.start").alias("ts"), F.col("hi").alias("value"))
-    return df.unionByName(mins).unionByName(maxs)
+    out = mins.unionByName(maxs)
+    return out if drop_original else samples_df.unionByName(out)
+
+
+def minmax_downsample(spark: SparkSession, root: str, period_s: int = 60) -> DataFrame:
+    """Original samples plus ``<name>_min`` / ``<name>_max`` rows per tumbling window."""
+    df = S.with_series(samples(spark, root)).select("name", "series", "ts", "value")
+    return minmax_window(df, period_s)
 
 
 def sliding_anomalies(spark: SparkSession, root: str, name: str = MEMORY, size_s: int = 120,

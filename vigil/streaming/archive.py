@@ -37,7 +37,8 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, partitions: lis
 
 def archive_batch(spark: SparkSession, batch: DataFrame, archive: str, quarantine: str) -> None:
     """Merge one batch of broker records into the archive and the quarantine."""
-    dec = decode_envelope(batch.dropDuplicates(KEYS)).persist()
+    # Redelivered copies are identical rows, so a distinct removes them.
+    dec = decode_envelope(batch.select(*KEYS, "kafka_ts", "value").distinct()).persist()
     try:
         good = F.col("name").isNotNull() & F.col("timestamp").isNotNull()
         rows = dec.filter(good).select(

@@ -23,13 +23,18 @@ from vigil.streaming.common import await_all, query_name, with_trigger
 WATERMARK = "30 seconds"
 
 
+def watermarked(df: DataFrame, delay: str = WATERMARK, column: str = "timestamp") -> DataFrame:
+    """Declare event time and allowed lateness on a stream of flat rows."""
+    return df.withWatermark(column, delay)
+
+
 def hourly_rows(raw: DataFrame, topic: str) -> DataFrame:
     """One topic's flat rows with the event-hour bucket, watermark declared.
 
     No stateful operator follows, so the watermark drops nothing here; it
     only declares event time and lateness for consumers that aggregate.
     """
-    flat = topic_projection(raw, topic).withWatermark("timestamp", WATERMARK)
+    flat = watermarked(topic_projection(raw, topic))
     return flat.withColumn("hour", F.date_format("timestamp", "yyyy-MM-dd-HH"))
 
 
