@@ -28,26 +28,35 @@ def span_documents_table(spark: SparkSession, root: str) -> DataFrame:
     return SP.span_table(read_table(spark, root, "span_docs"))
 
 
+def stored_spans(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Stored spans deduplicated like ``span_documents_table`` but narrowed to
+    ``columns`` first, so jobs that need no tag maps do not shuffle them."""
+    return SP.dedupe_spans(SP.span_table(read_table(spark, root, "span_docs"), dedupe=False), columns)
+
+
 def zipkin_span_table(spark: SparkSession, root: str) -> DataFrame:
     """Mesh span batches (Zipkin JSON arrays) in the same flat span shape."""
     return SP.zipkin_span_table(read_table(spark, root, "zipkin_batches"))
 
 
-def all_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Spans of both sources, one row per (trace_id, span_id)."""
-    return SP.dedupe_spans(span_documents_table(spark, root)
-                           .unionByName(zipkin_span_table(spark, root)))
+def all_spans(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Spans of both sources, one row per (trace_id, span_id), deduplicated once
+    over the union (optionally narrowed to ``columns``)."""
+    docs = SP.span_table(read_table(spark, root, "span_docs"), dedupe=False)
+    mesh = SP.zipkin_span_table(read_table(spark, root, "zipkin_batches"), dedupe=False)
+    return SP.dedupe_spans(docs.unionByName(mesh), columns)
 
 
 def service_operations(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (service, operation) pairs, as the service index lists them."""
-    return (span_documents_table(spark, root).filter(F.col("service").isNotNull())
-            .select("service", "operation").distinct())
+    return (stored_spans(spark, root, ["service", "operation"]).filter(F.col("service").isNotNull())
+            .distinct())
 
 
 def service_dependencies(spark: SparkSession, root: str) -> DataFrame:
     """Daily parent-to-child service call counts."""
-    return T.service_dependencies(span_documents_table(spark, root))
+    return T.service_dependencies(stored_spans(
+        spark, root, ["trace_id", "span_id", "parent_span_id", "service", "start_ts"]))
 
 
 def span_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -57,18 +66,18 @@ def span_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def slow_trace_sampling(spark: SparkSession, root: str, threshold_ms: int = 20) -> DataFrame:
     """Every span of traces lasting at least ``threshold_ms``."""
-    spans = span_documents_table(spark, root)
+    spans = stored_spans(spark, root, SAMPLE_COLUMNS)
     return T.slow_traces(spans, dt.timedelta(milliseconds=threshold_ms)).select(*SAMPLE_COLUMNS)
 
 
 def probabilistic_trace_sampling(spark: SparkSession, root: str, percent: float = 10.0) -> DataFrame:
     """Every span of a fixed, hash-chosen share of traces."""
-    return T.sampled_traces(span_documents_table(spark, root), percent).select(*SAMPLE_COLUMNS)
+    return T.sampled_traces(stored_spans(spark, root, SAMPLE_COLUMNS), percent)
 
 
 def span_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 95th and 99th percentile span duration per service."""
-    return T.latency_quantiles(span_documents_table(spark, root))
+    return T.latency_quantiles(stored_spans(spark, root, ["service", "duration_us"]))
 
 
 def trace_search(spark: SparkSession, root: str, service: str = "file-server",
@@ -78,7 +87,8 @@ def trace_search(spark: SparkSession, root: str, service: str = "file-server",
     One row per trace: its root span's service and operation (the earliest
     span without a parent), first start, extent and span count.
     """
-    spans = span_documents_table(spark, root)
+    spans = stored_spans(spark, root, ["trace_id", "span_id", "parent_span_id", "service", "operation",
+                                       "start_ts", "duration_us"])
     hits = spans.filter((F.col("service") == F.lit(service))
                         & (F.col("start_ts") >= ts_literal(to_micros(start)))
                         & (F.col("start_ts") < ts_literal(to_micros(end)))).select("trace_id").distinct()
@@ -113,7 +123,7 @@ def merge_spans(spark: SparkSession, store: str, spans: DataFrame) -> None:
 def trace_depth_resolution(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Root span and depth of every stored span; chains broken by a missing parent are marked."""
     work = work or new_work_dir(spark, "trace-roots")
-    return T.resolve_roots(spark, span_documents_table(spark, root), work)
+    return T.resolve_roots(spark, stored_spans(spark, root, ["trace_id", "span_id", "parent_span_id"]), work)
 
 
 def logs_to_traces(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +131,7 @@ def logs_to_traces(spark: SparkSession, root: str) -> DataFrame:
     logs = L.distinct_entries(read_table(spark, root, "log_entries"), keep_line=False,
                               extra={"trace_id": trace_id_in_text(F.col("line"))})
     linked = logs.filter(F.col("trace_id").isNotNull()).select("ts", "stream", "trace_id")
-    summaries = T.trace_summaries(all_spans(spark, root))
+    summaries = T.trace_summaries(all_spans(spark, root, ["trace_id", "span_id", "start_ts", "duration_us"]))
     return linked.join(summaries, "trace_id").select(
         "ts", "stream", "trace_id", "trace_start", "trace_duration_us", "span_count")
 

@@ -28,7 +28,7 @@ def kv_map(entries) -> Column:
         kept, lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value"))))
 
 
-def span_table(docs: DataFrame) -> DataFrame:
+def span_table(docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """Stored span documents to ``spans``, one row per ``(trace_id, span_id)``.
 
     The parent is ``parentSpanID`` when non-empty, else the first ``CHILD_OF``
@@ -46,12 +46,19 @@ def span_table(docs: DataFrame) -> DataFrame:
         F.col("duration").alias("duration_us"),
         kv_map("tags").alias("tags"), kv_map("process.tags").alias("process_tags"),
         F.size("logs").alias("log_events"))
-    return dedupe_spans(flat)
+    return dedupe_spans(flat) if dedupe else flat
 
 
-def dedupe_spans(spans: DataFrame) -> DataFrame:
-    """One row per ``(trace_id, span_id)`` by the span preference order."""
-    return latest_by(spans, ["trace_id", "span_id"], SPAN_PREFERENCE).select(*SPAN_COLUMNS)
+def dedupe_spans(spans: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(trace_id, span_id)`` by the span preference order.
+
+    ``columns`` narrows the rows first (the preference columns are always
+    kept), so a job that needs no tag maps does not carry them through the
+    deduplication.
+    """
+    cols = columns or SPAN_COLUMNS
+    keep = list(dict.fromkeys(["trace_id", "span_id", *SPAN_PREFERENCE, *cols]))
+    return latest_by(spans.select(*keep), ["trace_id", "span_id"], SPAN_PREFERENCE).select(*cols)
 
 
 ZIPKIN_SCHEMA = (
@@ -60,7 +67,7 @@ ZIPKIN_SCHEMA = (
     "tags:map<string,string>, annotations:array<struct<timestamp:bigint, value:string>>>>")
 
 
-def zipkin_span_table(batches: DataFrame) -> DataFrame:
+def zipkin_span_table(batches: DataFrame, dedupe: bool = True) -> DataFrame:
     """Zipkin v2 JSON span arrays to ``spans``.
 
     Malformed or truncated bodies decode to nothing; ids are lower-cased; a
@@ -81,4 +88,4 @@ def zipkin_span_table(batches: DataFrame) -> DataFrame:
                F.create_map(F.lit("ip"), F.col("z.localEndpoint.ipv4")))
         .otherwise(F.create_map().cast("map<string,string>")).alias("process_tags"),
         F.coalesce(F.size("z.annotations"), F.lit(0)).cast("int").alias("log_events"))
-    return dedupe_spans(flat)
+    return dedupe_spans(flat) if dedupe else flat
