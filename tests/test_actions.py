@@ -26,6 +26,7 @@ def test_same_instant_names_smallest_pod(spark):
 
 
 def test_breach_threshold_and_integer_fields(spark):
+    # Made-up agent lines, malformed ones included, for the test.
     base = "kubernetes_pod_container,namespace=uc2,pod_name=publisher-1 memory_usage_bytes={} 1777853089000000000"
     lines = [base.format(v) for v in ("49999999i", "50000000i", "50000001i", "1.5", '"x"')]
     lines += ["bare words here now", "", "mem,namespace=uc2 "]

@@ -55,6 +55,7 @@ def test_access_line(spark):
 
 
 def test_partial_lines_rejoin_and_pod_metadata(spark):
+    # Made-up container log lines, including a corrupt one, for the test.
     path = "/var/log/pods/uc2_web-api-dc45bbbf9-abcde_u1/web/0.log"
     lines = [(path, 0, "2024-01-01T00:00:00.000000001Z stdout P hel"),
              (path, 50, "2024-01-01T00:00:00.000000002Z stdout F lo trace_id=abc123"),
@@ -95,6 +96,7 @@ def test_workload_app_order(spark):
 
 
 def test_log_files_are_read_once_across_runs(spark, tmp_path):
+    # Made-up log files for the test.
     from vigil.plans.logs import stream_log_files
     from vigil.streaming.common import await_all
     pods = spark.createDataFrame([("u1", "ns", "p", "c", "n1", None, {"app": "web"}, None)],

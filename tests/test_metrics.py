@@ -14,6 +14,7 @@ def raw(spark, values, topic="overcloud_disk"):
 
 
 def test_bad_records_are_rows_of_nulls(spark):
+    # Made-up corrupt broker payloads for the test.
     out = project_measurement(raw(spark, ["junk", None, "[1,2]", '{"name":"disk",']), "disk").collect()
     assert len(out) == 4 and all(all(v is None for v in r) for r in out)
 

@@ -19,6 +19,7 @@ def envelope(name, ts, **fields):
 
 
 def records(offsets):
+    """Made-up broker records for the tests, with one undecodable payload."""
     rows = []
     for o in offsets:
         rows.append(("overcloud_mem", 0, o, T0, envelope("mem", 1777852800 + 1800 * o, used_percent=50.125)))
