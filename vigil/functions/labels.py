@@ -41,9 +41,3 @@ def label(labels, name: str) -> Column:
 def label_or_empty(labels, name: str) -> Column:
     """Value of one label, ``''`` when absent: how matchers read a missing label."""
     return F.coalesce(F.try_element_at(_col(labels), F.lit(name)), F.lit(""))
-
-
-def series_label(series="series", name: str = "") -> Column:
-    """Value of one label read back from a canonical series key (null if absent)."""
-    entries = F.from_json(_col(series), "array<struct<key:string,value:string>>")
-    return F.get(F.filter(entries, lambda e: e["key"] == F.lit(name)), 0)["value"]

@@ -14,9 +14,3 @@ def round2(c) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.round(c, 2)
-
-
-def nan_safe(c) -> Column:
-    """Null for NaN, the value otherwise (``NaN > 70`` is true in Spark)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

@@ -67,9 +67,9 @@ class Grid:
         ``sequence`` is never called with an empty range.
         """
         rel = ts_us - F.lit(self.start)
-        k_lo = F.greatest(F.lit(0).cast("long"), _ceil_div(rel, self.step))
+        k_lo = F.greatest(F.lit(0).cast("long"), ceil_div(rel, self.step))
         k_hi = F.least(F.lit(self.last_index).cast("long"),
-                       _floor_div(rel + F.lit(width_us - 1), self.step))
+                       floor_div(rel + F.lit(width_us - 1), self.step))
         return F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi)).otherwise(
             F.array().cast("array<bigint>"))
 
@@ -78,7 +78,7 @@ class Grid:
         return self.start - width_us, self.end
 
 
-def _floor_div(a: Column, b: int) -> Column:
+def floor_div(a: Column, b: int) -> Column:
     """Floor division of a long by a positive constant.
 
     ``a - pmod(a, b)`` is an exact multiple of ``b``, and epoch microseconds
@@ -87,5 +87,6 @@ def _floor_div(a: Column, b: int) -> Column:
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
 
 
-def _ceil_div(a: Column, b: int) -> Column:
-    return -_floor_div(-a, b)
+def ceil_div(a: Column, b: int) -> Column:
+    """Ceiling division of a long by a positive constant."""
+    return -floor_div(-a, b)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.timegrid import duration_micros
+from vigil.functions.timegrid import duration_micros, floor_div
 
 
 def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], cooldown) -> DataFrame:
@@ -37,7 +37,7 @@ def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], c
     one = (events.withColumn("_t", F.unix_micros(ts))
            .groupBy(key, "_t").agg(F.min(F.struct(
                *[F.col(p).isNull().alias(f"_null_{p}") for p in payload[:1]], *payload)).alias("_p"))
-           .withColumn("_b", _floor_div(F.col("_t"), cd)))
+           .withColumn("_b", floor_div(F.col("_t"), cd)))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
     last_of = one.groupBy(key, "_b").agg(F.max("_t").alias("_prev_last")).withColumn("_b", F.col("_b") + 1)
     prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_last"))
@@ -62,7 +62,3 @@ def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], c
     fired = grouped.select(key, F.explode(F.aggregate("_ev", init, step)["out"]).alias("e"))
     return fired.select(key, F.timestamp_micros("e._t").alias(ts),
                         *[F.col(f"e._p.{p}").alias(p) for p in payload])
-
-
-def _floor_div(a, b: int):
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")

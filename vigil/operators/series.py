@@ -151,10 +151,3 @@ def counter_rate(samples: DataFrame, grid: Grid, range_=dt.timedelta(seconds=70)
     rate = (F.col("delta") * (F.col("span") + head + tail) / F.col("span")
             / F.lit(rng / 1e6))
     return rated.select(*keys, grid.step_ts(F.col("_k")).alias("ts"), rate.alias("value"))
-
-
-def collapse_duplicates(samples: DataFrame) -> DataFrame:
-    """One row per ``(name, series, ts)``: the largest value, NaN largest."""
-    if "series" not in samples.columns:
-        samples = with_series(samples)
-    return samples.groupBy("name", "series", "ts").agg(F.max("value").alias("value"))

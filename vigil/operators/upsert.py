@@ -15,19 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+from vigil.session import path_exists, remove_own_folder
 
 
 def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partition_col: str,
@@ -39,7 +27,7 @@ def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partitio
     batch are rewritten.
     """
     batch = reduce(batch)
-    if _exists(spark, store):
+    if path_exists(spark, store):
         old = spark.read.parquet(store)
         touched = batch.select(partition_col).distinct()
         old = old.join(touched, partition_col, "left_semi")
@@ -51,7 +39,7 @@ def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partitio
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(store))
-    _delete_own(spark, staging)
+    remove_own_folder(spark, staging)
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

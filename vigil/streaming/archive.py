@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.upsert import _exists
-from vigil.session import new_work_dir
+from vigil.session import new_work_dir, path_exists
 from vigil.sources.envelopes import decode_envelope
 from vigil.sources.tables import stream_table
 from vigil.streaming.common import await_all, query_name, with_trigger
@@ -24,7 +23,7 @@ PARTITIONS = ["name", "year", "month", "day"]
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, partitions: list[str]) -> None:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         old = spark.read.parquet(path)
         if partitions:
             old = old.join(rows.select(*partitions).distinct(), partitions, "left_semi")

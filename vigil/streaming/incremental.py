@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from vigil.functions.labels import full_labels_key, series_key
 from vigil.functions.timegrid import duration_micros
 from vigil.operators.traces import span_metrics
-from vigil.operators.upsert import _exists, merge_into_store
-from vigil.session import new_work_dir
+from vigil.operators.upsert import merge_into_store
+from vigil.session import new_work_dir, path_exists
 from vigil.sources import spans as SP
 from vigil.sources.tables import stream_table
 from vigil.streaming.common import await_all, query_name, with_trigger
@@ -66,7 +66,7 @@ def log_count_batch(spark: SparkSession, batch: DataFrame, work: str,
     entries = counted_entries(batch, lateness=lateness)
     merge_into_store(spark, f"{work}/entries", entries, "day", _distinct_entries)
     clock_path = f"{work}/clock"
-    before = spark.read.parquet(clock_path).agg(F.max("c")).collect()[0][0] if _exists(spark, clock_path) else None
+    before = spark.read.parquet(clock_path).agg(F.max("c")).collect()[0][0] if path_exists(spark, clock_path) else None
     batch.agg(F.max("received_at").alias("c")).write.mode("append").parquet(clock_path)
     now = spark.read.parquet(clock_path).agg(F.max("c")).collect()[0][0]
     if now is None:
@@ -84,7 +84,7 @@ def log_count_batch(spark: SparkSession, batch: DataFrame, work: str,
         old_touched = store.join(touched, ["stream", "window_end"], "left_semi")
         store = recent.unionByName(old_touched)
     ready = store.groupBy("stream", "window_end").agg(F.count_distinct("entry").alias("lines"))
-    if _exists(spark, final):
+    if path_exists(spark, final):
         ready = ready.join(spark.read.parquet(final).select("stream", "window_end"),
                            ["stream", "window_end"], "left_anti")
     ready.write.mode("append").parquet(final)
