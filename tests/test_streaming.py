@@ -108,3 +108,23 @@ def test_span_metrics_stream_counts_redelivered_spans_once(spark):
         span_metrics_batch(spark, batch, work)
     r = spark.read.parquet(f"{work}/metrics").collect()
     assert len(r) == 1 and (r[0]["calls"], r[0]["duration_sum_us"]) == (2, 4000)
+
+
+def test_tail_sampling_buffers_decides_and_inherits(spark):
+    from vigil.sources.spans import SPAN_SCHEMA
+    from vigil.streaming.tail_sampling import tail_sampling_batch
+    work = tempfile.mkdtemp(prefix="tail-")
+
+    def spans(rows):
+        return spark.createDataFrame(
+            [(t, s, None, "svc", "op", T0 + dt.timedelta(milliseconds=ms), dur, {}, {}, 0) for t, s, ms, dur in rows],
+            SPAN_SCHEMA)
+
+    # slow: 30 ms extent within the wait; quick: 1 ms; late: a slow span after the decision wait.
+    tail_sampling_batch(spark, spans([("slow", "a", 0, 30_000), ("quick", "b", 0, 1_000)]), work, 0, percent=0)
+    tail_sampling_batch(spark, spans([("quick", "c", 11_000, 50_000), ("other", "d", 12_000, 1_000)]),
+                        work, 1, percent=0)
+    tail_sampling_batch(spark, spans([("slow", "e", 13_000, 1_000)]), work, 2, percent=0)
+    tail_sampling_batch(spark, None, work, 3, percent=0, flush=True)
+    kept = sorted((r["trace_id"], r["span_id"]) for r in spark.read.parquet(f"{work}/spans").collect())
+    assert kept == [("slow", "a"), ("slow", "e")]

@@ -27,8 +27,10 @@ def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partitio
     batch are rewritten.
     """
     batch = reduce(batch)
+    # Stores are read with the batch's schema, so an empty store or batch is fine.
+    schema = batch.schema
     if path_exists(spark, store):
-        old = spark.read.parquet(store)
+        old = spark.read.schema(schema).parquet(store)
         touched = batch.select(partition_col).distinct()
         old = old.join(touched, partition_col, "left_semi")
         merged = reduce(old.unionByName(batch.select(*old.columns)))
@@ -36,7 +38,7 @@ def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partitio
         merged = batch
     staging = f"{store.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(store))
     remove_own_folder(spark, staging)

@@ -217,9 +217,10 @@ def tail_sample(spans: DataFrame, decision_wait=dt.timedelta(seconds=10),
     return spans.join(keep, "trace_id", "left_semi")
 
 
-def trace_tail_sampling_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Spans of both sources, tail-sampled (slow or 10% share, decided 10 s after
-    a trace starts) and merged into the daily span store."""
+def trace_tail_sampling_batch(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Batch form of the tail-sampling ingest: spans of both sources, tail-sampled
+    (slow or 10% share, decided 10 s after a trace starts) and merged into the
+    daily span store."""
     store = store or new_work_dir(spark, "sampled-spans")
     kept = tail_sample(all_spans(spark, root))
     merge_spans(spark, store, kept)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from vigil.operators.upsert import latest_by
 
+SPAN_SCHEMA = ("trace_id string, span_id string, parent_span_id string, service string, operation string, "
+               "start_ts timestamp, duration_us bigint, tags map<string,string>, "
+               "process_tags map<string,string>, log_events int")
+
 SPAN_COLUMNS = ["trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts",
                 "duration_us", "tags", "process_tags", "log_events"]
 
