@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.sources.envelopes import TOPICS, decode_envelope, topic_projection
+from vigil.sources.envelopes import TOPICS, decode_envelope, decode_name_time, topic_projection
 from vigil.sources.tables import read_table
 
 
@@ -58,11 +58,15 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Record count and first and last event time per measurement and UTC day."""
-    raw = distinct_records(messages(spark, root).select(
-        "topic", "kafka_partition", "kafka_offset", "value"))
-    dec = decode_envelope(raw).filter(F.col("name").isNotNull() & F.col("timestamp").isNotNull())
-    return (dec.groupBy("name", F.to_date("timestamp").alias("day"))
+    """Record count and first and last event time per measurement and UTC day.
+
+    Records are decoded before redeliveries are removed, so the deduplicating
+    shuffle carries record keys, names and times instead of JSON payloads.
+    """
+    dec = decode_name_time(messages(spark, root).select("topic", "kafka_partition", "kafka_offset", "value"))
+    uniq = distinct_records(dec.select("topic", "kafka_partition", "kafka_offset", "name", "timestamp"))
+    kept = uniq.filter(F.col("name").isNotNull() & F.col("timestamp").isNotNull())
+    return (kept.groupBy("name", F.to_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("timestamp").alias("first_ts"),
                  F.max("timestamp").alias("last_ts")))
@@ -79,10 +83,11 @@ def topic_quality_report(spark: SparkSession, root: str, late_after_s: int = 30)
     """
     raw = messages(spark, root).select("topic", "kafka_partition", "kafka_offset",
                                        "kafka_ts", "value")
-    # Copies of a record are identical, so grouping by all its columns counts them.
-    copies = (raw.groupBy("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
-              .agg(F.count(F.lit(1)).alias("copies")))
-    dec = decode_envelope(copies)
+    # Copies of a record are identical, so grouping by its key, broker time and
+    # decoded name and time counts them; the payload itself is not shuffled.
+    dec = (decode_name_time(raw)
+           .groupBy("topic", "kafka_partition", "kafka_offset", "kafka_ts", "name", "timestamp")
+           .agg(F.count(F.lit(1)).alias("copies")))
     expected = F.create_map(*[x for t, (m, _, _) in TOPICS.items() for x in (F.lit(t), F.lit(m))])
     undecodable = F.col("name").isNull() | F.col("timestamp").isNull()
     late = F.unix_seconds("kafka_ts") - F.unix_seconds("timestamp") > F.lit(late_after_s)

@@ -167,6 +167,15 @@ def decode_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
             .drop("_env"))
 
 
+def decode_name_time(raw: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds only the envelope's ``name`` and ``timestamp``, parsing nothing else."""
+    env = F.from_json(F.col(value_col), "name string, timestamp bigint", JSON_OPTIONS)
+    return (raw.withColumn("_env", env)
+            .withColumn("name", F.col("_env.name"))
+            .withColumn("timestamp", epoch_seconds_to_ts(F.col("_env.timestamp")))
+            .drop("_env"))
+
+
 def project_measurement(raw: DataFrame, measurement: str, value_col: str = "value") -> DataFrame:
     """Decode records of one measurement with its declared schema and flatten them.
 
