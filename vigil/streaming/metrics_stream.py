@@ -46,13 +46,20 @@ def console_preview(df: DataFrame, rows: int = 10, trigger: str | None = None) -
     return with_trigger(writer, trigger).start()
 
 
-def start_hourly_csv(raw: DataFrame, out: str, checkpoints: str, trigger: str | None = "30 seconds",
+def start_hourly_csv(raw, out: str, checkpoints: str, trigger: str | None = "30 seconds",
                      topics: list[str] | None = None) -> list[StreamingQuery]:
-    """Start one append query per topic; returns the running queries."""
+    """Start one append query per topic; returns the running queries.
+
+    ``raw`` is either one stream of broker records (each query keeps its
+    topic's rows) or a function from a topic name to a stream subscribed to
+    that topic alone, so that no query reads the other sixteen topics
+    (``lambda t: topic_source(spark, servers, [t])``).
+    """
     queries = []
     for topic in topics or sorted(TOPICS):
         _, directory, prefix = TOPICS[topic]
-        writer = (hourly_rows(raw, topic).writeStream.format("csv").outputMode("append")
+        source = raw(topic) if callable(raw) else raw
+        writer = (hourly_rows(source, topic).writeStream.format("csv").outputMode("append")
                   .option("header", "true").partitionBy("hour")
                   .option("path", f"{out}/{directory}/{prefix}")
                   .option("checkpointLocation", f"{checkpoints}/{prefix}")
