@@ -144,9 +144,11 @@ def failing(spans: DataFrame) -> DataFrame:
 
 
 def trace_to_logs(spark: SparkSession, root: str, service: str = "file-server",
-                  before=dt.timedelta(hours=1), after=dt.timedelta(hours=1)) -> DataFrame:
+                  before=dt.timedelta(hours=1), after=dt.timedelta(hours=1),
+                  by_trace_id: bool = False, by_span_id: bool = False) -> DataFrame:
     """Log lines of a failing span's own pod and namespace, from ``before`` the
-    span starts to ``after`` it ends.
+    span starts to ``after`` it ends; optionally only lines that contain the
+    span's trace id and/or span id.
 
     An interval join: both sides are keyed by namespace, pod and hour bucket
     (a span is copied to the few buckets its widened interval touches), and the
@@ -169,6 +171,10 @@ def trace_to_logs(spark: SparkSession, root: str, service: str = "file-server",
                      F.floor(F.unix_micros("ts") / bucket).cast("long").alias("_b"))
     j = s.join(lg, ["namespace", "pod", "_b"]).filter(
         (F.unix_micros("ts") >= F.col("_lo")) & (F.unix_micros("ts") <= F.col("_hi")))
+    if by_trace_id:
+        j = j.filter(F.col("line").contains(F.col("trace_id")))
+    if by_span_id:
+        j = j.filter(F.col("line").contains(F.col("span_id")))
     return j.select("trace_id", "span_id", "service", "operation",
                     F.col("start_ts").alias("span_start"), "namespace", "pod",
                     F.col("ts").alias("log_ts"), "stream", "line")

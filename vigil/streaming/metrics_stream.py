@@ -28,14 +28,17 @@ def watermarked(df: DataFrame, delay: str = WATERMARK, column: str = "timestamp"
     return df.withWatermark(column, delay)
 
 
-def hourly_rows(raw: DataFrame, topic: str) -> DataFrame:
-    """One topic's flat rows with the event-hour bucket, watermark declared.
+def hourly_rows(raw: DataFrame, topic: str, clock: str = "event") -> DataFrame:
+    """One topic's flat rows with the hour bucket, watermark declared.
 
-    No stateful operator follows, so the watermark drops nothing here; it
-    only declares event time and lateness for consumers that aggregate.
+    ``clock="event"`` buckets by the envelope time, so replays land in the
+    same folders; ``clock="processing"`` buckets by the time of writing. No
+    stateful operator follows, so the watermark drops nothing here; it only
+    declares event time and lateness for consumers that aggregate.
     """
     flat = watermarked(topic_projection(raw, topic))
-    return flat.withColumn("hour", F.date_format("timestamp", "yyyy-MM-dd-HH"))
+    at = F.col("timestamp") if clock == "event" else F.current_timestamp()
+    return flat.withColumn("hour", F.date_format(at, "yyyy-MM-dd-HH"))
 
 
 def console_preview(df: DataFrame, rows: int = 10, trigger: str | None = None) -> StreamingQuery:
@@ -47,7 +50,7 @@ def console_preview(df: DataFrame, rows: int = 10, trigger: str | None = None) -
 
 
 def start_hourly_csv(raw, out: str, checkpoints: str, trigger: str | None = "30 seconds",
-                     topics: list[str] | None = None) -> list[StreamingQuery]:
+                     topics: list[str] | None = None, clock: str = "event") -> list[StreamingQuery]:
     """Start one append query per topic; returns the running queries.
 
     ``raw`` is either one stream of broker records (each query keeps its
@@ -59,7 +62,7 @@ def start_hourly_csv(raw, out: str, checkpoints: str, trigger: str | None = "30
     for topic in topics or sorted(TOPICS):
         _, directory, prefix = TOPICS[topic]
         source = raw(topic) if callable(raw) else raw
-        writer = (hourly_rows(source, topic).writeStream.format("csv").outputMode("append")
+        writer = (hourly_rows(source, topic, clock).writeStream.format("csv").outputMode("append")
                   .option("header", "true").partitionBy("hour")
                   .option("path", f"{out}/{directory}/{prefix}")
                   .option("checkpointLocation", f"{checkpoints}/{prefix}")
