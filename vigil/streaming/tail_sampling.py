@@ -31,6 +31,9 @@ from vigil.sources.tables import stream_table
 from vigil.streaming.common import await_all, query_name, with_trigger
 
 DECISION_SCHEMA = "trace_id string, keep boolean"
+
+# Buffer versions this process wrote, the only ones it may remove.
+_WRITTEN: set[str] = set()
 STORE_SCHEMA = SP.SPAN_SCHEMA + ", day date"
 
 
@@ -80,10 +83,14 @@ def tail_sampling_batch(spark: SparkSession, batch: DataFrame, work: str, batch_
         remaining = buffer.join(verdicts.select("trace_id"), "trace_id", "left_anti")
         version = f"{work}/pending/v{batch_id}{'-flush' if flush else ''}"
         remaining.write.mode("overwrite").parquet(version)
+        _WRITTEN.add(version)
         old_version = spark.read.text(pending_ptr).first()[0] if path_exists(spark, pending_ptr) else None
         spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(pending_ptr)
-        if old_version and old_version != version:
+        # Only buffer versions written by this process are removed; one left
+        # by an earlier run stays where it is.
+        if old_version and old_version != version and old_version in _WRITTEN:
             remove_own_folder(spark, old_version)
+            _WRITTEN.discard(old_version)
     finally:
         buffer.unpersist()
 
