@@ -63,3 +63,10 @@ def test_field_and_tag_filters(spark):
     kept = field_filter(tag_filter(dec, "disk", "device", include=["sd*"], exclude=["sdb*"]), {"disk": ["used"]})
     out = kept.collect()
     assert len(out) == 1 and out[0]["fields"] == {"used": "1"}
+
+
+def test_only_a_json_string_is_a_name(spark):
+    vals = ['{"name":5,"timestamp":1,"tags":{},"fields":{}}', '{"name":"disk","timestamp":1,"tags":{},"fields":{}}',
+            '{"name":{"a":1},"timestamp":1}']
+    assert [r["name"] for r in decode_envelope(raw(spark, vals)).collect()] == [None, "disk", None]
+    assert [r["name"] for r in project_measurement(raw(spark, vals), "disk").collect()] == [None, "disk", None]

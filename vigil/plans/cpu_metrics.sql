@@ -5,7 +5,7 @@ SELECT
         AND abs(TRY_CAST(j->>'$.timestamp' AS BIGINT)) < 9000000000000
        THEN to_timestamp(TRY_CAST(j->>'$.timestamp' AS BIGINT)) END AS timestamp,
   CASE WHEN json_type(j, '$.tags') = 'OBJECT' THEN j->'$.tags'->>'host' END AS host,
-  j->>'$.name' AS name,
+  CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j->>'$.name' END AS name,
   CASE WHEN json_type(j, '$.tags') = 'OBJECT' THEN j->'$.tags'->>'cpu' END AS cpu,
   CASE WHEN json_type(j, '$.fields.usage_system') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
        THEN CAST(round(TRY_CAST(j->>'$.fields.usage_system' AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS usage_system,

@@ -4,7 +4,7 @@ SELECT
   CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
         AND abs(TRY_CAST(j->>'$.timestamp' AS BIGINT)) < 9000000000000
        THEN to_timestamp(TRY_CAST(j->>'$.timestamp' AS BIGINT)) END AS timestamp,
-  j->>'$.name' AS name,
+  CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j->>'$.name' END AS name,
   CASE WHEN json_type(j, '$.tags') = 'OBJECT' THEN j->'$.tags'->>'namespace' END AS namespace,
   CASE WHEN json_type(j, '$.tags') = 'OBJECT' THEN j->'$.tags'->>'daemonset_name' END AS daemonset_name,
   CASE WHEN json_type(j, '$.fields.created') IN ('BIGINT', 'UBIGINT')

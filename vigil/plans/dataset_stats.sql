@@ -5,7 +5,7 @@ WITH r AS (
 ), d AS (
   SELECT CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j FROM r
 ), e AS (
-  SELECT j->>'$.name' AS name,
+  SELECT CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j->>'$.name' END AS name,
          CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
                AND abs(TRY_CAST(j->>'$.timestamp' AS BIGINT)) < 9000000000000
               THEN to_timestamp(TRY_CAST(j->>'$.timestamp' AS BIGINT)) END AS ts

@@ -5,7 +5,7 @@ WITH d AS (
   FROM metric_messages
 )
 SELECT topic, kafka_partition, kafka_offset,
-       j->>'$.name' AS name,
+       CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j->>'$.name' END AS name,
        CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
              AND abs(TRY_CAST(j->>'$.timestamp' AS BIGINT)) < 9000000000000
             THEN to_timestamp(TRY_CAST(j->>'$.timestamp' AS BIGINT)) END AS timestamp,

@@ -5,7 +5,7 @@ SELECT
         AND abs(TRY_CAST(j->>'$.timestamp' AS BIGINT)) < 9000000000000
        THEN to_timestamp(TRY_CAST(j->>'$.timestamp' AS BIGINT)) END AS timestamp,
   CASE WHEN json_type(j, '$.tags') = 'OBJECT' THEN j->'$.tags'->>'host' END AS host,
-  j->>'$.name' AS name,
+  CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j->>'$.name' END AS name,
   CASE WHEN json_type(j, '$.tags') = 'OBJECT' THEN j->'$.tags'->>'name' END AS device_name,
   CASE WHEN json_type(j, '$.fields.io_time') IN ('BIGINT', 'UBIGINT')
        THEN TRY_CAST(j->>'$.fields.io_time' AS BIGINT) END AS io_time,

@@ -26,7 +26,7 @@ WITH expected(topic, measurement) AS (
 ), d AS (
   SELECT c.*, CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j FROM c
 ), e AS (
-  SELECT topic, copies, kafka_ts, j->>'$.name' AS name,
+  SELECT topic, copies, kafka_ts, CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j->>'$.name' END AS name,
          CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
                AND abs(TRY_CAST(j->>'$.timestamp' AS BIGINT)) < 9000000000000
               THEN TRY_CAST(j->>'$.timestamp' AS BIGINT) END AS ts_s

@@ -29,7 +29,8 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 # Epoch seconds beyond this cannot be held as a microsecond timestamp.
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
 
-GENERIC_SCHEMA = "name string, timestamp bigint, tags map<string,string>, fields map<string,string>"
+# ``name`` is read as a variant so that only a JSON string counts as a name.
+GENERIC_SCHEMA = "name variant, timestamp bigint, tags map<string,string>, fields map<string,string>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class Measurement:
                   for c in self.columns if c.kind in ("long", "double")]
         tag_s = ", ".join(f"`{t}`: string" for t in tags) or "`_none`: string"
         field_s = ", ".join(f"`{f}`: {t}" for f, t in fields) or "`_none`: string"
-        return (f"name string, timestamp bigint, tags struct<{tag_s}>, "
+        return (f"name variant, timestamp bigint, tags struct<{tag_s}>, "
                 f"fields struct<{field_s}>")
 
 
@@ -145,6 +146,11 @@ TOPICS: dict[str, tuple[str, str, str]] = {
 }
 
 
+def json_string(v: Column) -> Column:
+    """The text of a JSON string member read as a variant; null for any other kind."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
 def epoch_seconds_to_ts(seconds: Column) -> Column:
     """Timestamp of integer epoch seconds; null when out of range."""
     return F.when(F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS),
@@ -160,7 +166,7 @@ def decode_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """
     env = F.from_json(F.col(value_col), GENERIC_SCHEMA, JSON_OPTIONS)
     return (raw.withColumn("_env", env)
-            .withColumn("name", F.col("_env.name"))
+            .withColumn("name", json_string(F.col("_env.name")))
             .withColumn("timestamp", epoch_seconds_to_ts(F.col("_env.timestamp")))
             .withColumn("tags", F.col("_env.tags"))
             .withColumn("fields", F.col("_env.fields"))
@@ -169,9 +175,9 @@ def decode_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
 def decode_name_time(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds only the envelope's ``name`` and ``timestamp``, parsing nothing else."""
-    env = F.from_json(F.col(value_col), "name string, timestamp bigint", JSON_OPTIONS)
+    env = F.from_json(F.col(value_col), "name variant, timestamp bigint", JSON_OPTIONS)
     return (raw.withColumn("_env", env)
-            .withColumn("name", F.col("_env.name"))
+            .withColumn("name", json_string(F.col("_env.name")))
             .withColumn("timestamp", epoch_seconds_to_ts(F.col("_env.timestamp")))
             .drop("_env"))
 
@@ -189,7 +195,7 @@ def project_measurement(raw: DataFrame, measurement: str, value_col: str = "valu
         if c.kind == "ts":
             expr = epoch_seconds_to_ts(F.col("e.timestamp"))
         elif c.kind == "name":
-            expr = F.col("e.name")
+            expr = json_string(F.col("e.name"))
         elif c.kind == "tag":
             expr = F.col("e.tags").getField(c.member)
         else:
