@@ -130,3 +130,20 @@ def test_pod_relabel_rules(spark):
     df = spark.createDataFrame([({"job": "a"},)], "labels map<string,string>")
     assert df.select(attach_labels(F.col("labels"), {"job": "b"}, honor=True)).collect()[0][0] == {"job": "a"}
     assert df.select(attach_labels(F.col("labels"), {"job": "b"})).collect()[0][0] == {"exported_job": "a", "job": "b"}
+
+
+def test_enrich_picks_the_live_incarnation_and_drops_opted_out(spark):
+    from vigil.plans.logs import drop_excluded_pods, enrich_pod_metadata
+    pods = spark.createDataFrame(
+        [("u1", "ns", "db-0", "n1", {"app": "db"}, None, T0, T0 + dt.timedelta(hours=1)),
+         ("u2", "ns", "db-0", "n2", {"app": "db"}, None, T0 + dt.timedelta(hours=1), None),
+         ("u3", "ns", "quiet", "n3", {}, {"fluentbit.io/exclude": "true"}, T0, None)],
+        "uid string, namespace string, pod string, node_name string, labels map<string,string>, "
+        "annotations map<string,string>, created_at timestamp, deleted_at timestamp")
+    logs = spark.createDataFrame([("ns", "db-0", T0 + dt.timedelta(minutes=5)),
+                                  ("ns", "db-0", T0 + dt.timedelta(hours=2)),
+                                  ("ns", "quiet", T0 + dt.timedelta(minutes=5))],
+                                 "namespace string, pod string, ts timestamp")
+    out = sorted((r["ts"], r["node_name"]) for r in enrich_pod_metadata(logs, pods).collect() if r["pod"] == "db-0")
+    assert [n for _, n in out] == ["n1", "n2"]
+    assert drop_excluded_pods(logs, pods).count() == 2
