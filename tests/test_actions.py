@@ -103,3 +103,23 @@ def test_cooldown_matches_brute_force_on_random_events(spark):
                 last = t
     norm = lambda x: [(n, t.replace(tzinfo=None) if t.tzinfo is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None), p) for n, t, p in x]
     assert norm(got) == sorted(norm(want))
+
+
+def test_streaming_actions_incremental_batches_two_namespaces(spark, tmp_path):
+    from vigil.plans.remediation import restart_actions, restart_actions_batch
+    # Made-up agent lines for the test.
+    line = "kubernetes_pod_container,namespace={ns},pod_name=publisher-{p} memory_usage_bytes=7i {t}000000000"
+    base = 1777853000
+    plan = [("a", t) for t in (0, 20, 45, 70, 90, 131, 150, 500, 530, 561)] + \
+           [("b", t) for t in (5, 66, 67, 127, 128, 300)]
+    rows = [(T0, "queue", line.format(ns=ns, p=i % 3, t=base + t)) for i, (ns, t) in enumerate(plan)]
+    schema = "received_at timestamp, source string, line string"
+    ordered = sorted(rows, key=lambda r: int(r[2].rsplit(" ", 1)[1]))
+    work = str(tmp_path / "w")
+    for chunk in (ordered[:5], ordered[5:11], ordered[11:]):
+        restart_actions_batch(spark, spark.createDataFrame(chunk, schema), work)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/actions")
+                 .select("namespace", "action_ts", "pod_name", "value").collect())
+    want = sorted(tuple(r) for r in restart_actions(breaches(spark.createDataFrame(rows, schema)))
+                  .select("namespace", "action_ts", "pod_name", "value").collect())
+    assert got == want

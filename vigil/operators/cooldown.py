@@ -36,7 +36,7 @@ def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], c
     cd = duration_micros(cooldown)
     one = (events.withColumn("_t", F.unix_micros(ts))
            .groupBy(key, "_t").agg(F.min(F.struct(
-               *[F.col(p).isNull().alias(f"_null_{p}") for p in payload[:1]], *payload)).alias("_p"))
+               *[c for p in payload for c in (F.col(p).isNull().alias(f"_null_{p}"), F.col(p))])).alias("_p"))
            .withColumn("_b", floor_div(F.col("_t"), cd)))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
     last_of = one.groupBy(key, "_b").agg(F.max("_t").alias("_prev_last")).withColumn("_b", F.col("_b") + 1)

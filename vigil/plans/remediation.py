@@ -8,13 +8,14 @@ No command is run; the job emits action rows only.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.cooldown import cooldown_actions
 from vigil.operators.upsert import merge_into_store
-from vigil.session import new_work_dir
+from vigil.session import new_work_dir, path_exists, remove_own_folder
 from vigil.sources.records import integer_field, line_protocol_table, pair_value
 from vigil.sources.tables import read_table, stream_table
 from vigil.streaming.common import await_all, query_name, with_trigger
@@ -53,23 +54,53 @@ def low_memory_restart_actions_batch(spark: SparkSession, root: str) -> DataFram
     return restart_actions(breaches(read_table(spark, root, "line_protocol_lines")))
 
 
+BREACH_SCHEMA = "namespace string, breach_ts timestamp, pod_name string, value bigint, day date"
+ACTION_SCHEMA = "action_ts timestamp, pod_name string, value bigint, command string, namespace string"
+
+
 def restart_actions_batch(spark: SparkSession, lines: DataFrame, work: str,
                           cooldown=dt.timedelta(seconds=60)) -> None:
-    """Merge one micro-batch of lines into the breach store and rewrite the
-    actions of the namespaces it touched.
+    """Merge one micro-batch of lines into the breach store and update the actions.
 
     Breaches are stored idempotently (partitioned by day), so replays add
-    nothing; the actions of a touched namespace are recomputed from all of its
-    stored breaches with the batch rule, so lines arriving out of order still
-    give exactly the batch result. Actions are stored partitioned by namespace
-    and only touched namespaces are rewritten.
+    nothing. The rule is causal, so for each touched namespace the actions
+    before its earliest new breach stay as they are; from that breach on, the
+    fold restarts from the last action before it (carried in as an already
+    emitted event) over the stored breaches since then. Lines arriving out of
+    order therefore still give exactly the batch result, and an in-order
+    stream only ever re-reads its recent breaches. Actions are stored
+    partitioned by namespace and only touched namespaces are rewritten.
     """
+    breaches_path, actions_path = f"{work}/breaches", f"{work}/actions"
     found = breaches(lines).withColumn("day", F.to_date("breach_ts"))
-    merge_into_store(spark, f"{work}/breaches", found, "day", lambda d: d.distinct())
-    touched = found.select("namespace").distinct()
-    stored = spark.read.parquet(f"{work}/breaches").join(touched, "namespace", "left_semi")
-    (restart_actions(stored, cooldown).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("namespace").parquet(f"{work}/actions"))
+    merge_into_store(spark, breaches_path, found, "day", lambda d: d.distinct())
+    starts = found.groupBy("namespace").agg(F.min("breach_ts").alias("_from")).persist()
+    try:
+        first_day = starts.agg(F.min("_from")).first()[0]
+        if first_day is None:
+            return
+        old = (spark.read.schema(ACTION_SCHEMA).parquet(actions_path) if path_exists(spark, actions_path)
+               else spark.createDataFrame([], ACTION_SCHEMA))
+        kept = old.join(starts, "namespace").filter(F.col("action_ts") < F.col("_from")).drop("_from")
+        last = kept.groupBy("namespace").agg(F.max("action_ts").alias("breach_ts"))
+        recent = (spark.read.schema(BREACH_SCHEMA).parquet(breaches_path)
+                  .filter(F.col("day") >= F.lit(first_day.date()))
+                  .join(starts, "namespace").filter(F.col("breach_ts") >= F.col("_from")))
+        events = recent.select("namespace", "breach_ts", "pod_name", "value", F.lit(False).alias("_carried")) \
+            .unionByName(last.select("namespace", "breach_ts", F.lit(None).cast("string").alias("pod_name"),
+                                     F.lit(None).cast("long").alias("value"), F.lit(True).alias("_carried")))
+        fresh = (cooldown_actions(events, "namespace", "breach_ts", ["_carried", "pod_name", "value"], cooldown)
+                 .filter(~F.col("_carried"))
+                 .select(F.col("breach_ts").alias("action_ts"), "pod_name", "value",
+                         restart_command(F.col("namespace")).alias("command"), "namespace"))
+        staging = f"{actions_path}_staging_{uuid.uuid4().hex[:12]}"
+        kept.select(*fresh.columns).unionByName(fresh).write.mode("overwrite").partitionBy("namespace") \
+            .parquet(staging)
+        (spark.read.schema(ACTION_SCHEMA).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("namespace").parquet(actions_path))
+        remove_own_folder(spark, staging)
+    finally:
+        starts.unpersist()
 
 
 def stream_restart_actions(spark: SparkSession, lines: DataFrame, work: str, trigger: str | None = None,
@@ -88,4 +119,4 @@ def low_memory_restart_actions(spark: SparkSession, root: str, work: str | None
     a 60 s cooldown, reading the agent lines as a stream; the final actions."""
     work = work or new_work_dir(spark, "restart-actions")
     await_all([stream_restart_actions(spark, stream_table(spark, root, "line_protocol_lines"), work)])
-    return spark.read.parquet(f"{work}/actions").select(*ACTION_COLUMNS)
+    return spark.read.schema(ACTION_SCHEMA).parquet(f"{work}/actions").select(*ACTION_COLUMNS)
