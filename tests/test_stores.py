@@ -43,3 +43,15 @@ def test_span_store_keeps_one_span(spark):
         merge_spans(spark, path, batch)
     out = spark.read.parquet(path).collect()
     assert len(out) == 1 and out[0]["duration_us"] == 9
+
+
+def test_series_store_stands_in_for_raw_samples(spark):
+    from vigil.functions.timegrid import Grid
+    from vigil.operators.series import range_query
+    raw = rows(spark, [(0, 0, 1), (0, 10, 2), (0, 10, 5), (0, 70, 3)])
+    path = tempfile.mkdtemp(prefix="store-") + "/s"
+    merge_samples(spark, path, raw)
+    grid = Grid.of(T0, T0 + dt.timedelta(seconds=120), 30)
+    a = sorted(tuple(r) for r in range_query(raw, grid).collect())
+    b = sorted(tuple(r) for r in range_query(spark.read.parquet(path).drop("day"), grid).collect())
+    assert a == b and len(a) == 5
