@@ -147,3 +147,14 @@ def test_enrich_picks_the_live_incarnation_and_drops_opted_out(spark):
     out = sorted((r["ts"], r["node_name"]) for r in enrich_pod_metadata(logs, pods).collect() if r["pod"] == "db-0")
     assert [n for _, n in out] == ["n1", "n2"]
     assert drop_excluded_pods(logs, pods).count() == 2
+
+
+def test_merge_json_logs_and_text_filter(spark):
+    from vigil.operators.logs import merge_json_logs, text_filter
+    df = spark.createDataFrame([('{"a": 1, "b": "x"}',), ("plain text",), ("{broken",)], "message string")
+    out = merge_json_logs(df).collect()
+    assert out[0]["fields"] == {"a": "1", "b": "x"} and out[0]["message"] is None
+    assert out[1]["fields"] is None and out[1]["message"] == "plain text"
+    assert out[2]["fields"] is None and out[2]["message"] == "{broken"
+    kept = text_filter(df, "message", include=["text", "{"], exclude=["broken"]).collect()
+    assert [r["message"] for r in kept] == ['{"a": 1, "b": "x"}', "plain text"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.timegrid import Grid
 from vigil.operators import series as S
+from vigil.operators.logs import text_filter
 from vigil.operators.upsert import merge_into_store
 from vigil.session import new_work_dir
 from vigil.sources.tables import read_table
@@ -79,12 +80,7 @@ def export_text_filter(spark: SparkSession, root: str, name: str = MEMORY,
     df = S.select_series(samples(spark, root), name)
     values = F.transform(F.array_sort(F.map_entries("labels")), lambda e: e["value"])
     text = F.concat_ws(",", F.col("name"), values)
-    keep = F.lit(False)
-    for term in include:
-        keep = keep | text.contains(term)
-    for term in exclude:
-        keep = keep & ~text.contains(term)
-    return _out(S.with_series(df.filter(keep)))
+    return _out(S.with_series(text_filter(df, text, include, exclude)))
 
 
 def minmax_window(samples_df: DataFrame, period_s: int = 60, drop_original: bool = False) -> DataFrame:
