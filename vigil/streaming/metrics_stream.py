@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.session import new_work_dir
+from vigil.session import new_work_dir, path_exists
 from vigil.sources.envelopes import MEASUREMENTS, TOPICS, topic_projection
 from vigil.sources.tables import stream_table
 from vigil.streaming.common import await_all, query_name, with_trigger
@@ -86,13 +86,14 @@ def written_hours(spark: SparkSession, out: str, topics: list[str] | None = None
         path = f"{out}/{directory}/{prefix}"
         spec = MEASUREMENTS[measurement]
         schema = ", ".join(f"`{c.out}` string" for c in spec.columns) + ", hour string"
-        try:
-            df = spark.read.schema(schema).option("header", "true").csv(path)
-        except Exception:
+        if not path_exists(spark, path):
             continue
+        df = spark.read.schema(schema).option("header", "true").csv(path)
         parts.append(df.groupBy("hour").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(topic).alias("topic"), F.lit(directory).alias("directory"),
             F.lit(prefix).alias("prefix"), "hour", "rows"))
+    if not parts:
+        return spark.createDataFrame([], "topic string, directory string, prefix string, hour string, rows bigint")
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
