@@ -123,3 +123,24 @@ def test_streaming_actions_incremental_batches_two_namespaces(spark, tmp_path):
     want = sorted(tuple(r) for r in restart_actions(breaches(spark.createDataFrame(rows, schema)))
                   .select("namespace", "action_ts", "pod_name", "value").collect())
     assert got == want
+
+
+def test_latency_matrix_pairs_and_node_bound(spark, tmp_path, monkeypatch):
+    import pytest
+    from vigil.plans import probes
+    # Made-up pods and probe records for the test.
+    pods = [("u1", "m", "tcp-latency-1", "c", "n1"), ("u2", "m", "tcp-latency-2", "c", "n2"),
+            ("u3", "m", "tcp-latency-3", "c", "n3"), ("u4", "m", "web", "c", "n4")]
+    spark.createDataFrame(pods, "uid string, namespace string, pod string, container string, node_name string") \
+        .write.parquet(str(tmp_path / "pods.parquet"))
+    vals = ["measurement_timestamp:1.0,host_ip:a,host_name:n1,target_ip:b,target_name:n2,tcp_latency:2.0",
+            "measurement_timestamp:1.0,host_ip:a,host_name:n1,target_ip:b,target_name:n3,tcp_latency:9.0"]
+    spark.createDataFrame([(0, i, T0, "k", v) for i, v in enumerate(vals)],
+                          "kafka_partition int, kafka_offset long, kafka_ts timestamp, key string, value string") \
+        .write.parquet(str(tmp_path / "latency_records.parquet"))
+    out = {(r["host_name"], r["target_name"]): r["samples"]
+           for r in probes.tcp_latency_matrix(spark, str(tmp_path)).collect()}
+    assert out == {("n1", "n1"): 0, ("n1", "n2"): 1, ("n2", "n1"): 0, ("n2", "n2"): 0}
+    monkeypatch.setattr(probes, "MAX_PROBE_NODES", 1)
+    with pytest.raises(ValueError):
+        probes.tcp_latency_matrix(spark, str(tmp_path))
