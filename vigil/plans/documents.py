@@ -19,6 +19,7 @@ STORE_BUCKETS = 64
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    """The indexed metric documents table."""
     return read_table(spark, root, "metric_documents")
 
 

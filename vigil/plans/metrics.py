@@ -14,6 +14,7 @@ from vigil.sources.tables import read_table
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
+    """The broker records table."""
     return read_table(spark, root, "metric_messages")
 
 

@@ -24,6 +24,7 @@ RX = "kubernetes_pod_network_rx_bytes"
 
 
 def samples(spark: SparkSession, root: str) -> DataFrame:
+    """The scraped series table."""
     return read_table(spark, root, "metric_samples")
 
 
