@@ -49,6 +49,8 @@ def test_column_round_trip_with_nulls_and_clashing_names(spark):
     tokenizer = Tokenizer(spark, RANKS)
     out = tokenizer.decode(tokenizer.encode(docs, ids="other"), ids="other").collect()
     assert {r.doc_id: bytes(r.decoded) for r in out} == {i: (t or "").encode() for i, t, _ in rows}
+    both = tokenizer.round_trip(docs).collect()
+    assert {r.doc_id: bytes(r.decoded) for r in both} == {i: (t or "").encode() for i, t, _ in rows}
     assert tokenizer.encode(docs.limit(0)).count() == 0
 
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import tokenizer_file
+from vigil.llm.common import small_batches, tokenizer_file
 from vigil.llm.perfect_hash import PerfectHash
 from vigil.sources.tables import read_table
 
@@ -29,7 +29,7 @@ from vigil.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Most pieces of text whose ids a worker remembers.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 #: A space that a text's next word does not follow; elsewhere a text can be cut before each space.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -147,7 +147,15 @@ class Tokenizer:
             for batch in ids:
                 yield pd.Series([codec.decode(i or b"") for i in batch], dtype=object)
 
-        self._encode, self._decode = encode.asNondeterministic(), decode.asNondeterministic()
+        @F.pandas_udf("ids binary, raw binary")
+        def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = _codec(shared.value)
+            for batch in texts:
+                ids = [codec.encode(t or "") for t in batch]
+                yield pd.DataFrame({"ids": ids, "raw": [codec.decode(i) for i in ids]}, dtype=object)
+
+        small_batches(spark)
+        self._encode, self._decode, self._both = (u.asNondeterministic() for u in (encode, decode, both))
 
     def encode(self, docs: DataFrame, text: str = "text", ids: str = "token_ids") -> DataFrame:
         """Add the ids of each whole text, replacing a column of that name; a null text has none."""
@@ -157,6 +165,11 @@ class Tokenizer:
         """Add the bytes that the ids stand for, replacing a column of that name."""
         return docs.withColumn(raw, self._decode(docs[ids]))
 
+    def round_trip(self, docs: DataFrame, text: str = "text", ids: str = "token_ids", raw: str = "decoded") -> DataFrame:
+        """Add the ids and what they decode to, in one pass over the texts."""
+        return (docs.withColumn("_both", self._both(docs[text]))
+                .withColumns({ids: F.col("_both.ids"), raw: F.col("_both.raw")}).drop("_both"))
+
 
 class SharedRanks:
     """Content of a rank file with a stable identity."""
@@ -173,8 +186,7 @@ def tokenized_documents(spark: SparkSession, root: str, tokenizer_dir: str | Non
     """
     tokenizer = Tokenizer(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    ids = tokenizer.encode(docs).select("doc_id", "token_ids")
-    return tokenizer.decode(ids).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vigil.session import new_work_dir
 
@@ -23,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches bounded in bytes, as some texts are very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

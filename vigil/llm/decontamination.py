@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import ASCII_LOWER
+from vigil.llm.common import ASCII_LOWER, small_batches
 from vigil.sources.tables import read_table
 
 #: Consecutive words that must agree.
@@ -116,6 +116,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     repeated items count once per id, and an item without an id occurs without being listed.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     parts = []
     for k, part in enumerate(_passes(benchmark, item, item_text)):
         search = spark.sparkContext.broadcast(WindowSearch(part, window))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import ASCII_LOWER, stored
+from vigil.llm.common import ASCII_LOWER, small_batches, stored
 from vigil.llm.components import connected_components
 from vigil.sources.tables import read_table
 
@@ -149,6 +149,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     def marks(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
+    small_batches(docs.sparkSession)
     marked = stored(docs.select(F.col(key), marks.asNondeterministic()(F.col(text)).alias("fingerprint")), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min(key).alias("low"))
     groups = connected_components(near_links(distinct.select("fingerprint"), radius))

@@ -21,13 +21,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.common import stored, tokenizer_file
+from vigil.llm.common import small_batches, stored, tokenizer_file
 from vigil.llm.perfect_hash import PerfectHash, mixed
 from vigil.session import new_work_dir
 from vigil.sources.tables import read_table
 
 #: Most pieces of text whose ids a worker remembers.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 #: Pieces handed to the tokenizer at once.
 _PIECES_AT_ONCE = 20_000
@@ -126,6 +126,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id
     alone. A task that runs twice writes twice under different names; the manifest names
     the files of the run that counted. The folder is reached with pyarrow's file systems.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
