@@ -56,10 +56,10 @@ def form(text: str) -> dict[str, float]:
 
 
 def heuristic_votes(text: str) -> list[int]:
-    """One vote per heuristic: 1 unfit, -1 fit, 0 none. The last is about abuse and never votes "fit"."""
+    """One vote per heuristic: 1 unfit, -1 fit, 0 none. The last is about abuse."""
     shares = form(text)
     votes = [1 if shares[k] >= bad else -1 if shares[k] < good else 0 for k, (bad, good) in FORM_VOTERS.items()]
-    return [*votes, int(bool(_INSULT.search(text)))]
+    return [*votes, 1 if _INSULT.search(text) else -1]
 
 
 def features(text: str) -> set[str]:
@@ -74,12 +74,13 @@ def _bucket(feature: str) -> int:
 def posterior_labels(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability that a document with given votes is unfit.
 
-    Voters are taken as independent given the truth; an abstention says nothing. Each starts out as
-    right four times in five, and one in five documents as unfit.
+    Voters are taken as independent given the truth; an abstention says nothing. Heuristics look for different
+    faults, so each starts out as noticing half of the unfit documents and wrongly accusing one in
+    twenty others, and one in five documents as unfit.
     """
     votes = np.array(list(patterns), dtype=np.int64).reshape(len(patterns), -1)
     counts = np.array(list(patterns.values()), dtype=float)
-    prior, said = 0.2, np.tile([[0.2], [0.8]], (1, votes.shape[1]))  # chance of an "unfit" vote on fit and on unfit documents
+    prior, said = 0.2, np.tile([[0.05], [0.5]], (1, votes.shape[1]))  # chance of an "unfit" vote on fit and on unfit documents
     for _ in range(rounds):
         odds = np.log(prior / (1 - prior)) + np.where(
             votes > 0, np.log(said[1] / said[0]), np.where(votes < 0, np.log((1 - said[1]) / (1 - said[0])), 0)).sum(axis=1)
@@ -87,8 +88,8 @@ def posterior_labels(patterns: dict[tuple[int, ...], int], rounds: int = 50) ->
         prior = ((unfit * counts).sum() + 1) / (counts.sum() + 5)
         for truth, share in enumerate((1 - unfit, unfit)):
             weight = (share * counts)[:, None]
-            right = 0.8 if truth else 0.2
-            said[truth] = ((weight * (votes > 0)).sum(axis=0) + 5 * right) / ((weight * (votes != 0)).sum(axis=0) + 5)
+            first = 0.5 if truth else 0.05
+            said[truth] = ((weight * (votes > 0)).sum(axis=0) + 5 * first) / ((weight * (votes != 0)).sum(axis=0) + 5)
     return dict(zip(patterns, unfit.tolist(), strict=True))
 
 
