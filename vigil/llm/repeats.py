@@ -28,7 +28,7 @@ LENGTH, ANCHOR = 100, 32
 
 #: Most different surroundings of one anchor that one suffix array holds. Those of a more common anchor
 #: are compared passage by passage, with the same result.
-ARRAY_MEMBERS = 500
+ARRAY_MEMBERS = 5_000
 
 #: Bytes of text hashed at once; longer texts are taken in overlapping parts.
 _PART = 1 << 20
@@ -209,6 +209,10 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "doc", "at", "left", "right"])
 
 
+def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
+
+
 def repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc, spans``: the byte ranges of each document that repeat earlier text, unordered and overlapping.
 
@@ -216,7 +220,7 @@ def repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     row. Those without a key are left alone; rows that repeat a key count as one document.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc is not null")
+    texts = _keyed(docs, key, text).filter("doc is not null")
     marks = stored(texts.mapInArrow(_sampled, _MARK).repartitionByRange("anchor", "around")
                    .sortWithinPartitions("anchor", "around", "doc", "at")
                    .mapInArrow(_compared, "anchor long, doc long, at long, known boolean"), "anchors")
@@ -252,10 +256,8 @@ def _passage_by_passage(around: DataFrame) -> DataFrame:
     passages = both.filter(F.octet_length("raw") >= LENGTH).select(
         "doc", "from", "raw", F.explode(F.sequence(F.lit(0), F.octet_length("raw") - LENGTH)).alias("i")).select(
         "doc", (F.col("from") + F.col("i")).alias("start"), F.md5(F.expr(f"substring(raw, i + 1, {LENGTH})")).alias("passage"))
-    first = passages.groupBy("passage").agg(F.min("doc").alias("_doc"), F.count("*").alias("n")).filter("n > 1")
-    own = passages.join(first, "passage")
-    within = own.filter("doc = _doc").groupBy("passage").agg(F.min("start").alias("_start"))
-    return own.join(within, "passage").filter("doc <> _doc or start <> _start").select(
+    first = passages.groupBy("passage").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return passages.join(first, "passage").filter("doc <> first.doc or start <> first.start").select(
         "doc", "start", (F.col("start") + LENGTH).alias("end"))
 
 
@@ -273,7 +275,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``key, n_bytes, removed, kept`` of every document: its size, the byte ranges removed (maximal, ascending) and
     the remaining bytes, which may begin or end inside a character. A null text is empty."""
     spans = repeated(docs, key, text)
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    texts = _keyed(docs, key, text)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -286,7 +288,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 rows.append((doc, len(raw), [{"start": a, "end": b} for a, b in removed], kept))
             yield pd.DataFrame(rows, columns=["key", "n_bytes", "removed", "kept"])
 
-    return texts.join(spans, "doc", "left").select("doc", "text", "spans").mapInPandas(
+    # The same selection of texts as in the search, so that Spark shuffles them once for both.
+    found = texts.filter("doc is not null").join(spans, "doc", "left").select("doc", "text", "spans")
+    alone = texts.filter("doc is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return found.union(alone).mapInPandas(
         cut, "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary").withColumnRenamed("key", key)
 
 
