@@ -125,8 +125,7 @@ def test_streaming_actions_incremental_batches_two_namespaces(spark, tmp_path):
     assert got == want
 
 
-def test_latency_matrix_pairs_and_node_bound(spark, tmp_path, monkeypatch):
-    import pytest
+def test_latency_matrix_pairs(spark, tmp_path):
     from vigil.plans import probes
     # Made-up pods and probe records for the test.
     pods = [("u1", "m", "tcp-latency-1", "c", "n1"), ("u2", "m", "tcp-latency-2", "c", "n2"),
@@ -141,6 +140,3 @@ def test_latency_matrix_pairs_and_node_bound(spark, tmp_path, monkeypatch):
     out = {(r["host_name"], r["target_name"]): r["samples"]
            for r in probes.tcp_latency_matrix(spark, str(tmp_path)).collect()}
     assert out == {("n1", "n1"): 0, ("n1", "n2"): 1, ("n2", "n1"): 0, ("n2", "n2"): 0}
-    monkeypatch.setattr(probes, "MAX_PROBE_NODES", 1)
-    with pytest.raises(ValueError):
-        probes.tcp_latency_matrix(spark, str(tmp_path))

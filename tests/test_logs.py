@@ -115,18 +115,18 @@ def test_log_files_are_read_once_across_runs(spark, tmp_path):
     assert spark.read.json(f"{out}/rejected").count() == 1
 
 
-def test_pod_relabel_rules(spark):
-    from vigil.operators.relabel import POD_LOG_RULES, attach_labels, pod_meta_labels, relabel
+def test_container_labels(spark):
+    from vigil.operators.relabel import attach_labels
+    from vigil.plans.logs import container_labels
     pods = spark.createDataFrame(
         [("u1", "uc2", "web-api-dc45bbbf9-x1", "web", "n1", "web-api-dc45bbbf9", {"pod-template-hash": "dc45bbbf9"}),
          ("u2", "uc1", "db-0", "db", "n2", "db", {"app.kubernetes.io/name": "store", "component": "primary"})],
         "uid string, namespace string, pod string, container string, node_name string, controller_name string, "
         "labels map<string,string>")
-    out = {r["uid"]: r["labels"] for r in relabel(pods.select("uid", pod_meta_labels(pods).alias("labels")),
-                                                  POD_LOG_RULES).collect()}
+    out = {r["uid"]: r["labels"] for r in pods.select("uid", container_labels(pods).alias("labels")).collect()}
     assert out["u1"]["app"] == "web-api" and out["u1"]["job"] == "uc2/web-api" and "component" not in out["u1"]
     assert out["u2"]["app"] == "store" and out["u2"]["component"] == "primary" and out["u2"]["node_name"] == "n2"
-    assert not any(k.startswith("__") for k in out["u1"])
+    assert set(out["u1"]) == {"namespace", "pod", "container", "node_name", "app", "job"}
     df = spark.createDataFrame([({"job": "a"},)], "labels map<string,string>")
     assert df.select(attach_labels(F.col("labels"), {"job": "b"}, honor=True)).collect()[0][0] == {"job": "a"}
     assert df.select(attach_labels(F.col("labels"), {"job": "b"})).collect()[0][0] == {"exported_job": "a", "job": "b"}
@@ -158,3 +158,40 @@ def test_merge_json_logs_and_text_filter(spark):
     assert out[2]["fields"] is None and out[2]["message"] == "{broken"
     kept = text_filter(df, "message", include=["text", "{"], exclude=["broken"]).collect()
     assert [r["message"] for r in kept] == ['{"a": 1, "b": "x"}', "plain text"]
+
+
+def test_relabel_rules_apply_in_order(spark):
+    from vigil.operators.relabel import Rule, relabel, relabel_keep
+    df = spark.createDataFrame([({"a": "x-1", "b": "y"},), ({"a": "z"},)], "labels map<string,string>")
+    rules = [Rule(("a",), "__stem", regex="(.*)-[0-9]+"), Rule(("__stem", "b"), "c", separator="/"), Rule((), "b", replacement="")]
+    assert [r[0] for r in relabel(df, rules).collect()] == [{"a": "x-1", "c": "x/y"}, {"a": "z", "c": "/"}]
+    assert relabel_keep(df, ["a", "b"], "x.*;y").count() == 1
+
+
+def test_line_over_a_limit_takes_its_whole_record(spark):
+    from vigil.plans.logs import collect_container_logs
+    stem = "2024-01-01T00:00:0{}Z stdout {} {}"
+    lines = [stem.format(0, "P", "aa"), stem.format(1, "F", "b" * 100), stem.format(2, "F", "next")]
+    path = "/var/log/pods/ns_p_u1/c/0.log"
+    df = spark.createDataFrame([(path, i, x) for i, x in enumerate(lines)], "file_path string, byte_offset long, line string")
+    pods = spark.createDataFrame([], "uid string, container string, node_name string, controller_name string, "
+                                     "labels map<string,string>, annotations map<string,string>")
+    messages = lambda **limit: [r.message for r in collect_container_logs(df, pods, **limit)["records"].orderBy("ts").collect()]
+    assert messages() == ["aa" + "b" * 100, "next"]
+    assert messages(max_line_bytes=60) == ["next"]
+
+
+def test_refused_entries_are_counted_per_stream(spark, tmp_path):
+    from vigil.plans.logs import reject_old_log_entries
+    rows = [(T0, T0 + dt.timedelta(hours=h), {"pod": "p"}, "x") for h in (1, 72, 73, 90)]
+    spark.createDataFrame(rows, "ts timestamp, received_at timestamp, labels map<string,string>, line string") \
+        .write.parquet(str(tmp_path / "log_entries.parquet"))
+    out = str(tmp_path / "report")
+    assert reject_old_log_entries(spark, str(tmp_path), out=out).count() == 2
+    assert [r.rejected for r in spark.read.json(f"{out}/rejected").collect()] == [2]
+
+
+def test_json_message_is_a_whole_object(spark):
+    from vigil.operators.logs import json_fields
+    df = spark.createDataFrame([('{"a":"s"}',), ('{"a":"s"} tail',), ("[1]",), ("text",)], "m string")
+    assert [r[0] for r in df.select(json_fields("m")).collect()] == [{"a": "s"}, None, None, None]

@@ -70,3 +70,11 @@ def test_only_a_json_string_is_a_name(spark):
             '{"name":{"a":1},"timestamp":1}']
     assert [r["name"] for r in decode_envelope(raw(spark, vals)).collect()] == [None, "disk", None]
     assert [r["name"] for r in project_measurement(raw(spark, vals), "disk").collect()] == [None, "disk", None]
+
+
+def test_text_after_the_object_and_numeric_tags(spark):
+    good = '{"name":"disk","timestamp":1,"tags":{"host":"h"},"fields":{"used_percent":1.5}}'
+    vals = [good, good + " junk", good + "," + good, good.replace('"h"', "5"), "  " + good + "\n"]
+    out = project_measurement(raw(spark, vals), "disk").collect()
+    assert [(r["name"], r["host"]) for r in out] == [("disk", "h"), (None, None), (None, None), ("disk", None), ("disk", "h")]
+    assert [r["name"] for r in decode_envelope(raw(spark, vals)).collect()] == ["disk", None, None, "disk", "disk"]

@@ -33,11 +33,9 @@ def test_sample_store_ignores_batches_order_and_replays(spark):
 
 
 def test_span_store_keeps_one_span(spark):
-    schema = ("trace_id string, span_id string, parent_span_id string, service string, operation string, "
-              "start_ts timestamp, duration_us long, tags map<string,string>, "
-              "process_tags map<string,string>, log_events int")
-    a = spark.createDataFrame([("t", "s", None, "svc", "op", T0, 5, {}, {}, 0)], schema)
-    b = spark.createDataFrame([("t", "s", None, "svc", "op", T0, 9, {}, {}, 0)], schema)
+    from vigil.sources.spans import SPAN_SCHEMA as schema
+    a = spark.createDataFrame([("t", "s", None, "svc", "op", T0, 5, {}, {}, 0, None, None)], schema)
+    b = spark.createDataFrame([("t", "s", None, "svc", "op", T0, 9, {}, {}, 0, None, None)], schema)
     path = tempfile.mkdtemp(prefix="spans-") + "/s"
     for batch in (a, b, a):
         merge_spans(spark, path, batch)
@@ -55,3 +53,15 @@ def test_series_store_stands_in_for_raw_samples(spark):
     a = sorted(tuple(r) for r in range_query(raw, grid).collect())
     b = sorted(tuple(r) for r in range_query(spark.read.parquet(path).drop("day"), grid).collect())
     assert a == b and len(a) == 5
+
+
+def test_merge_reads_only_the_touched_partitions(spark, tmp_path):
+    from vigil.operators.upsert import stored_rows
+    path = str(tmp_path / "store")
+    spark.createDataFrame([("a", 1), ("b", 2)], "day string, v int").write.partitionBy("day").parquet(path)
+    batch = spark.createDataFrame([("b", 3)], "day string, v int")
+    old = stored_rows(spark, path, batch, "day")
+    assert [tuple(r) for r in old.select("day", "v").collect()] == [("b", 2)]
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0].replace("isnotnull", "")
+    assert " = b" in plan.split("PartitionFilters: [")[1] or "IN (b)" in plan

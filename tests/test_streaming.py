@@ -117,7 +117,7 @@ def test_tail_sampling_buffers_decides_and_inherits(spark):
 
     def spans(rows):
         return spark.createDataFrame(
-            [(t, s, None, "svc", "op", T0 + dt.timedelta(milliseconds=ms), dur, {}, {}, 0) for t, s, ms, dur in rows],
+            [(t, s, None, "svc", "op", T0 + dt.timedelta(milliseconds=ms), dur, {}, {}, 0, None, None) for t, s, ms, dur in rows],
             SPAN_SCHEMA)
 
     # slow: 30 ms extent within the wait; quick: 1 ms; late: a slow span after the decision wait.

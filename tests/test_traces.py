@@ -35,15 +35,18 @@ def test_hash_share_is_per_trace(spark):
     assert all(r["count"] == 3 for r in kept) and 0 < len(kept) < 60
 
 
-def test_roots_depths_and_broken_chains(spark):
+def test_roots_depths_orphans_and_cycles(spark):
     df = spark.createDataFrame([span("t", "r", None, 0, 1), span("t", "a", "r", 1, 1),
                                 span("t", "b", "a", 2, 1), span("t", "c", "b", 3, 1),
-                                span("t", "x", "missing", 4, 1), span("t", "y", "x", 5, 1)], SPANS)
+                                span("t", "x", "missing", 4, 1), span("t", "y", "x", 5, 1),
+                                span("t", "p", "q", 6, 1), span("t", "q", "p", 6, 1), span("t", "s", "q", 6, 1),
+                                span("t", "self", "self", 6, 1)], SPANS)
     import tempfile
-    out = {r["span_id"]: (r["root_span_id"], r["depth"], r["broken"])
+    out = {r["span_id"]: (r["root_span_id"], r["depth"], r["orphan"])
            for r in T.resolve_roots(spark, df, tempfile.mkdtemp(prefix="roots-")).collect()}
     assert out["c"] == ("r", 3, False) and out["r"] == ("r", 0, False)
-    assert out["y"] == ("x", 1, True)
+    assert out["y"] == ("x", 1, True) and out["x"] == ("x", 0, True)
+    assert {out[k] for k in ("p", "q", "s", "self")} == {(None, None, False)}
 
 
 def test_span_metrics_buckets_and_errors(spark):
@@ -80,3 +83,16 @@ def test_kv_map_last_value_wins(spark):
     df = spark.createDataFrame([([("a", "1"), ("b", "2"), ("a", "3")],)],
                                "kv array<struct<key:string,value:string>>")
     assert df.select(kv_map("kv")).collect()[0][0] == {"a": "3", "b": "2"}
+
+
+def test_mesh_spans_need_a_whole_array_and_keep_the_latest_copy(spark):
+    import json
+    from vigil.sources.spans import malformed_batches, zipkin_span_table
+    one = {"traceId": "AB", "id": "1F", "kind": "CLIENT", "name": "old", "timestamp": 1, "duration": 9}
+    bodies = [[one], [one | {"name": "new", "duration": 3}, one | {"kind": "SERVER"}], [], one]
+    rows = [(i, T0 + dt.timedelta(seconds=i), json.dumps(b)) for i, b in enumerate(bodies)]
+    rows += [(4, T0, json.dumps([one | {"id": "9"}]) + " tail"), (5, T0, json.dumps([one])[:-5]), (6, T0, "[5]")]
+    batches = spark.createDataFrame(rows, "batch_id long, received_at timestamp, body string")
+    got = {(r.trace_id, r.span_id, r.kind): r.operation for r in zipkin_span_table(batches).collect()}
+    assert got == {("ab", "1f", "CLIENT"): "new", ("ab", "1f", "SERVER"): "old"}
+    assert sorted(r.batch_id for r in malformed_batches(batches).collect()) == [3, 4, 5, 6]

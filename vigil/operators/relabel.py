@@ -56,8 +56,8 @@ def relabel_keep(df: DataFrame, source_labels, regex: str, separator: str = ";",
 
 def attach_labels(labels: Column, extra: dict[str, str], honor: bool = False) -> Column:
     """Adds constant labels. With ``honor`` an existing label of the same name
-    wins; otherwise it moves to ``exported_<name>``. Null values are dropped."""
-    clean = F.map_filter(labels, lambda k, v: v.isNotNull())
+    wins; otherwise it moves to ``exported_<name>``. Null values are dropped; a null map is empty."""
+    clean = F.map_filter(F.coalesce(labels, F.create_map().cast("map<string,string>")), lambda k, v: v.isNotNull())
     if honor:
         for name in extra:
             has = F.array_contains(F.map_keys(clean), F.lit(name))
@@ -80,47 +80,3 @@ def _drop_exported(labels: Column, exported: str, has: Column) -> Column:
 
 def _renamer(name: str, exported: str):
     return lambda k, v: F.when(k == F.lit(name), F.lit(exported)).otherwise(k)
-
-
-# The relabel rules the log collector applies to every pod container: the
-# workload name, instance and component from the usual labels, then node,
-# namespace, job (namespace/app), pod and container.
-POD_LOG_RULES = [
-    Rule(("__meta_kubernetes_pod_controller_name",), "__tmp_controller_name",
-         regex="([0-9a-z-.]+?)(-[0-9a-f]{8,10})?"),
-    Rule(("__meta_kubernetes_pod_label_app_kubernetes_io_name", "__meta_kubernetes_pod_label_app",
-          "__tmp_controller_name", "__meta_kubernetes_pod_name"), "app", regex="^;*([^;]+)(;.*)?$"),
-    Rule(("__meta_kubernetes_pod_label_app_kubernetes_io_instance", "__meta_kubernetes_pod_label_instance"),
-         "instance", regex="^;*([^;]+)(;.*)?$"),
-    Rule(("__meta_kubernetes_pod_label_workload_id",), "workload_id"),
-    Rule(("__meta_kubernetes_pod_label_app_kubernetes_io_component", "__meta_kubernetes_pod_label_component"),
-         "component", regex="^;*([^;]+)(;.*)?$"),
-    Rule(("__meta_kubernetes_pod_node_name",), "node_name"),
-    Rule(("__meta_kubernetes_namespace",), "namespace"),
-    Rule(("namespace", "app"), "job", separator="/"),
-    Rule(("__meta_kubernetes_pod_name",), "pod"),
-    Rule(("__meta_kubernetes_pod_container_name",), "container"),
-]
-
-
-def pod_meta_labels(pods: DataFrame) -> Column:
-    """Discovery labels of a pod container: ``__meta_kubernetes_*`` keys, pod
-    labels as ``__meta_kubernetes_pod_label_<name>`` with non-alphanumerics
-    replaced by ``_``."""
-    fixed = F.create_map(
-        F.lit("__meta_kubernetes_namespace"), F.col("namespace"),
-        F.lit("__meta_kubernetes_pod_name"), F.col("pod"),
-        F.lit("__meta_kubernetes_pod_uid"), F.col("uid"),
-        F.lit("__meta_kubernetes_pod_container_name"), F.col("container"),
-        F.lit("__meta_kubernetes_pod_node_name"), F.coalesce(F.col("node_name"), F.lit("")),
-        F.lit("__meta_kubernetes_pod_controller_name"), F.coalesce(F.col("controller_name"), F.lit("")))
-    entries = F.transform(
-        F.map_entries(F.coalesce(F.col("labels"), F.create_map().cast("map<string,string>"))),
-        lambda e: F.struct(F.concat(F.lit("__meta_kubernetes_pod_label_"),
-                                    F.regexp_replace(e["key"], "[^a-zA-Z0-9_]", "_")).alias("key"),
-                           e["value"].alias("value")))
-    # Two labels may sanitise to one name; the first (in key order) is kept.
-    ordered = F.array_sort(entries)
-    first = F.filter(ordered, lambda x, i: ~F.exists(F.slice(ordered, 1, F.greatest(i, F.lit(1))),
-                                                     lambda y: (y["key"] == x["key"]) & (i > 0)))
-    return F.map_concat(fixed, F.map_from_entries(first))

@@ -40,7 +40,7 @@ def label_matchers(eq: dict[str, str] | None = None, regex: dict[str, str] | Non
     for k, v in (eq or {}).items():
         cond = cond & (label_or_empty(labels, k) == F.lit(v))
     for k, pattern in (regex or {}).items():
-        cond = cond & label_or_empty(labels, k).rlike(f"^(?:{pattern})$")
+        cond = cond & label_or_empty(labels, k).rlike(rf"^(?:{pattern})\z")
     for k, values in (isin or {}).items():
         cond = cond & label_or_empty(labels, k).isin(list(values))
     return cond

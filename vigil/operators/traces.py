@@ -71,76 +71,49 @@ def span_metrics(spans: DataFrame, period_s: int = 60, bounds_ms=LATENCY_BOUNDS_
                     "calls", "errors", "duration_sum_us", "bucket_counts"))
 
 
-def latency_quantiles(spans: DataFrame, quantiles=(0.5, 0.95, 0.99), accuracy: int = 10000,
-                      exact_up_to: int = 1000) -> DataFrame:
-    """Per service: span count and duration quantiles.
-
-    Large services use Spark's Greenwald-Khanna ``percentile_approx`` (rank
-    error at most n / accuracy). Services with at most ``exact_up_to`` spans
-    get the exact value at rank ceil(q * n): their spans are few, so ranking
-    them in one window partition per service is bounded.
-    """
+def latency_quantiles(spans: DataFrame, quantiles=(0.5, 0.95, 0.99), accuracy: int = 10000) -> DataFrame:
+    """Per service: span count and duration quantiles, with a rank error of at most n / accuracy."""
     df = spans.filter(F.col("service").isNotNull() & F.col("duration_us").isNotNull())
-    names = [f"p{int(round(q * 100))}_us" for q in quantiles]
-    approx = df.groupBy("service").agg(
-        F.count(F.lit(1)).alias("spans"),
-        F.percentile_approx("duration_us", list(quantiles), accuracy).alias("_q"))
-    small = approx.filter(F.col("spans") <= exact_up_to).select("service", "spans")
-    ranked = (df.join(small, "service").withColumn(
-        "_r", F.row_number().over(Window.partitionBy("service").orderBy("duration_us"))))
-    exact = ranked.groupBy("service").agg(*[
-        F.max(F.when(F.col("_r") == F.ceil(F.col("spans") * F.lit(q)), F.col("duration_us"))).alias(n)
-        for q, n in zip(quantiles, names)])
-    out = approx.join(exact, "service", "left")
-    return out.select("service", "spans", *[
-        F.coalesce(F.col(n), F.get("_q", i)).cast("double").alias(n) for i, n in enumerate(names)])
-
-
-def resolve_roots(spark: SparkSession, spans: DataFrame, work: str, max_rounds: int = 64) -> DataFrame:
+    found = df.groupBy("service").agg(F.count(F.lit(1)).alias("spans"),
+                                      F.percentile_approx("duration_us", list(quantiles), accuracy).alias("_q"))
+    return found.select("service", "spans", *[
+        F.get("_q", i).cast("double").alias(f"p{int(round(q * 100))}_us") for i, q in enumerate(quantiles)])
+
+
+def resolve_roots(spark: SparkSession, spans: DataFrame, work: str) -> DataFrame:
     """Root and depth of every span by pointer jumping over parent links.
 
     Each round joins every unresolved span's current ancestor pointer with that
     ancestor's own pointer, doubling the hops covered, so a chain of length d
     resolves in about log2(d) rounds of an equi-join on ``(trace_id, span_id)``.
     Every round's state is written under ``work`` to cut the lineage. A parent
-    that is not in the trace ends the chain and marks it ``broken``; so does a
-    cycle, which never resolves.
+    that is not in the trace ends the chain and makes its spans ``orphan``. What is still
+    unresolved once the hops exceed the largest trace leads into a cycle and has no root.
 
-    Returns ``trace_id, span_id, parent_span_id, root_span_id, depth, broken``.
+    Returns ``trace_id, span_id, root_span_id, depth, orphan``.
     """
     nodes = spans.select("trace_id", "span_id", "parent_span_id").dropDuplicates(["trace_id", "span_id"])
     known = nodes.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("_has"))
-    linked = nodes.join(known, ["trace_id", "parent_span_id"], "left")
-    has_parent = F.coalesce(F.col("_has"), F.lit(False)) & (F.col("parent_span_id") != F.col("span_id"))
-    missing = F.col("parent_span_id").isNotNull() & ~has_parent
-    state = linked.select(
-        "trace_id", "span_id", "parent_span_id",
-        F.when(has_parent, F.col("parent_span_id")).otherwise(F.col("span_id")).alias("anc"),
-        F.when(has_parent, F.lit(1)).otherwise(F.lit(0)).alias("depth"),
-        (~has_parent).alias("fin"),
-        F.when(~has_parent, missing).alias("broken"))
-    path = f"{work}/round-0"
+    has_parent = F.coalesce(F.col("_has"), F.lit(False))
+    state = nodes.join(known, ["trace_id", "parent_span_id"], "left").select(
+        "trace_id", "span_id", F.when(has_parent, F.col("parent_span_id")).otherwise(F.col("span_id")).alias("anc"),
+        has_parent.cast("long").alias("depth"), (~has_parent).alias("fin"),
+        (~has_parent & F.col("parent_span_id").isNotNull()).alias("orphan"))
+    path, hops = f"{work}/round-0", 1
     state.write.mode("overwrite").parquet(path)
     state = spark.read.parquet(path)
-    for rnd in range(1, max_rounds + 1):
-        if state.filter(~F.col("fin")).limit(1).count() == 0:
-            break
+    largest = state.groupBy("trace_id").count().agg(F.max("count")).first()[0] or 0
+    while hops <= largest and not state.filter(~F.col("fin")).isEmpty():
         # An unresolved row's ancestor pointer is always another span that
         # exists, so the inner join keeps every unresolved row.
-        todo = state.filter(~F.col("fin")).alias("l")
         ptr = state.select("trace_id", F.col("span_id").alias("anc"), F.col("anc").alias("anc2"),
-                           F.col("depth").alias("d2"), F.col("fin").alias("fin2"),
-                           F.col("broken").alias("broken2"))
-        stepped = todo.join(ptr, ["trace_id", "anc"]).select(
-            "trace_id", "span_id", "parent_span_id", F.col("anc2").alias("anc"),
-            (F.col("depth") + F.col("d2")).alias("depth"), F.col("fin2").alias("fin"),
-            F.col("broken2").alias("broken"))
-        state = state.filter("fin").unionByName(stepped)
-        path = f"{work}/round-{rnd}"
-        state.write.mode("overwrite").parquet(path)
+                           F.col("depth").alias("d2"), F.col("fin").alias("fin2"), F.col("orphan").alias("orphan2"))
+        stepped = state.filter(~F.col("fin")).join(ptr, ["trace_id", "anc"]).select(
+            "trace_id", "span_id", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"),
+            F.col("fin2").alias("fin"), F.col("orphan2").alias("orphan"))
+        hops *= 2
+        path = f"{work}/hops-{hops}"
+        state.filter("fin").unionByName(stepped).write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
-    return state.select(
-        "trace_id", "span_id", "parent_span_id",
-        F.when(F.col("fin"), F.col("anc")).alias("root_span_id"),
-        F.when(F.col("fin"), F.col("depth")).alias("depth"),
-        F.coalesce(F.col("broken"), F.lit(True)).alias("broken"))
+    return state.select("trace_id", "span_id", F.when(F.col("fin"), F.col("anc")).alias("root_span_id"),
+                        F.when(F.col("fin"), F.col("depth")).cast("int").alias("depth"), (F.col("fin") & F.col("orphan")).alias("orphan"))

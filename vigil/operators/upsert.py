@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from vigil.session import path_exists, remove_own_folder
 
 
+def stored_rows(spark: SparkSession, store: str, batch: DataFrame, partition_col: str) -> DataFrame:
+    """The store's rows in the partitions that a batch touches; no others are read.
+
+    The batch's few partition values are collected, so that they prune the scan.
+    """
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    return spark.read.schema(batch.schema).parquet(store).filter(F.col(partition_col).isin(values))
+
+
 def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partition_col: str,
                      reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``batch`` into the Parquet store at ``store``.
@@ -30,9 +39,7 @@ def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partitio
     # Stores are read with the batch's schema, so an empty store or batch is fine.
     schema = batch.schema
     if path_exists(spark, store):
-        old = spark.read.schema(schema).parquet(store)
-        touched = batch.select(partition_col).distinct()
-        old = old.join(touched, partition_col, "left_semi")
+        old = stored_rows(spark, store, batch, partition_col)
         merged = reduce(old.unionByName(batch.select(*old.columns)))
     else:
         merged = batch

@@ -18,6 +18,7 @@ from vigil.functions.timegrid import Grid
 from vigil.operators import series as S
 from vigil.operators.alerts import DISK_SPACE_USAGE, HOST_DOWN, sustained_alerts
 from vigil.plans.samples import CPU, MEMORY, PANEL_GRID, RX, TX, samples
+from vigil.session import new_work_dir
 
 ALERT_GRID = ("2026-05-04T00:00:00Z", "2026-05-05T00:00:00Z", 60)
 
@@ -99,6 +100,9 @@ def disk_usage_alerts(spark: SparkSession, root: str, grid=ALERT_GRID,
     return sustained_alerts(v, cond, DISK_SPACE_USAGE, Grid.of(*grid))
 
 
-def alert_rules_evaluation(spark: SparkSession, root: str, grid=ALERT_GRID) -> DataFrame:
-    """Both rules on one grid, as one alert-state table."""
-    return host_down_alerts(spark, root, grid).unionByName(disk_usage_alerts(spark, root, grid))
+def alert_rules_evaluation(spark: SparkSession, root: str, grid=ALERT_GRID, out: str | None = None) -> DataFrame:
+    """Both rules on one grid, written as one alert-state table under ``out`` and read from there."""
+    out = out or new_work_dir(spark, "alert-states")
+    states = host_down_alerts(spark, root, grid).unionByName(disk_usage_alerts(spark, root, grid))
+    states.write.mode("overwrite").parquet(out)
+    return spark.read.schema(states.schema).parquet(out)

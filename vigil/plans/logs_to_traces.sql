@@ -14,27 +14,27 @@ WITH flat AS (
               ORDER BY duration_us DESC, operation DESC, start_ts DESC, parent_span_id DESC, service DESC) AS rn
     FROM flat) WHERE rn = 1
 ), z AS (
-  SELECT unnest(json_transform(body, '[{"traceId":"VARCHAR","id":"VARCHAR","parentId":"VARCHAR","name":"VARCHAR","timestamp":"BIGINT","duration":"BIGINT","localEndpoint":{"serviceName":"VARCHAR","ipv4":"VARCHAR"},"tags":"MAP(VARCHAR, VARCHAR)","annotations":[{"timestamp":"BIGINT","value":"VARCHAR"}]}]')) AS s
+  SELECT received_at, unnest(json_transform(body, '[{"traceId":"VARCHAR","id":"VARCHAR","parentId":"VARCHAR","kind":"VARCHAR","name":"VARCHAR","timestamp":"BIGINT","duration":"BIGINT","localEndpoint":{"serviceName":"VARCHAR","ipv4":"VARCHAR"},"tags":"MAP(VARCHAR, VARCHAR)","annotations":[{"timestamp":"BIGINT","value":"VARCHAR"}]}]')) AS s
   FROM zipkin_batches WHERE json_valid(body) AND json_type(body::JSON) = 'ARRAY'
 ), zflat AS (
   SELECT lower(s.traceId) AS trace_id, lower(s.id) AS span_id, nullif(lower(s.parentId), '') AS parent_span_id,
          s.localEndpoint.serviceName AS service, s.name AS operation, make_timestamp(s.timestamp) AS start_ts,
          s.duration AS duration_us, s.tags AS tags,
          CASE WHEN s.localEndpoint.ipv4 IS NOT NULL THEN MAP {'ip': s.localEndpoint.ipv4} ELSE MAP {} END AS process_tags,
-         CAST(coalesce(len(s.annotations), 0) AS INTEGER) AS log_events
+         CAST(coalesce(len(s.annotations), 0) AS INTEGER) AS log_events, s.kind AS kind, received_at
   FROM z WHERE s.traceId IS NOT NULL AND s.id IS NOT NULL
 ), zspans AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY trace_id, span_id
-              ORDER BY duration_us DESC, operation DESC, start_ts DESC, parent_span_id DESC, service DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY trace_id, span_id, kind
+              ORDER BY received_at DESC, duration_us DESC, operation DESC, start_ts DESC, parent_span_id DESC, service DESC) AS rn
     FROM zflat) WHERE rn = 1
 ), allspans AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY trace_id, span_id
+    SELECT *, row_number() OVER (PARTITION BY trace_id, span_id, kind
               ORDER BY duration_us DESC, operation DESC, start_ts DESC, parent_span_id DESC, service DESC) AS rn
-    FROM (SELECT trace_id, span_id, parent_span_id, service, operation, start_ts, duration_us FROM spans
+    FROM (SELECT trace_id, span_id, parent_span_id, service, operation, start_ts, duration_us, NULL AS kind FROM spans
           UNION ALL
-          SELECT trace_id, span_id, parent_span_id, service, operation, start_ts, duration_us FROM zspans))
+          SELECT trace_id, span_id, parent_span_id, service, operation, start_ts, duration_us, kind FROM zspans))
   WHERE rn = 1
 ), traces AS (
   SELECT trace_id, min(start_ts) AS trace_start,

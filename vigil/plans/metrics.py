@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.sources.envelopes import TOPICS, decode_envelope, decode_name_time, topic_projection
+from vigil.sources.envelopes import decode_envelope, decode_name_time, topic_projection
 from vigil.sources.tables import read_table
 
 
@@ -74,29 +74,20 @@ def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_quality_report(spark: SparkSession, root: str, late_after_s: int = 30) -> DataFrame:
-    """Per topic: records received, redelivered copies, undecodable records,
-    records whose event time trails the broker time by more than
-    ``late_after_s`` seconds, and records whose measurement name does not match
-    the topic.
-
-    Counts are per distinct record except ``redelivered``, which counts the
-    extra copies.
-    """
-    raw = messages(spark, root).select("topic", "kafka_partition", "kafka_offset",
-                                       "kafka_ts", "value")
+    """Per topic: all records and distinct ones, and of these the undecodable, those that arrived more than
+    ``late_after_s`` after their event time, those whose topic is not a layer and their own
+    name, and the first and last event time."""
+    raw = messages(spark, root).select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
     # Copies of a record are identical, so grouping by its key, broker time and
     # decoded name and time counts them; the payload itself is not shuffled.
     dec = (decode_name_time(raw)
            .groupBy("topic", "kafka_partition", "kafka_offset", "kafka_ts", "name", "timestamp")
            .agg(F.count(F.lit(1)).alias("copies")))
-    expected = F.create_map(*[x for t, (m, _, _) in TOPICS.items() for x in (F.lit(t), F.lit(m))])
-    undecodable = F.col("name").isNull() | F.col("timestamp").isNull()
-    late = F.unix_seconds("kafka_ts") - F.unix_seconds("timestamp") > F.lit(late_after_s)
-    wrong = F.col("name") != F.coalesce(F.try_element_at(expected, F.col("topic")), F.lit(""))
-    return (dec.groupBy("topic").agg(
-        F.sum("copies").alias("received"),
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.col("copies") - 1).alias("redelivered"),
-        F.count_if(undecodable).alias("undecodable"),
-        F.count_if(~undecodable & late).alias("late"),
-        F.count_if(~undecodable & wrong).alias("wrong_name")))
+    decodable = F.col("name").isNotNull() & F.col("timestamp").isNotNull()
+    late = F.unix_micros("kafka_ts") - F.unix_micros("timestamp") > F.lit(late_after_s * 1_000_000)
+    named = F.col("topic").isin(*(F.concat(F.lit(f"{layer}_"), "name") for layer in ("overcloud", "undercloud")))
+    return dec.groupBy("topic").agg(
+        F.sum("copies").alias("records"), F.count(F.lit(1)).alias("distinct_records"),
+        F.count_if(~decodable).alias("undecodable"), F.count_if(decodable & late).alias("late"),
+        F.count_if(decodable & ~named).alias("name_mismatch"),
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))

@@ -1,122 +1,15 @@
--- Labels the log collector derives for each pod container: discovery labels of the
--- pod, then the ordered relabel rules; labels starting with __ are dropped at the end.
-WITH pods1 AS (
-  SELECT DISTINCT ON (uid, container) * FROM pods
-), plab AS (
-  SELECT uid, container, '__meta_kubernetes_pod_label_' || regexp_replace(e.key, '[^a-zA-Z0-9_]', '_', 'g') AS k,
-         min(e.value) AS v
-  FROM (SELECT uid, container, unnest(map_entries(coalesce(labels, MAP {}))) AS e FROM pods1)
-  GROUP BY ALL
-), m0 AS (
-  SELECT p.uid, p.container,
-         map_from_entries([
-           {'key': '__meta_kubernetes_namespace', 'value': p.namespace},
-           {'key': '__meta_kubernetes_pod_name', 'value': p.pod},
-           {'key': '__meta_kubernetes_pod_uid', 'value': p.uid},
-           {'key': '__meta_kubernetes_pod_container_name', 'value': p.container},
-           {'key': '__meta_kubernetes_pod_node_name', 'value': coalesce(p.node_name, '')},
-           {'key': '__meta_kubernetes_pod_controller_name', 'value': coalesce(p.controller_name, '')}]
-           || coalesce((SELECT list({'key': k, 'value': v}) FROM plab WHERE plab.uid = p.uid AND plab.container = p.container), [])) AS l
-  FROM pods1 p
-), r1 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '([0-9a-z-.]+?)(-[0-9a-f]{8,10})?') THEN l
-      WHEN regexp_replace(src, '^(?:([0-9a-z-.]+?)(-[0-9a-f]{8,10})?)$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> '__tmp_controller_name'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> '__tmp_controller_name')
-                            || [{'key': '__tmp_controller_name', 'value': regexp_replace(src, '^(?:([0-9a-z-.]+?)(-[0-9a-f]{8,10})?)$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_controller_name'], '')) AS src FROM m0)
-),
-r2 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '^;*([^;]+)(;.*)?$') THEN l
-      WHEN regexp_replace(src, '^(?:^;*([^;]+)(;.*)?$)$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'app'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'app')
-                            || [{'key': 'app', 'value': regexp_replace(src, '^(?:^;*([^;]+)(;.*)?$)$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_label_app_kubernetes_io_name'], ''), coalesce(l['__meta_kubernetes_pod_label_app'], ''), coalesce(l['__tmp_controller_name'], ''), coalesce(l['__meta_kubernetes_pod_name'], '')) AS src FROM r1)
-),
-r3 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '^;*([^;]+)(;.*)?$') THEN l
-      WHEN regexp_replace(src, '^(?:^;*([^;]+)(;.*)?$)$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'instance'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'instance')
-                            || [{'key': 'instance', 'value': regexp_replace(src, '^(?:^;*([^;]+)(;.*)?$)$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_label_app_kubernetes_io_instance'], ''), coalesce(l['__meta_kubernetes_pod_label_instance'], '')) AS src FROM r2)
-),
-r4 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '(.*)') THEN l
-      WHEN regexp_replace(src, '^(?:(.*))$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'workload_id'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'workload_id')
-                            || [{'key': 'workload_id', 'value': regexp_replace(src, '^(?:(.*))$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_label_workload_id'], '')) AS src FROM r3)
-),
-r5 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '^;*([^;]+)(;.*)?$') THEN l
-      WHEN regexp_replace(src, '^(?:^;*([^;]+)(;.*)?$)$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'component'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'component')
-                            || [{'key': 'component', 'value': regexp_replace(src, '^(?:^;*([^;]+)(;.*)?$)$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_label_app_kubernetes_io_component'], ''), coalesce(l['__meta_kubernetes_pod_label_component'], '')) AS src FROM r4)
-),
-r6 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '(.*)') THEN l
-      WHEN regexp_replace(src, '^(?:(.*))$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'node_name'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'node_name')
-                            || [{'key': 'node_name', 'value': regexp_replace(src, '^(?:(.*))$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_node_name'], '')) AS src FROM r5)
-),
-r7 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '(.*)') THEN l
-      WHEN regexp_replace(src, '^(?:(.*))$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'namespace'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'namespace')
-                            || [{'key': 'namespace', 'value': regexp_replace(src, '^(?:(.*))$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_namespace'], '')) AS src FROM r6)
-),
-r8 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '(.*)') THEN l
-      WHEN regexp_replace(src, '^(?:(.*))$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'job'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'job')
-                            || [{'key': 'job', 'value': regexp_replace(src, '^(?:(.*))$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws('/', coalesce(l['namespace'], ''), coalesce(l['app'], '')) AS src FROM r7)
-),
-r9 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '(.*)') THEN l
-      WHEN regexp_replace(src, '^(?:(.*))$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'pod'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'pod')
-                            || [{'key': 'pod', 'value': regexp_replace(src, '^(?:(.*))$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_name'], '')) AS src FROM r8)
-),
-r10 AS (
-  SELECT uid, container, CASE
-      WHEN NOT regexp_full_match(src, '(.*)') THEN l
-      WHEN regexp_replace(src, '^(?:(.*))$', '\1') = ''
-        THEN map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'container'))
-      ELSE map_from_entries(list_filter(map_entries(l), lambda e: e.key <> 'container')
-                            || [{'key': 'container', 'value': regexp_replace(src, '^(?:(.*))$', '\1')}])
-    END AS l
-  FROM (SELECT *, concat_ws(';', coalesce(l['__meta_kubernetes_pod_container_name'], '')) AS src FROM r9)
+-- Labels of each pod container's log stream; a label without a value is absent.
+WITH c AS (
+  SELECT DISTINCT ON (uid, container) *, regexp_replace(controller_name, '-[0-9a-f]{8,10}$', '') AS controller FROM pods
+), named AS (
+  SELECT *, coalesce(nullif(labels['app.kubernetes.io/name'], ''), nullif(labels['app'], ''), nullif(controller, ''), pod) AS app FROM c
+), all_labels AS (
+  SELECT uid, container, unnest([
+    {'key': 'namespace', 'value': namespace}, {'key': 'pod', 'value': pod}, {'key': 'container', 'value': container},
+    {'key': 'node_name', 'value': node_name}, {'key': 'app', 'value': app}, {'key': 'job', 'value': namespace || '/' || app},
+    {'key': 'instance', 'value': coalesce(nullif(labels['app.kubernetes.io/instance'], ''), labels['instance'])},
+    {'key': 'component', 'value': coalesce(nullif(labels['app.kubernetes.io/component'], ''), labels['component'])},
+    {'key': 'workload_id', 'value': coalesce(nullif(labels['workload_id'], ''), labels['workload-id'])}]) AS l
+  FROM named
 )
-SELECT uid, container, map_from_entries(list_filter(map_entries(l), lambda e: NOT starts_with(e.key, '__'))) AS labels
-FROM r10
+SELECT uid, container, map_from_entries(list(l)) AS labels FROM all_labels WHERE l.value <> '' GROUP BY uid, container

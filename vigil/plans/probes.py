@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from vigil.sources.records import latency_table
 from vigil.sources.tables import read_table
 
-#: Upper bound on probe nodes: the matrix has one row per ordered node pair.
-MAX_PROBE_NODES = 5000
-
 
 def probe_records(spark: SparkSession, root: str) -> DataFrame:
     """Distinct broker records (same partition and offset are identical copies), parsed."""
@@ -30,21 +27,16 @@ def tcp_latency_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Count, min, mean and max latency for every ordered pair of probe nodes,
     self pairs and never-measured pairs included.
 
-    The matrix is the answer, so pairs are enumerated: probe nodes are one per
-    cluster node, their number is checked against ``MAX_PROBE_NODES`` before
-    the node list is broadcast, and measurements are aggregated per pair
-    before they meet the pair list.
+    The matrix is the answer, so pairs are enumerated; measurements are
+    aggregated per pair before they meet the pair list.
     """
     nodes = probe_nodes(read_table(spark, root, "pods"))
-    n = nodes.count()
-    if n > MAX_PROBE_NODES:
-        raise ValueError(f"{n} probe nodes exceed the matrix bound {MAX_PROBE_NODES}")
     rec = probe_records(spark, root).filter(F.col("tcp_latency").isNotNull())
     stats = (rec.groupBy("host_name", "target_name").agg(
         F.count(F.lit(1)).alias("samples"), F.min("tcp_latency").alias("min_ms"),
         F.avg("tcp_latency").alias("mean_ms"), F.max("tcp_latency").alias("max_ms")))
     pairs = (nodes.select(F.col("node").alias("host_name"))
-             .crossJoin(F.broadcast(nodes.select(F.col("node").alias("target_name")))))
+             .crossJoin(nodes.select(F.col("node").alias("target_name"))))
     return (pairs.join(stats, ["host_name", "target_name"], "left")
             .select("host_name", "target_name",
                     F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"),

@@ -76,7 +76,7 @@ def restart_actions_batch(spark: SparkSession, lines: DataFrame, work: str,
     merge_into_store(spark, breaches_path, found, "day", lambda d: d.distinct())
     starts = found.groupBy("namespace").agg(F.min("breach_ts").alias("_from")).persist()
     try:
-        first_day = starts.agg(F.min("_from")).first()[0]
+        first_day = starts.agg(F.to_date(F.min("_from"))).first()[0]
         if first_day is None:
             return
         old = (spark.read.schema(ACTION_SCHEMA).parquet(actions_path) if path_exists(spark, actions_path)
@@ -84,7 +84,7 @@ def restart_actions_batch(spark: SparkSession, lines: DataFrame, work: str,
         kept = old.join(starts, "namespace").filter(F.col("action_ts") < F.col("_from")).drop("_from")
         last = kept.groupBy("namespace").agg(F.max("action_ts").alias("breach_ts"))
         recent = (spark.read.schema(BREACH_SCHEMA).parquet(breaches_path)
-                  .filter(F.col("day") >= F.lit(first_day.date()))
+                  .filter(F.col("day") >= F.lit(first_day))
                   .join(starts, "namespace").filter(F.col("breach_ts") >= F.col("_from")))
         events = recent.select("namespace", "breach_ts", "pod_name", "value", F.lit(False).alias("_carried")) \
             .unionByName(last.select("namespace", "breach_ts", F.lit(None).cast("string").alias("pod_name"),

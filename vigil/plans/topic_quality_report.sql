@@ -1,25 +1,5 @@
--- Per topic: copies received, distinct records, redelivered copies, undecodable records,
--- records more than 30 s behind the broker time, and records named for another measurement.
-WITH expected(topic, measurement) AS (
-  VALUES
-    ('overcloud_cpu', 'cpu'),
-    ('overcloud_disk', 'disk'),
-    ('overcloud_diskio', 'diskio'),
-    ('overcloud_kubernetes_daemonset', 'kubernetes_daemonset'),
-    ('overcloud_kubernetes_deployment', 'kubernetes_deployment'),
-    ('overcloud_kubernetes_pod_container', 'kubernetes_pod_container'),
-    ('overcloud_kubernetes_pod_network', 'kubernetes_pod_network'),
-    ('overcloud_kubernetes_pod_volume', 'kubernetes_pod_volume'),
-    ('overcloud_kubernetes_service', 'kubernetes_service'),
-    ('overcloud_kubernetes_statefulset', 'kubernetes_statefulset'),
-    ('overcloud_mem', 'mem'),
-    ('overcloud_net', 'net'),
-    ('overcloud_system', 'system'),
-    ('undercloud_diskio', 'diskio'),
-    ('undercloud_mem', 'mem'),
-    ('undercloud_powerstat_package', 'powerstat_package'),
-    ('undercloud_temp', 'temp')
-), c AS (
+-- Per topic: all and distinct records, and of these the undecodable, more than 30 s late and misnamed ones.
+WITH c AS (
   SELECT topic, kafka_partition, kafka_offset, count(*) AS copies, any_value(value) AS value,
          any_value(kafka_ts) AS kafka_ts
   FROM metric_messages GROUP BY ALL
@@ -32,11 +12,9 @@ WITH expected(topic, measurement) AS (
               THEN TRY_CAST(j->>'$.timestamp' AS BIGINT) END AS ts_s
   FROM d
 )
-SELECT e.topic, sum(copies) AS received, count(*) AS records, sum(copies - 1) AS redelivered,
+SELECT topic, CAST(sum(copies) AS BIGINT) AS records, count(*) AS distinct_records,
        count(*) FILTER (WHERE name IS NULL OR ts_s IS NULL) AS undecodable,
-       count(*) FILTER (WHERE name IS NOT NULL AND ts_s IS NOT NULL
-                          AND CAST(floor(epoch(kafka_ts)) AS BIGINT) - ts_s > 30) AS late,
-       count(*) FILTER (WHERE name IS NOT NULL AND ts_s IS NOT NULL
-                          AND name <> coalesce(x.measurement, '')) AS wrong_name
-FROM e LEFT JOIN expected x USING (topic)
-GROUP BY e.topic
+       count(*) FILTER (WHERE name IS NOT NULL AND epoch_us(kafka_ts) - ts_s * 1000000 > 30000000) AS late,
+       count(*) FILTER (WHERE ts_s IS NOT NULL AND topic NOT IN ('overcloud_' || name, 'undercloud_' || name)) AS name_mismatch,
+       make_timestamp(min(ts_s) * 1000000) AS first_ts, make_timestamp(max(ts_s) * 1000000) AS last_ts
+FROM e GROUP BY topic

@@ -1,4 +1,4 @@
--- Root and depth of every span by walking parent links; a missing parent breaks the chain.
+-- Root and depth of every span by walking parent links; a missing parent makes orphans, a cycle has no root.
 WITH RECURSIVE flat AS (
   SELECT traceID AS trace_id, spanID AS span_id,
          coalesce(nullif(parentSpanID, ''),
@@ -14,18 +14,18 @@ WITH RECURSIVE flat AS (
     FROM flat) WHERE rn = 1
 ), nodes AS (
   SELECT s.trace_id, s.span_id, s.parent_span_id,
-         (p.span_id IS NOT NULL AND s.parent_span_id <> s.span_id) AS has_parent
+         p.span_id IS NOT NULL AS has_parent
   FROM spans s LEFT JOIN spans p ON s.trace_id = p.trace_id AND s.parent_span_id = p.span_id
 ), walk AS (
   SELECT trace_id, span_id, span_id AS anc, 0 AS depth FROM nodes
   UNION ALL
   SELECT w.trace_id, w.span_id, n.parent_span_id, w.depth + 1
   FROM walk w JOIN nodes n ON n.trace_id = w.trace_id AND n.span_id = w.anc
-  WHERE n.has_parent AND w.depth < 64
+  WHERE n.has_parent AND w.depth <= 1000
 ), top AS (
   SELECT trace_id, span_id, arg_max(anc, depth) AS root_span_id, max(depth) AS depth FROM walk GROUP BY ALL
 )
-SELECT n.trace_id, n.span_id, n.parent_span_id, t.root_span_id, CAST(t.depth AS INTEGER) AS depth,
-       r.parent_span_id IS NOT NULL AS broken
+SELECT n.trace_id, n.span_id, CASE WHEN t.depth <= 1000 THEN t.root_span_id END AS root_span_id,
+       CASE WHEN t.depth <= 1000 THEN CAST(t.depth AS INTEGER) END AS depth, t.depth <= 1000 AND r.parent_span_id IS NOT NULL AS orphan
 FROM nodes n JOIN top t USING (trace_id, span_id)
 JOIN nodes r ON r.trace_id = t.trace_id AND r.span_id = t.root_span_id

@@ -1,5 +1,4 @@
--- The 20 newest traces with a file-server span starting in [2026-05-04, 2026-05-07),
--- one summary row each: root span (earliest without a parent), start, extent, span count.
+-- The 20 newest traces with an ingest-api span starting from 06:00 to 12:00 on 2026-05-04, ranked.
 WITH flat AS (
   SELECT traceID AS trace_id, spanID AS span_id,
          coalesce(nullif(parentSpanID, ''),
@@ -15,16 +14,16 @@ WITH flat AS (
     FROM flat) WHERE rn = 1
 ), hits AS (
   SELECT DISTINCT trace_id FROM spans
-  WHERE service = 'file-server' AND start_ts >= TIMESTAMPTZ '2026-05-04 00:00:00+00'
-    AND start_ts < TIMESTAMPTZ '2026-05-07 00:00:00+00'
+  WHERE service = 'ingest-api' AND start_ts BETWEEN TIMESTAMPTZ '2026-05-04 06:00:00+00' AND TIMESTAMPTZ '2026-05-04 12:00:00+00'
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY parent_span_id IS NOT NULL, start_ts, span_id) AS place
+  FROM spans WHERE trace_id IN (SELECT trace_id FROM hits)
+), traces AS (
+  SELECT trace_id, max(service) FILTER (WHERE place = 1) AS root_service, max(operation) FILTER (WHERE place = 1) AS root_operation,
+         min(start_ts) AS first_ts, max(epoch_us(start_ts) + coalesce(duration_us, 0)) - min(epoch_us(start_ts)) AS extent,
+         count(*) AS span_count
+  FROM ordered GROUP BY trace_id
 )
-SELECT trace_id,
-       arg_min(service, start_ts) FILTER (WHERE parent_span_id IS NULL) AS root_service,
-       arg_min(operation, start_ts) FILTER (WHERE parent_span_id IS NULL) AS root_operation,
-       min(start_ts) AS trace_start,
-       max(epoch_us(start_ts) + coalesce(duration_us, 0)) - min(epoch_us(start_ts)) AS trace_duration_us,
-       count(*) AS span_count
-FROM spans WHERE trace_id IN (SELECT trace_id FROM hits)
-GROUP BY trace_id
-ORDER BY trace_start DESC, trace_id
-LIMIT 20
+SELECT CAST(row_number() OVER (ORDER BY first_ts DESC, trace_id) AS INTEGER) AS rank, trace_id, root_service, root_operation,
+       first_ts AS start_ts, extent AS duration_us, span_count
+FROM traces ORDER BY rank LIMIT 20

@@ -1,5 +1,5 @@
 -- Log lines of the same namespace and pod within an hour before the start or after
--- the end of each failing file-server span (error tag or HTTP status >= 500).
+-- the end of each failing file-server span (tagged error=true).
 WITH flat AS (
   SELECT traceID AS trace_id, spanID AS span_id,
          coalesce(nullif(parentSpanID, ''),
@@ -21,14 +21,13 @@ WITH flat AS (
   FROM spans WHERE service = 'file-server'
 ), failing AS (
   SELECT *, pt['k8s.namespace.name'] AS namespace, pt['hostname'] AS pod FROM f
-  WHERE coalesce(tg['error'] = 'true', false) OR coalesce(TRY_CAST(tg['http.status_code'] AS INTEGER) >= 500, false)
+  WHERE tg['error'] = 'true'
 ), logs AS (
   SELECT DISTINCT ts, to_json(list_sort(map_entries(labels))) AS lk, line,
          to_json(list_sort(list_filter(map_entries(labels), lambda e: e.value <> ''))) AS stream,
          nullif(labels['namespace'], '') AS namespace, nullif(labels['pod'], '') AS pod
   FROM log_entries
 )
-SELECT f.trace_id, f.span_id, f.service, f.operation, f.start_ts AS span_start, f.namespace, f.pod,
-       l.ts AS log_ts, l.stream, l.line
+SELECT f.trace_id, f.span_id, l.ts, l.stream, l.line
 FROM failing f JOIN logs l ON l.namespace = f.namespace AND l.pod = f.pod
  AND epoch_us(l.ts) BETWEEN f.lo AND f.hi

@@ -1,5 +1,5 @@
 -- Each span with its pod's transmit rate (70 s counter rate summed over the pod's series)
--- at the last one-minute step at or before its start, on the grid 2026-05-03 to 2026-05-08.
+-- at the last one-minute step at or before its start, from 06:00 to 12:00 on 2026-05-04.
 WITH flat AS (
   SELECT traceID AS trace_id, spanID AS span_id,
          coalesce(nullif(parentSpanID, ''),
@@ -25,7 +25,7 @@ WITH flat AS (
   SELECT *, lag(value) OVER w AS prev_value, lag(us) OVER w AS prev_us
   FROM s WINDOW w AS (PARTITION BY name, series, namespace, pod_name ORDER BY us)
 ), steps AS (
-  SELECT epoch_us(TIMESTAMPTZ '2026-05-03 00:00:00+00') + k * 60000000 AS t FROM range(0, 7201) r(k)
+  SELECT epoch_us(TIMESTAMPTZ '2026-05-04 06:00:00+00') + k * 60000000 AS t FROM range(0, 361) r(k)
 ), g AS (
   SELECT name, series, namespace, pod_name, t, count(*) AS n,
          arg_min(value, us) AS first_v, arg_max(value, us) AS last_v, min(us) AS t_first, max(us) AS t_last,
@@ -43,20 +43,21 @@ h AS (
             CASE WHEN tail0 >= 1.1 * gap THEN gap / 2 ELSE tail0 END AS tail
   FROM e
 ), rate AS (
-  SELECT namespace, pod_name, t,
+  SELECT pod_name, t,
          sum(delta * (span + CASE WHEN delta > 0 AND first_v >= 0 THEN least(head1, span * first_v / delta)
                                   ELSE head1 END + tail) / span / 70.0) AS tx_rate
   FROM h GROUP BY ALL
 ), sp AS (
   SELECT trace_id, span_id, service, start_ts,
          map_from_entries(list_transform(list_filter(ptag_list, lambda x, i: x.key IS NOT NULL AND NOT list_contains(list_transform(list_slice(ptag_list, i + 1, len(ptag_list)), lambda y: y.key), x.key)), lambda x: {'key': x.key, 'value': x.value}))['k8s.namespace.name'] AS namespace, map_from_entries(list_transform(list_filter(ptag_list, lambda x, i: x.key IS NOT NULL AND NOT list_contains(list_transform(list_slice(ptag_list, i + 1, len(ptag_list)), lambda y: y.key), x.key)), lambda x: {'key': x.key, 'value': x.value}))['hostname'] AS pod,
-         epoch_us(start_ts) - epoch_us(TIMESTAMPTZ '2026-05-03 00:00:00+00') AS rel
+         epoch_us(start_ts) - epoch_us(TIMESTAMPTZ '2026-05-04 06:00:00+00') AS rel
   FROM spans
 ), sk AS (
-  SELECT *, CASE WHEN rel >= 0 AND rel // 60000000 <= 7200
-                 THEN epoch_us(TIMESTAMPTZ '2026-05-03 00:00:00+00') + (rel // 60000000) * 60000000 END AS t
+  SELECT *, CASE WHEN rel >= 0 AND rel <= 21600000000
+                 THEN epoch_us(TIMESTAMPTZ '2026-05-04 06:00:00+00') + (rel // 60000000) * 60000000 END AS t
   FROM sp
 )
-SELECT sk.trace_id, sk.span_id, sk.service, sk.namespace, sk.pod, sk.start_ts, make_timestamp(sk.t) AS step_ts,
+SELECT sk.trace_id, sk.span_id, sk.service, make_timestamp(sk.t) AS step_ts,
        rate.tx_rate
-FROM sk LEFT JOIN rate ON rate.namespace = sk.namespace AND rate.pod_name = sk.pod AND rate.t = sk.t
+FROM sk LEFT JOIN rate ON rate.pod_name = sk.pod AND rate.t = sk.t
+WHERE sk.t IS NOT NULL

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.labels import label
@@ -25,7 +25,7 @@ SAMPLE_COLUMNS = ["trace_id", "span_id", "service", "start_ts", "duration_us"]
 
 def span_documents_table(spark: SparkSession, root: str) -> DataFrame:
     """Stored span documents as one flat span table, each span once."""
-    return SP.span_table(read_table(spark, root, "span_docs"))
+    return SP.span_table(read_table(spark, root, "span_docs")).select(*SP.DOCUMENT_COLUMNS)
 
 
 def stored_spans(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -34,13 +34,19 @@ def stored_spans(spark: SparkSession, root: str, columns: list[str]) -> DataFram
     return SP.dedupe_spans(SP.span_table(read_table(spark, root, "span_docs"), dedupe=False), columns)
 
 
-def zipkin_span_table(spark: SparkSession, root: str) -> DataFrame:
-    """Mesh span batches (Zipkin JSON arrays) in the same flat span shape."""
-    return SP.zipkin_span_table(read_table(spark, root, "zipkin_batches"))
+def zipkin_span_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mesh span batches (Zipkin JSON arrays) as a flat span table.
+
+    Batches with a malformed body are reported by id as JSON under ``out``.
+    """
+    batches = read_table(spark, root, "zipkin_batches")
+    SP.malformed_batches(batches).write.mode("overwrite").json(f"{out or new_work_dir(spark, 'zipkin')}/malformed")
+    return SP.zipkin_span_table(batches).select(
+        "trace_id", "span_id", "parent_span_id", "kind", "service", "operation", "start_ts", "duration_us", "tags")
 
 
 def all_spans(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """Spans of both sources, one row per (trace_id, span_id), deduplicated once
+    """Spans of both sources, one row per span, deduplicated once
     over the union (optionally narrowed to ``columns``)."""
     docs = SP.span_table(read_table(spark, root, "span_docs"), dedupe=False)
     mesh = SP.zipkin_span_table(read_table(spark, root, "zipkin_batches"), dedupe=False)
@@ -80,33 +86,34 @@ def span_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return T.latency_quantiles(stored_spans(spark, root, ["service", "duration_us"]))
 
 
-def trace_search(spark: SparkSession, root: str, service: str = "file-server",
-                 start="2026-05-04T00:00:00Z", end="2026-05-07T00:00:00Z", limit: int = 20) -> DataFrame:
-    """The newest traces with a span of ``service`` starting in ``[start, end)``.
+def trace_search(spark: SparkSession, root: str, service: str = "ingest-api",
+                 start="2026-05-04T06:00:00Z", end="2026-05-04T12:00:00Z", limit: int = 20) -> DataFrame:
+    """The newest traces with a span of ``service`` starting from ``start`` to ``end``, both included.
 
-    One row per trace: its root span's service and operation (the earliest
-    span without a parent), first start, extent and span count.
+    One row per trace, ranked from 1: its root span's service and operation, first start,
+    extent and span count. The root is the earliest span without a parent, or else the
+    earliest span; among equals the smallest span id.
     """
     spans = stored_spans(spark, root, ["trace_id", "span_id", "parent_span_id", "service", "operation",
                                        "start_ts", "duration_us"])
     hits = spans.filter((F.col("service") == F.lit(service))
-                        & (F.col("start_ts") >= ts_literal(to_micros(start)))
-                        & (F.col("start_ts") < ts_literal(to_micros(end)))).select("trace_id").distinct()
+                        & F.col("start_ts").between(ts_literal(to_micros(start)), ts_literal(to_micros(end)))
+                        ).select("trace_id").distinct()
     found = spans.join(hits, "trace_id", "left_semi")
-    is_root = F.col("parent_span_id").isNull()
-    summary = found.groupBy("trace_id").agg(
-        F.min_by(F.when(is_root, F.col("service")), F.when(is_root, F.col("start_ts"))).alias("root_service"),
-        F.min_by(F.when(is_root, F.col("operation")), F.when(is_root, F.col("start_ts"))).alias("root_operation"),
-        F.min("start_ts").alias("trace_start"),
-        (F.max(T.end_us(found)) - F.min(F.unix_micros("start_ts"))).alias("trace_duration_us"),
-        F.count(F.lit(1)).alias("span_count"))
-    return summary.orderBy(F.col("trace_start").desc(), F.col("trace_id")).limit(limit)
+    first = F.struct(F.col("parent_span_id").isNotNull(), "start_ts", "span_id")
+    newest = found.groupBy("trace_id").agg(
+        F.min_by(F.struct("service", "operation"), first).alias("root"), F.min("start_ts").alias("start_ts"),
+        (F.max(T.end_us(found)) - F.min(F.unix_micros("start_ts"))).alias("duration_us"),
+        F.count(F.lit(1)).alias("span_count")).orderBy(F.col("start_ts").desc(), "trace_id").limit(limit)
+    rank = F.row_number().over(Window.orderBy(F.col("start_ts").desc(), "trace_id"))  # over at most ``limit`` rows
+    return newest.select(rank.alias("rank"), "trace_id", F.col("root.service").alias("root_service"),
+                         F.col("root.operation").alias("root_operation"), "start_ts", "duration_us", "span_count")
 
 
 def span_index_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge span documents into a daily span store keyed by trace and span id."""
     store = store or new_work_dir(spark, "span-store")
-    merge_spans(spark, store, span_documents_table(spark, root))
+    merge_spans(spark, store, SP.span_table(read_table(spark, root, "span_docs")))
     return spark.read.parquet(store).select(
         "day", "trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts", "duration_us")
 
@@ -115,13 +122,13 @@ def merge_spans(spark: SparkSession, store: str, spans: DataFrame) -> None:
     """Idempotent merge of spans into the store partitioned by start day."""
     def reduce(df: DataFrame) -> DataFrame:
         cols = [c for c in df.columns if c != "day"]
-        return (latest_by(df.select(*cols), ["trace_id", "span_id"], SP.SPAN_PREFERENCE)
+        return (latest_by(df.select(*cols), SP.SPAN_KEY, SP.SPAN_PREFERENCE)
                 .withColumn("day", F.to_date("start_ts")))
     merge_into_store(spark, store, spans.select(*SP.SPAN_COLUMNS), "day", reduce)
 
 
 def trace_depth_resolution(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Root span and depth of every stored span; chains broken by a missing parent are marked."""
+    """Root span and depth of every stored span; orphans hang from a missing parent."""
     work = work or new_work_dir(spark, "trace-roots")
     return T.resolve_roots(spark, stored_spans(spark, root, ["trace_id", "span_id", "parent_span_id"]), work)
 
@@ -137,10 +144,8 @@ def logs_to_traces(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failing(spans: DataFrame) -> DataFrame:
-    """Spans tagged ``error=true`` or with an HTTP status of 500 or more."""
-    err = F.try_element_at("tags", F.lit("error")) == F.lit("true")
-    status = F.try_element_at("tags", F.lit("http.status_code")).try_cast("int") >= F.lit(500)
-    return spans.filter(F.coalesce(err, F.lit(False)) | F.coalesce(status, F.lit(False)))
+    """Spans tagged ``error=true``."""
+    return spans.filter(F.try_element_at("tags", F.lit("error")) == F.lit("true"))
 
 
 def trace_to_logs(spark: SparkSession, root: str, service: str = "file-server",
@@ -158,8 +163,7 @@ def trace_to_logs(spark: SparkSession, root: str, service: str = "file-server",
     b_us, a_us = duration_micros(before), duration_micros(after)
     spans = failing(span_documents_table(spark, root).filter(F.col("service") == F.lit(service)))
     s = spans.select(
-        "trace_id", "span_id", "service", "operation", "start_ts",
-        (F.unix_micros("start_ts") - F.lit(b_us)).alias("_lo"),
+        "trace_id", "span_id", (F.unix_micros("start_ts") - F.lit(b_us)).alias("_lo"),
         (T.end_us(spans) + F.lit(a_us)).alias("_hi"),
         F.try_element_at("process_tags", F.lit("k8s.namespace.name")).alias("namespace"),
         F.try_element_at("process_tags", F.lit("hostname")).alias("pod"))
@@ -175,34 +179,26 @@ def trace_to_logs(spark: SparkSession, root: str, service: str = "file-server",
         j = j.filter(F.col("line").contains(F.col("trace_id")))
     if by_span_id:
         j = j.filter(F.col("line").contains(F.col("span_id")))
-    return j.select("trace_id", "span_id", "service", "operation",
-                    F.col("start_ts").alias("span_start"), "namespace", "pod",
-                    F.col("ts").alias("log_ts"), "stream", "line")
+    return j.select("trace_id", "span_id", "ts", "stream", "line")
 
 
 def trace_to_metrics(spark: SparkSession, root: str,
-                     grid=("2026-05-03T00:00:00Z", "2026-05-08T00:00:00Z", 60),
+                     grid=("2026-05-04T06:00:00Z", "2026-05-04T12:00:00Z", 60),
                      range_=dt.timedelta(seconds=70)) -> DataFrame:
-    """Each span with its own pod's network transmit rate at the last grid step
-    at or before the span starts (summed over the pod's series; null when the
-    pod has no rate there)."""
+    """Each span that starts within the grid with its own pod's network transmit rate at the last
+    grid step at or before its start (summed over the pod's series; null when the pod has no rate there)."""
     g = Grid.of(*grid)
     tx = S.carry_labels(S.select_series(read_table(spark, root, "metric_samples"),
-                                        "kubernetes_pod_network_tx_bytes"),
-                        ("namespace", "pod_name"))
-    rates = S.counter_rate(tx, g, range_, carry=("namespace", "pod_name"))
-    per_pod = (rates.groupBy("namespace", "pod_name", "ts").agg(F.sum("value").alias("tx_rate"))
-               .withColumnRenamed("pod_name", "pod").withColumnRenamed("ts", "step_ts"))
-    spans = span_documents_table(spark, root)
+                                        "kubernetes_pod_network_tx_bytes"), ("pod_name",))
+    rates = S.counter_rate(tx, g, range_, carry=("pod_name",))
+    per_pod = rates.groupBy(F.col("pod_name").alias("pod"), F.col("ts").alias("step_ts")).agg(F.sum("value").alias("tx_rate"))
     rel = F.unix_micros("start_ts") - F.lit(g.start)
-    k = ((rel - F.pmod(rel, F.lit(g.step))) / F.lit(g.step)).cast("long")
-    sp = spans.select(
-        "trace_id", "span_id", "service", "start_ts",
-        F.try_element_at("process_tags", F.lit("k8s.namespace.name")).alias("namespace"),
-        F.try_element_at("process_tags", F.lit("hostname")).alias("pod"),
-        F.when((k >= 0) & (k <= g.last_index), g.step_ts(k)).alias("step_ts"))
-    return sp.join(per_pod, ["namespace", "pod", "step_ts"], "left").select(
-        "trace_id", "span_id", "service", "namespace", "pod", "start_ts", "step_ts", "tx_rate")
+    k = F.floor(rel / F.lit(g.step)).cast("long")
+    spans = span_documents_table(spark, root).filter(
+        F.col("start_ts").between(ts_literal(to_micros(grid[0])), ts_literal(to_micros(grid[1]))))
+    sp = spans.select("trace_id", "span_id", "service", F.try_element_at("process_tags", F.lit("hostname")).alias("pod"),
+                      g.step_ts(k).alias("step_ts"))
+    return sp.join(per_pod, ["pod", "step_ts"], "left").select("trace_id", "span_id", "service", "step_ts", "tx_rate")
 
 
 def tail_sample(spans: DataFrame, decision_wait=dt.timedelta(seconds=10),
@@ -230,5 +226,4 @@ def trace_tail_sampling_batch(spark: SparkSession, root: str, store: str | None
     store = store or new_work_dir(spark, "sampled-spans")
     kept = tail_sample(all_spans(spark, root))
     merge_spans(spark, store, kept)
-    return spark.read.parquet(store).select(
-        "day", "trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts", "duration_us")
+    return spark.read.parquet(store).select(*SAMPLE_COLUMNS)

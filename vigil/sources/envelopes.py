@@ -33,6 +33,16 @@ _MAX_EPOCH_SECONDS = 9_000_000_000_000
 GENERIC_SCHEMA = "name variant, timestamp bigint, tags map<string,string>, fields map<string,string>"
 
 
+def json_object(value: Column, schema: str) -> Column:
+    """Parse text that is exactly one JSON object; null for anything else, text after the object included.
+
+    The text is read as the only element of an array, because a parser of a
+    single object stops at its end and ignores what follows.
+    """
+    whole = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", JSON_OPTIONS)
+    return F.when(F.size(whole) == 1, F.get(whole, 0))
+
+
 @dataclass(frozen=True)
 class Col:
     """One output column of a flat measurement table."""
@@ -53,7 +63,7 @@ class Measurement:
         tags = [c.member for c in self.columns if c.kind == "tag"]
         fields = [(c.member, "bigint" if c.kind == "long" else "double")
                   for c in self.columns if c.kind in ("long", "double")]
-        tag_s = ", ".join(f"`{t}`: string" for t in tags) or "`_none`: string"
+        tag_s = ", ".join(f"`{t}`: variant" for t in tags) or "`_none`: string"
         field_s = ", ".join(f"`{f}`: {t}" for f, t in fields) or "`_none`: string"
         return (f"name variant, timestamp bigint, tags struct<{tag_s}>, "
                 f"fields struct<{field_s}>")
@@ -164,7 +174,7 @@ def decode_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
     numbers as written. A member that is not an object gives a null map; a
     value that is null or not an object gives nulls in all four.
     """
-    env = F.from_json(F.col(value_col), GENERIC_SCHEMA, JSON_OPTIONS)
+    env = json_object(F.col(value_col), GENERIC_SCHEMA)
     return (raw.withColumn("_env", env)
             .withColumn("name", json_string(F.col("_env.name")))
             .withColumn("timestamp", epoch_seconds_to_ts(F.col("_env.timestamp")))
@@ -175,7 +185,7 @@ def decode_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
 def decode_name_time(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds only the envelope's ``name`` and ``timestamp``, parsing nothing else."""
-    env = F.from_json(F.col(value_col), "name variant, timestamp bigint", JSON_OPTIONS)
+    env = json_object(F.col(value_col), "name variant, timestamp bigint")
     return (raw.withColumn("_env", env)
             .withColumn("name", json_string(F.col("_env.name")))
             .withColumn("timestamp", epoch_seconds_to_ts(F.col("_env.timestamp")))
@@ -188,7 +198,7 @@ def project_measurement(raw: DataFrame, measurement: str, value_col: str = "valu
     No row is filtered, deduplicated or aggregated: one output row per input row.
     """
     spec = MEASUREMENTS[measurement]
-    env = F.from_json(F.col(value_col), spec.struct_schema(), JSON_OPTIONS)
+    env = json_object(F.col(value_col), spec.struct_schema())
     decoded = raw.select(env.alias("e"))
     cols = []
     for c in spec.columns:
@@ -197,7 +207,7 @@ def project_measurement(raw: DataFrame, measurement: str, value_col: str = "valu
         elif c.kind == "name":
             expr = json_string(F.col("e.name"))
         elif c.kind == "tag":
-            expr = F.col("e.tags").getField(c.member)
+            expr = json_string(F.col("e.tags").getField(c.member))
         else:
             expr = F.col("e.fields").getField(c.member)
             if c.r2:

@@ -45,7 +45,7 @@ def latency_table(records: DataFrame, value: str = "value") -> DataFrame:
         raw["tcp_latency"].try_cast("double").alias("tcp_latency")).drop("_pairs")
 
 
-_INT_FIELD = r"^-?[0-9]+i$"
+_INT_FIELD = r"^[0-9]+i\z"
 
 
 def line_protocol_table(lines: DataFrame, line: str = "line") -> DataFrame:

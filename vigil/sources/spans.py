@@ -1,7 +1,8 @@
 """Span sources decoded into one flat ``spans`` shape.
 
 ``spans``: ``trace_id, span_id, parent_span_id, service, operation, start_ts,
-duration_us, tags, process_tags, log_events``.
+duration_us, tags, process_tags, log_events, kind, received_at``. The last two are known for mesh
+spans only, where the client and the server side of a call share their ids.
 """
 
 from __future__ import annotations
@@ -13,14 +14,19 @@ from vigil.operators.upsert import latest_by
 
 SPAN_SCHEMA = ("trace_id string, span_id string, parent_span_id string, service string, operation string, "
                "start_ts timestamp, duration_us bigint, tags map<string,string>, "
-               "process_tags map<string,string>, log_events int")
+               "process_tags map<string,string>, log_events int, kind string, received_at timestamp")
 
-SPAN_COLUMNS = ["trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts",
-                "duration_us", "tags", "process_tags", "log_events"]
+DOCUMENT_COLUMNS = ["trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts",
+                    "duration_us", "tags", "process_tags", "log_events"]
 
-# Among documents of one span, the kept one is the longest, then the largest
-# operation name; the rest only make the choice total.
-SPAN_PREFERENCE = ["duration_us", "operation", "start_ts", "parent_span_id", "service"]
+SPAN_COLUMNS = [*DOCUMENT_COLUMNS, "kind", "received_at"]
+
+#: What tells one span from another.
+SPAN_KEY = ["trace_id", "span_id", "kind"]
+
+# Of a span sent again the latest copy is kept. Among documents of one span it is the
+# longest, then the largest operation name; the rest only make the choice total.
+SPAN_PREFERENCE = ["received_at", "duration_us", "operation", "start_ts", "parent_span_id", "service"]
 
 
 def kv_map(entries) -> Column:
@@ -49,20 +55,21 @@ def span_table(docs: DataFrame, dedupe: bool = True) -> DataFrame:
         F.timestamp_micros("startTime").alias("start_ts"),
         F.col("duration").alias("duration_us"),
         kv_map("tags").alias("tags"), kv_map("process.tags").alias("process_tags"),
-        F.size("logs").alias("log_events"))
+        F.size("logs").alias("log_events"),
+        F.lit(None).cast("string").alias("kind"), F.lit(None).cast("timestamp").alias("received_at"))
     return dedupe_spans(flat) if dedupe else flat
 
 
 def dedupe_spans(spans: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``(trace_id, span_id)`` by the span preference order.
+    """One row per ``SPAN_KEY`` by the span preference order.
 
     ``columns`` narrows the rows first (the preference columns are always
     kept), so a job that needs no tag maps does not carry them through the
     deduplication.
     """
     cols = columns or SPAN_COLUMNS
-    keep = list(dict.fromkeys(["trace_id", "span_id", *SPAN_PREFERENCE, *cols]))
-    return latest_by(spans.select(*keep), ["trace_id", "span_id"], SPAN_PREFERENCE).select(*cols)
+    keep = list(dict.fromkeys([*SPAN_KEY, *SPAN_PREFERENCE, *cols]))
+    return latest_by(spans.select(*keep), SPAN_KEY, SPAN_PREFERENCE).select(*cols)
 
 
 ZIPKIN_SCHEMA = (
@@ -71,14 +78,25 @@ ZIPKIN_SCHEMA = (
     "tags:map<string,string>, annotations:array<struct<timestamp:bigint, value:string>>>>")
 
 
+def _batch_spans() -> Column:
+    """The spans of a body that is exactly one JSON array of objects, else null."""
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{ZIPKIN_SCHEMA}>", {"mode": "PERMISSIVE"})
+    spans = F.when(F.size(whole) == 1, F.get(whole, 0))
+    return F.when(~F.exists(spans, lambda s: s.isNull()), spans)
+
+
+def malformed_batches(batches: DataFrame) -> DataFrame:
+    """``batch_id, received_at`` of every batch whose body is not a JSON array of span objects."""
+    return batches.filter(_batch_spans().isNull()).select("batch_id", "received_at")
+
+
 def zipkin_span_table(batches: DataFrame, dedupe: bool = True) -> DataFrame:
     """Zipkin v2 JSON span arrays to ``spans``.
 
     Malformed or truncated bodies decode to nothing; ids are lower-cased; a
-    span re-sent in a later batch appears once.
+    span re-sent in a later batch appears once, as the latest batch has it.
     """
-    arr = F.from_json("body", ZIPKIN_SCHEMA, {"mode": "PERMISSIVE"})
-    spans = batches.select(F.explode(arr).alias("z")).filter(
+    spans = batches.select("received_at", F.explode(_batch_spans()).alias("z")).filter(
         F.col("z.traceId").isNotNull() & F.col("z.id").isNotNull())
     flat = spans.select(
         F.lower("z.traceId").alias("trace_id"), F.lower("z.id").alias("span_id"),
@@ -91,5 +109,6 @@ def zipkin_span_table(batches: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(F.col("z.localEndpoint.ipv4").isNotNull(),
                F.create_map(F.lit("ip"), F.col("z.localEndpoint.ipv4")))
         .otherwise(F.create_map().cast("map<string,string>")).alias("process_tags"),
-        F.coalesce(F.size("z.annotations"), F.lit(0)).cast("int").alias("log_events"))
+        F.coalesce(F.size("z.annotations"), F.lit(0)).cast("int").alias("log_events"),
+        F.col("z.kind").alias("kind"), "received_at")
     return dedupe_spans(flat) if dedupe else flat

@@ -67,8 +67,8 @@ def log_count_batch(spark: SparkSession, batch: DataFrame, work: str,
     merge_into_store(spark, f"{work}/entries", entries, "day", _distinct_entries)
     clock_path = f"{work}/clock"
     before = spark.read.parquet(clock_path).agg(F.max("c")).collect()[0][0] if path_exists(spark, clock_path) else None
-    batch.agg(F.max("received_at").alias("c")).write.mode("append").parquet(clock_path)
-    now = spark.read.parquet(clock_path).agg(F.max("c")).collect()[0][0]
+    seen = batch.agg(F.max("received_at")).first()[0]
+    now = max((t for t in (before, seen) if t is not None), default=None)
     if now is None:
         return
     late = dt.timedelta(microseconds=duration_micros(lateness))
@@ -80,7 +80,7 @@ def log_count_batch(spark: SparkSession, batch: DataFrame, work: str,
         # batch touched, need a look; the day filter prunes store partitions.
         since = before - late
         touched = entries.select("stream", "window_end").distinct()
-        recent = store.filter((F.col("day") >= F.lit(since.date())) & (F.col("window_end") >= F.lit(since)))
+        recent = store.filter((F.col("day") >= F.to_date(F.lit(since))) & (F.col("window_end") >= F.lit(since)))
         old_touched = store.join(touched, ["stream", "window_end"], "left_semi")
         store = recent.unionByName(old_touched)
     ready = store.groupBy("stream", "window_end").agg(F.count_distinct("entry").alias("lines"))
@@ -88,6 +88,8 @@ def log_count_batch(spark: SparkSession, batch: DataFrame, work: str,
         ready = ready.join(spark.read.parquet(final).select("stream", "window_end"),
                            ["stream", "window_end"], "left_anti")
     ready.write.mode("append").parquet(final)
+    # Saved last: a run stopped before this point looks at the same windows again.
+    spark.createDataFrame([(now,)], "c timestamp").write.mode("append").parquet(clock_path)
 
 
 def log_count_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -116,4 +116,4 @@ def trace_tail_sampling_ingest(spark: SparkSession, root: str, work: str | None
     await_all([q])
     tail_sampling_batch(spark, None, work, -1, flush=True)
     return spark.read.schema(STORE_SCHEMA).parquet(f"{work}/spans").select(
-        "day", "trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts", "duration_us")
+        "trace_id", "span_id", "service", "start_ts", "duration_us")
