@@ -90,10 +90,11 @@ def disclosive_terms(docs: DataFrame, spans: str = "_spans") -> DataFrame:
         F.countDistinct("place").alias("places"), F.countDistinct("doc_id").alias("together"))
     likely = stored(pairs.filter(F.col("places") >= LEAST_SURROUNDINGS), "disclosing-pairs")
     candidates = likely.groupBy("term").agg(F.max("together").alias("together"))
-    held = docs.select("doc_id", F.explode(F.split(F.lower("text"), _NOT_LETTERS)).alias("term"))
-    held = stored(held.join(candidates, "term", "left_semi").distinct(), "term-documents")
-    seen = held.groupBy("term").agg(F.count("*").alias("documents")).join(candidates, "term")
-    return held.join(seen.filter(F.col("together") >= LEAST_DISCLOSURE * F.col("documents")), "term", "left_semi").select("doc_id", "term")
+    held = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_LETTERS))).alias("term"))
+    seen = held.join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
+    telling = stored(seen.join(candidates, "term").filter(F.col("together") >= LEAST_DISCLOSURE * F.col("documents"))
+                     .select("term"), "disclosive-terms")
+    return held.join(telling, "term", "left_semi")
 
 
 def with_private_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:
