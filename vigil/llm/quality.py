@@ -71,25 +71,32 @@ def _bucket(feature: str) -> int:
     return xxhash.xxh32_intdigest(feature.encode("utf-8", "surrogatepass")) % _BUCKETS
 
 
+#: First beliefs about a heuristic and about an annotation: how often it accuses fit and unfit documents. Heuristics
+#: look for different faults, so each notices only some of the unfit documents.
+HEURISTIC, ANNOTATION = (0.05, 0.5), (0.01, 0.95)
+
+
 def posterior_labels(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability that a document with given votes is unfit.
+    """Probability that a document with given votes is unfit; the last voter is the annotation.
 
-    Voters are taken as independent given the truth; an abstention says nothing. Heuristics look for different
-    faults, so each starts out as noticing half of the unfit documents and wrongly accusing one in
-    twenty others, and one in five documents as unfit.
+    Voters are taken as independent given the truth; an abstention says nothing. At first one in five documents
+    counts as unfit. The belief about annotations stays as it is: it holds the classes in place, so that they
+    mean what annotators mean, while the accuracy of every heuristic is estimated.
     """
-    votes = np.array(list(patterns), dtype=np.int64).reshape(len(patterns), -1)
+    if not patterns:
+        return {}
+    votes = np.array(list(patterns), dtype=np.int64)
     counts = np.array(list(patterns.values()), dtype=float)
-    prior, said = 0.2, np.tile([[0.05], [0.5]], (1, votes.shape[1]))  # chance of an "unfit" vote on fit and on unfit documents
+    first = np.array([HEURISTIC] * (votes.shape[1] - 1) + [ANNOTATION]).T
+    prior, said = 0.2, first
     for _ in range(rounds):
         odds = np.log(prior / (1 - prior)) + np.where(
             votes > 0, np.log(said[1] / said[0]), np.where(votes < 0, np.log((1 - said[1]) / (1 - said[0])), 0)).sum(axis=1)
         unfit = 1 / (1 + np.exp(-odds))
         prior = ((unfit * counts).sum() + 1) / (counts.sum() + 5)
-        for truth, share in enumerate((1 - unfit, unfit)):
-            weight = (share * counts)[:, None]
-            first = 0.5 if truth else 0.05
-            said[truth] = ((weight * (votes > 0)).sum(axis=0) + 5 * first) / ((weight * (votes != 0)).sum(axis=0) + 5)
+        shares = np.stack([1 - unfit, unfit]) * counts
+        said = (shares @ (votes > 0) + 5 * first) / (shares @ (votes != 0) + 5)
+        said[:, -1] = first[:, -1]
     return dict(zip(patterns, unfit.tolist(), strict=True))
 
 
