@@ -28,7 +28,7 @@ LENGTH, ANCHOR = 100, 32
 
 #: Most different surroundings of one anchor that one suffix array holds. Those of a more common anchor
 #: are compared passage by passage, with the same result.
-ARRAY_MEMBERS = 5_000
+ARRAY_MEMBERS = 500
 
 #: Bytes of text hashed at once; longer texts are taken in overlapping parts.
 _PART = 1 << 20
