@@ -27,11 +27,14 @@ from vigil.session import new_work_dir
 from vigil.sources.tables import read_table
 
 #: Most pieces of text whose ids a worker remembers.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 
 #: Pieces handed to the tokenizer at once.
 _PIECES_AT_ONCE = 20_000
 
+#: How a byte-level vocabulary writes a space.
+_SPACE = "\u0120"
+
 _MANIFEST = "shard string, first_key long, last_key long, documents long, tokens long"
 
 
@@ -52,11 +55,21 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self._end = np.array([end_id], dtype=self.dtype).tobytes()
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=self.dtype).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ids_after_space(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece with a space before it, from one text of them all: only a piece's
+        first token begins with a space."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(pieces)], add_special_tokens=False)[0].ids, dtype=self.dtype)
+        edges = [*np.flatnonzero(self._opens[ids]).tolist(), len(ids)]
+        return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text with the end id appended, as raw bytes."""
         from vigil.llm.byte_bpe import _LOOSE_SPACE
@@ -72,10 +85,21 @@ class PieceEncoder:
                 new = list(set(rest))
             for i in range(0, len(new), _PIECES_AT_ONCE):
                 part = new[i:i + _PIECES_AT_ONCE]
-                self._known.update(zip(part, self._ids([" " + p for p in part]), strict=True))
+                self._known.update(zip(part, self._ids_after_space(part), strict=True))
             yield self._ids([first])[0] + b"".join(map(self._known.__getitem__, rest)) + self._end
 
 
+_encoders: dict[tuple[int, int], PieceEncoder] = {}
+
+
+def _encoder(definition: str, end_id: int) -> PieceEncoder:
+    """The worker's encoder for a tokenizer, built once."""
+    key = (hash(definition), end_id)
+    if key not in _encoders:
+        _encoders[key] = PieceEncoder(definition, end_id)
+    return _encoders[key]
+
+
 class ShardIndex:
     """Keys, document starts and the key lookup of one shard."""
 
@@ -136,7 +160,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id
         payload = None
         for batch in batches:
             if payload is None:
-                encoder = PieceEncoder(definition.value, end_id)
+                encoder = _encoder(definition.value, end_id)
                 files, path = FileSystem.from_uri(folder)
                 files.create_dir(path, recursive=True)
                 payload = files.open_output_stream(f"{path}/{shard}.ids")
