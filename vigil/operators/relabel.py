@@ -54,29 +54,30 @@ def relabel_keep(df: DataFrame, source_labels, regex: str, separator: str = ";",
     return df.filter(joined_sources(F.col(labels), source_labels, separator).rlike(f"^(?:{regex})$"))
 
 
-def attach_labels(labels: Column, extra: dict[str, str], honor: bool = False) -> Column:
-    """Adds constant labels. With ``honor`` an existing label of the same name
-    wins; otherwise it moves to ``exported_<name>``. Null values are dropped; a null map is empty."""
-    clean = F.map_filter(F.coalesce(labels, F.create_map().cast("map<string,string>")), lambda k, v: v.isNotNull())
-    if honor:
-        for name in extra:
-            has = F.array_contains(F.map_keys(clean), F.lit(name))
-            add = F.when(has, F.create_map().cast("map<string,string>")).otherwise(
-                F.create_map(F.lit(name), F.lit(extra[name])))
-            clean = F.map_concat(clean, add)
-        return clean
-    for name in extra:
-        exported = f"exported_{name}"
-        has = F.array_contains(F.map_keys(clean), F.lit(name))
-        kept = _drop_exported(clean, exported, has)
-        clean = F.transform_keys(kept, _renamer(name, exported))
-    constants = F.create_map(*[x for k, v in extra.items() for x in (F.lit(k), F.lit(v))])
-    return F.map_concat(clean, constants)
-
-
-def _drop_exported(labels: Column, exported: str, has: Column) -> Column:
-    return F.map_filter(labels, lambda k, v: ~((k == F.lit(exported)) & has))
-
-
-def _renamer(name: str, exported: str):
-    return lambda k, v: F.when(k == F.lit(name), F.lit(exported)).otherwise(k)
+def attach_labels(labels: Column, extra: dict[str, str | Column], honor: bool = False) -> Column:
+    """Adds labels, each a constant or a column; a null value adds nothing.
+
+    With ``honor`` an existing label of the same name wins; otherwise it moves to ``exported_<name>``. Labels without
+    a value are dropped; a null map is empty.
+    """
+    out = _with_values(F.coalesce(labels, F.create_map().cast("map<string,string>")))
+    for name, value in extra.items():
+        value = value if isinstance(value, Column) else F.lit(value)
+        has = F.array_contains(F.map_keys(out), F.lit(name))
+        if honor:
+            value = F.when(~has, value)
+        else:
+            out = _exported(out, name, has & value.isNotNull())
+        out = F.map_concat(out, _with_values(F.create_map(F.lit(name), value)))
+    return out
+
+
+def _with_values(labels: Column) -> Column:
+    return F.map_filter(labels, lambda _, value: value.isNotNull())
+
+
+def _exported(labels: Column, name: str, taken: Column) -> Column:
+    """Where ``taken``, the label moves to ``exported_<name>`` and replaces one already there."""
+    exported = F.lit(f"exported_{name}")
+    kept = F.map_filter(labels, lambda key, _: ~(taken & (key == exported)))
+    return F.transform_keys(kept, lambda key, _: F.when(taken & (key == F.lit(name)), exported).otherwise(key))
