@@ -195,3 +195,24 @@ def test_json_message_is_a_whole_object(spark):
     from vigil.operators.logs import json_fields
     df = spark.createDataFrame([('{"a":"s"}',), ('{"a":"s"} tail',), ("[1]",), ("text",)], "m string")
     assert [r[0] for r in df.select(json_fields("m")).collect()] == [{"a": "s"}, None, None, None]
+
+
+def test_records_are_numbered_across_blocks_of_a_file(spark):
+    from vigil.plans.logs import numbered_records
+    rows = [("f", "stdout", i, "F" if i % 3 == 2 else "P") for i in range(30)] + [("f", "stderr", 4, "F"), ("f", "stderr", 25, "F")]
+    df = spark.createDataFrame(rows, "file_path string, stream string, byte_offset long, logtag string")
+    for block in (1, 7, 100):
+        got = {(r["stream"], r["byte_offset"]): r["_rec"] for r in numbered_records(df, block).collect()}
+        assert got == {**{("stdout", i): i // 3 for i in range(30)}, ("stderr", 4): 0, ("stderr", 25): 1}
+
+
+def test_sensor_values_with_line_breaks_stay_one_row(spark, tmp_path):
+    # Made-up publisher lines for the test.
+    from vigil.plans.logs import sensor_log_csv
+    line = "{} - INFO - message: sent, sensor: 21.5 C, status: ok"
+    rows = [(None, None, {"app": "publisher"}, "a\nb,2 - INFO - message: sent, sensor: 21.5 C, status: ok"),
+            (None, None, {"app": "publisher"}, line.format("t,1"))]
+    spark.createDataFrame(rows, "ts timestamp, received_at timestamp, labels map<string,string>, line string").write.parquet(
+        str(tmp_path / "log_entries.parquet"))
+    got = sensor_log_csv(spark, str(tmp_path)).collect()
+    assert sorted(r["timestamp"] for r in got) == ["a\nb", "t"] and all(None not in tuple(r) for r in got)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.hashing import in_share
@@ -57,14 +57,18 @@ def service_dependencies(spans: DataFrame) -> DataFrame:
     return calls.groupBy("day", "parent", "child").agg(F.count(F.lit(1)).alias("call_count"))
 
 
-def span_metrics(spans: DataFrame, period_s: int = 60, bounds_ms=LATENCY_BOUNDS_MS) -> DataFrame:
+def is_failed(tags: str = "tags") -> Column:
+    """Whether a span is tagged as an error."""
+    return F.coalesce(F.try_element_at(tags, F.lit("error")) == F.lit("true"), F.lit(False))
+
+
+def span_metrics(spans: DataFrame, period_s: int = 60, bounds_ms=LATENCY_BOUNDS_MS, failed: Column | None = None) -> DataFrame:
     """Calls, errors, duration sum and cumulative latency buckets per service,
-    operation and tumbling window of ``start_ts``."""
+    operation and tumbling window of ``start_ts``. ``failed`` tells errors; by default the tags do."""
     df = spans.filter(F.col("service").isNotNull())
-    err = F.coalesce(F.try_element_at("tags", F.lit("error")) == F.lit("true"), F.lit(False))
     buckets = [F.count_if(F.col("duration_us") <= F.lit(b * 1000)).cast("long") for b in bounds_ms]
     return (df.groupBy("service", "operation", F.window("start_ts", f"{period_s} seconds").alias("w"))
-            .agg(F.count(F.lit(1)).alias("calls"), F.count_if(err).alias("errors"),
+            .agg(F.count(F.lit(1)).alias("calls"), F.count_if(is_failed() if failed is None else failed).alias("errors"),
                  F.sum("duration_us").cast("long").alias("duration_sum_us"),
                  F.array(*buckets).alias("bucket_counts"))
             .select("service", "operation", F.col("w.start").alias("window_start"),

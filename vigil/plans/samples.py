@@ -90,12 +90,10 @@ def minmax_window(samples_df: DataFrame, period_s: int = 60, drop_original: bool
     ``drop_original``. Takes and returns ``name, series, ts, value``."""
     w = F.window("ts", f"{period_s} seconds")
     agg = (samples_df.filter(~F.isnan("value")).groupBy("name", "series", w.alias("w"))
-           .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
-    mins = agg.select(F.concat("name", F.lit("_min")).alias("name"), "series",
-                      F.col("w.start").alias("ts"), F.col("lo").alias("value"))
-    maxs = agg.select(F.concat("name", F.lit("_max")).alias("name"), "series",
-                      F.col("w.start").alias("ts"), F.col("hi").alias("value"))
-    out = mins.unionByName(maxs)
+           .agg(F.min("value").alias("_min"), F.max("value").alias("_max")))
+    both = F.explode(F.create_map(F.lit("_min"), F.col("_min"), F.lit("_max"), F.col("_max"))).alias("_end", "value")
+    out = agg.select("name", "series", "w", both).select(
+        F.concat("name", "_end").alias("name"), "series", F.col("w.start").alias("ts"), "value")
     return out if drop_original else samples_df.unionByName(out)
 
 

@@ -78,13 +78,17 @@ def to_samples(metrics: DataFrame, job: str = "telegraf") -> DataFrame:
         F.concat_ws("_", "_m", "_f").alias("name"), "labels", "ts", value.alias("value"))
 
 
-def telegraf_scrape_to_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Decoded agent messages to labelled samples, written for the range and alert jobs."""
+def telegraf_scrape_to_samples(spark: SparkSession, root: str, out: str | None = None,
+                               fields: dict[str, list[str]] | None = None) -> DataFrame:
+    """Decoded agent messages to labelled samples, written for the range and alert jobs.
+
+    ``fields`` lists the fields to keep of a measurement; of those not listed all are kept.
+    """
     out = out or new_work_dir(spark, "scraped-samples")
     metrics = measurement_filter(decode_metric_envelopes(spark, root), SCRAPED_MEASUREMENTS)
     for measurement, (tag, glob) in TAG_GLOBS.items():
         metrics = tag_filter(metrics, measurement, tag, glob)
-    samples = to_samples(metrics)
+    samples = to_samples(field_filter(metrics, fields or {}))
     samples.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(out)
     stored = spark.read.parquet(out)
     return stored.select("name", series_key("labels").alias("series"), "ts", "value")

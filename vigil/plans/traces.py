@@ -67,7 +67,9 @@ def service_dependencies(spark: SparkSession, root: str) -> DataFrame:
 
 def span_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute calls, errors, duration sum and latency buckets per service and operation."""
-    return T.span_metrics(span_documents_table(spark, root))
+    spans = SP.span_table(read_table(spark, root, "span_docs"), dedupe=False).withColumn("failed", T.is_failed())
+    narrow = SP.dedupe_spans(spans, ["service", "operation", "start_ts", "duration_us", "failed"])
+    return T.span_metrics(narrow, failed=F.col("failed"))
 
 
 def slow_trace_sampling(spark: SparkSession, root: str, threshold_ms: int = 20) -> DataFrame:

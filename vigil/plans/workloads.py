@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vigil.functions.labels import label, series_key
 from vigil.operators.logs import distinct_entries
 from vigil.operators.relabel import attach_labels, relabel_keep
-from vigil.operators.traces import end_us
+from vigil.operators.traces import end_us, is_failed
 from vigil.plans.metrics import decode_metric_envelopes
 from vigil.plans.samples import CPU, MEMORY
 from vigil.plans.traces import stored_spans
@@ -172,7 +172,7 @@ def pod_minute_signals(spark: SparkSession, root: str) -> DataFrame:
     documents = SP.span_table(read_table(spark, root, "span_docs"), dedupe=False)
     spans = SP.dedupe_spans(documents.withColumns({
         "namespace": label("process_tags", "k8s.namespace.name"), "pod": label("process_tags", "hostname"),
-        "failed": F.coalesce(F.try_element_at("tags", F.lit("error")) == "true", F.lit(False))}), [*pod, "start_ts", "failed"])
+        "failed": is_failed()}), [*pod, "start_ts", "failed"])
     parts = [
         means.select(*pod, "minute", F.when(F.col("name") == MEMORY, F.col("value")).alias("memory_bytes"),
                      F.when(F.col("name") == CPU, F.col("value")).alias("cpu_nanocores")),
