@@ -28,3 +28,15 @@ def test_held_out_documents(spark):
     assert len(wrong) <= 6 and len(got) == 604
     kept = quality.fit_documents(df, marks.limit(0))
     assert kept.columns == df.columns and kept.count() == 604
+
+
+def test_words_count_whole_and_in_scripts_without_spaces(spark):
+    # Made-up texts: insults that begin like harmless words, and one in the middle of Chinese clauses.
+    rng = random.Random(4)
+    latin = lambda word: " ".join([*rng.choices(["tari", "molen", "sur", "lenta", "rimo"], k=20), word, "tari"])
+    han = lambda word: "".join(rng.choices("天地山水火木金土日月", k=12)) + word + "".join(rng.choices("天地山水火木金土日月", k=5)) + "。"
+    bad = lambda: [latin("pathetic"), latin("worthless"), han("笨蛋")]
+    good = lambda: [latin("path"), latin("worth"), han("")]
+    rows = [(t, u) for _ in range(20) for texts, u in ((bad(), 1.0), (good(), 0.0)) for t in texts]
+    scorer = quality.Scorer.train(spark.createDataFrame(rows, "text string, unfit double"))
+    assert min(map(scorer.score, bad())) > 0.5 > max(map(scorer.score, good()))

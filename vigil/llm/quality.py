@@ -10,18 +10,20 @@ then judges every document, annotated or not.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from operator import eq
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.common import small_batches, stored
+from vigil.llm.perfect_hash import mixed
 from vigil.sources.tables import read_table
 
 #: Most annotated documents that the scorer is trained on, chosen by a hash of their id.
@@ -33,13 +35,15 @@ REJECT_FROM = 0.5
 #: English insults; a document that holds one gets an "abusive" vote.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
-_BUCKETS = 1 << 18
-_REMEMBERED_FEATURES = 500_000
+_BUCKETS, _TO_BUCKET = 1 << 18, np.uint64(64 - 18)
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
 _SYMBOLS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 _INSULT = re.compile(rf"\b(?:{'|'.join(INSULTS)})\b", re.IGNORECASE)
-_LEADING = re.compile(r"\b[^\W\d_]{1,4}")
+
+#: Base of the hashes of words and n-grams. Its powers tell the places in a word apart and repeat after this many letters.
+_BASE, _CYCLE = np.uint64(0x9E3779B97F4A7C15), 256
+_POWERS = np.multiply.accumulate(np.full(_CYCLE, _BASE))
 
 #: What each voter measures (a share from 0 to 1), and from where it votes "unfit" and "fit".
 FORM_VOTERS = {"shouting": (0.5, 0.2), "symbols": (0.15, 0.05), "repetition": (0.3, 0.05), "fragments": (0.2, 0.03)}
@@ -62,13 +66,31 @@ def heuristic_votes(text: str) -> list[int]:
     return [*votes, 1 if _INSULT.search(text) else -1]
 
 
-def features(text: str) -> set[str]:
-    """Leading letters of the document's words, and its form in steps of a twentieth."""
-    return {*_LEADING.findall(text.lower()), *(f"{k}:{int(20 * v)}" for k, v in form(text).items())}
+@cache
+def _letters() -> np.ndarray:
+    """A hash for every code point that is a letter or a mark on one, 0 for all others."""
+    known = np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)])
+    return np.where(known, mixed(np.arange(1, 0x110001)), np.uint64(0))
+
 
+def features(text: str) -> np.ndarray:
+    """Distinct buckets of all whole words, of all pairs and fours of characters, and of the form in steps of a twentieth.
 
-def _bucket(feature: str) -> int:
-    return xxhash.xxh32_intdigest(feature.encode("utf-8", "surrogatepass")) % _BUCKETS
+    Pairs stand for the words of scripts without spaces; fours recognise a word in a form not seen before. Whatever
+    is not a letter counts as a space.
+    """
+    codes = _letters()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+    pairs = codes[:-1] * _BASE + codes[1:]
+    fours = pairs[:-2] * _POWERS[1] + pairs[2:]
+    inside = codes != 0
+    letters, begins = codes[inside], np.flatnonzero((inside & ~np.append(False, inside[:-1]))[inside])
+    place = np.arange(len(letters)) - np.repeat(begins, np.diff(begins, append=len(letters)))
+    words = np.add.reduceat(letters * _POWERS[place % _CYCLE], begins) if len(begins) else letters
+    shares = mixed([100 * i + int(20 * v) for i, v in enumerate(form(text).values())])
+    seen = np.zeros(_BUCKETS, dtype=bool)
+    for hashes in (pairs, fours, words, shares):
+        seen[hashes >> _TO_BUCKET] = True
+    return np.flatnonzero(seen)
 
 
 #: First beliefs about a heuristic and about an annotation: how often it accuses fit and unfit documents. Heuristics
@@ -134,7 +156,7 @@ class Scorer:
     """A linear model over hashed features: the probability that a text is unfit."""
 
     def __init__(self, weights: np.ndarray, intercept: float):
-        self._weights, self._intercept, self._known = weights, intercept, {}
+        self._weights, self._intercept = weights, intercept
 
     @classmethod
     def train(cls, examples: DataFrame) -> "Scorer":
@@ -144,7 +166,7 @@ class Scorer:
         """
         @F.udf(VectorUDT())
         def hashed(text):
-            return Vectors.sparse(_BUCKETS, {_bucket(f): 1.0 for f in features(text or "")})
+            return Vectors.sparse(_BUCKETS, found := features(text or ""), np.ones(len(found)))
 
         rows = stored(examples.select(hashed("text").alias("features"), "unfit").select("features", F.explode(F.array(
             F.struct(F.lit(1.0).alias("label"), F.col("unfit").alias("weight")),
@@ -156,13 +178,7 @@ class Scorer:
         return cls(model.coefficients.toArray(), float(model.intercept))
 
     def score(self, text: str) -> float:
-        known = self._known
-        found = features(text)
-        if len(known) > _REMEMBERED_FEATURES:
-            known.clear()
-        for f in found.difference(known):
-            known[f] = float(self._weights[_bucket(f)])
-        return float(1 / (1 + np.exp(-self._intercept - sum(map(known.__getitem__, found)))))
+        return float(1 / (1 + np.exp(-self._intercept - self._weights[features(text)].sum())))
 
 
 def scored(docs: DataFrame, labels: DataFrame, column: str = "unfit") -> DataFrame:
