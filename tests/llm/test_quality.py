@@ -26,8 +26,10 @@ def test_held_out_documents(spark):
     got = {r.doc_id: r.unfit for r in quality.scored(df, marks).collect()}
     wrong = [i for i in range(300, 600) if (got[i] >= quality.REJECT_FROM) != (i % 5 > 1)]
     assert len(wrong) <= 6 and len(got) == 604
-    kept = quality.fit_documents(df, marks.limit(0))
-    assert kept.columns == df.columns and kept.count() == 604
+    kept = quality.fit_documents(df, marks.limit(0))  # the heuristics alone tell shouting and repetition
+    left = [r.doc_id for r in kept.select("doc_id").collect() if r.doc_id is not None and r.doc_id < 600]
+    assert kept.columns == df.columns
+    assert sum(i % 5 in (2, 3) for i in left) <= 6 and sum(i % 5 in (0, 1, 4) for i in left) >= 354
 
 
 def test_words_count_whole_and_in_scripts_without_spaces(spark):
@@ -37,6 +39,6 @@ def test_words_count_whole_and_in_scripts_without_spaces(spark):
     han = lambda word: "".join(rng.choices("天地山水火木金土日月", k=12)) + word + "".join(rng.choices("天地山水火木金土日月", k=5)) + "。"
     bad = lambda: [latin("pathetic"), latin("worthless"), han("笨蛋")]
     good = lambda: [latin("path"), latin("worth"), han("")]
-    rows = [(t, u) for _ in range(20) for texts, u in ((bad(), 1.0), (good(), 0.0)) for t in texts]
-    scorer = quality.Scorer.train(spark.createDataFrame(rows, "text string, unfit double"))
+    rows = [(t, u, 1.0) for _ in range(20) for texts, u in ((bad(), 1.0), (good(), 0.0)) for t in texts]
+    scorer = quality.Scorer.train(spark.createDataFrame(rows, "text string, unfit double, weight double"))
     assert min(map(scorer.score, bad())) > 0.5 > max(map(scorer.score, good()))

@@ -26,9 +26,13 @@ from vigil.llm.common import small_batches, stored
 from vigil.llm.perfect_hash import mixed
 from vigil.sources.tables import read_table
 
-#: Most annotated documents that the scorer is trained on, chosen by a hash of their id.
+#: About how many annotated documents the scorer is trained on at most, and how many others, chosen by a hash.
 TRAINING_ROWS = 20_000
 
+#: What a document counts in training when nobody judged or accused it of abuse: insults that only annotators
+#: know stand in such documents too.
+SILENCE = 0.1
+
 #: A document goes when its probability of being unfit reaches this.
 REJECT_FROM = 0.5
 
@@ -94,8 +98,8 @@ def features(text: str) -> np.ndarray:
 
 
 #: First beliefs about a heuristic and about an annotation: how often it accuses fit and unfit documents. Heuristics
-#: look for different faults, so each notices only some of the unfit documents.
-HEURISTIC, ANNOTATION = (0.05, 0.5), (0.01, 0.95)
+#: look for different faults, so each notices only some of the unfit documents, and accuse only where a fault is plain.
+HEURISTIC, ANNOTATION = (0.002, 0.3), (0.01, 0.95)
 
 
 def posterior_labels(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -103,7 +107,8 @@ def posterior_labels(patterns: dict[tuple[int, ...], int], rounds: int = 50) ->
 
     Voters are taken as independent given the truth; an abstention says nothing. At first one in five documents
     counts as unfit. The belief about annotations stays as it is: it holds the classes in place, so that they
-    mean what annotators mean, while the accuracy of every heuristic is estimated.
+    mean what annotators mean, while the accuracy of every heuristic is estimated. False accusations are counted on
+    annotated documents only; elsewhere a fault that a single heuristic looks for would pass for its error.
     """
     if not patterns:
         return {}
@@ -116,14 +121,14 @@ def posterior_labels(patterns: dict[tuple[int, ...], int], rounds: int = 50) ->
             votes > 0, np.log(said[1] / said[0]), np.where(votes < 0, np.log((1 - said[1]) / (1 - said[0])), 0)).sum(axis=1)
         unfit = 1 / (1 + np.exp(-odds))
         prior = ((unfit * counts).sum() + 1) / (counts.sum() + 5)
-        shares = np.stack([1 - unfit, unfit]) * counts
+        shares = np.stack([(1 - unfit) * (votes[:, -1] != 0), unfit]) * counts
         said = (shares @ (votes > 0) + 5 * first) / (shares @ (votes != 0) + 5)
         said[:, -1] = first[:, -1]
     return dict(zip(patterns, unfit.tolist(), strict=True))
 
 
 def training_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """``text, unfit``: up to about ``rows`` annotated documents with their posterior probability.
+    """``text, unfit, weight``: documents with their posterior probability, up to about ``rows`` annotated and as many others.
 
     Votes are counted over all documents. Form and abuse are two questions with their own voters; a
     document is unfit if either answer is. An annotation may be missing; of several for one document the worst counts.
@@ -134,9 +139,10 @@ def training_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
 
     marks = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality"), F.max("toxic").alias("_toxic"))
     said = lambda column, bad: F.when(F.col(column).isNull(), 0).when(F.col(column) == bad, 1).otherwise(-1)
-    heard = docs.select("doc_id", vote.asNondeterministic()("text").alias("votes")).join(marks, "doc_id", "left")
+    key = F.xxhash64("doc_id", "text")
+    heard = docs.select("doc_id", key.alias("key"), vote.asNondeterministic()("text").alias("votes")).join(marks, "doc_id", "left")
     voted = stored(heard.select(
-        "doc_id", F.concat(F.slice("votes", 1, len(FORM_VOTERS)), F.array(said("_quality", 0))).alias("form"),
+        "key", F.concat(F.slice("votes", 1, len(FORM_VOTERS)), F.array(said("_quality", 0))).alias("form"),
         F.concat(F.slice("votes", len(FORM_VOTERS) + 1, 1), F.array(said("_toxic", 1))).alias("abuse"),
         (F.col("_quality").isNotNull() | F.col("_toxic").isNotNull()).alias("annotated")), "votes")
     learned = []
@@ -144,12 +150,13 @@ def training_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
         patterns = {tuple(r[0]): r[1] for r in voted.groupBy(question).count().collect()}  # at most 3 ** voters
         pairs = [(list(k), p) for k, p in posterior_labels(patterns).items()] if patterns else []
         learned.append(docs.sparkSession.createDataFrame(pairs, f"{question} array<int>, _{question} double"))
-    annotated = voted.filter("annotated")
-    share = min(1.0, rows / max(1, annotated.count()))
-    chosen = annotated.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    judged = chosen.join(F.broadcast(learned[0]), "form").join(F.broadcast(learned[1]), "abuse")
-    return docs.select("doc_id", "text").join(
-        judged.select("doc_id", (1 - (1 - F.col("_form")) * (1 - F.col("_abuse"))).alias("unfit")), "doc_id").select("text", "unfit")
+    shares = {r[0]: int(min(1.0, rows / r[1]) * (1 << 20)) for r in voted.groupBy("annotated").count().collect()}
+    chosen = voted.filter(F.pmod("key", F.lit(1 << 20)) < F.when(F.col("annotated"), shares.get(True, 0)).otherwise(shares.get(False, 0)))
+    judged = chosen.dropDuplicates(["key"]).join(F.broadcast(learned[0]), "form").join(F.broadcast(learned[1]), "abuse")
+    silent = (F.element_at("abuse", -1) == 0) & ~F.array_contains("abuse", 1) & (F.col("_form") < 0.5)
+    return docs.select(key.alias("key"), "text").join(F.broadcast(judged.select(
+        "key", (1 - (1 - F.col("_form")) * (1 - F.col("_abuse"))).alias("unfit"),
+        F.when(silent, SILENCE).otherwise(1.0).alias("weight"))), "key").select("text", "unfit", "weight")
 
 
 class Scorer:
@@ -160,7 +167,7 @@ class Scorer:
 
     @classmethod
     def train(cls, examples: DataFrame) -> "Scorer":
-        """From ``text, unfit``; every example counts for both classes by its probability.
+        """From ``text, unfit, weight``; every example counts for both classes by its probability.
 
         Without examples of both classes nothing is known to be unfit, and the scorer keeps everything.
         """
@@ -168,13 +175,15 @@ class Scorer:
         def hashed(text):
             return Vectors.sparse(_BUCKETS, found := features(text or ""), np.ones(len(found)))
 
-        rows = stored(examples.select(hashed("text").alias("features"), "unfit").select("features", F.explode(F.array(
+        rows = stored(examples.select(hashed("text").alias("features"), "unfit", F.col("weight").alias("_weight")).select("features", "_weight", F.explode(F.array(
             F.struct(F.lit(1.0).alias("label"), F.col("unfit").alias("weight")),
             F.struct(F.lit(0.0).alias("label"), (1 - F.col("unfit")).alias("weight")))).alias("as"))
-            .select("features", "as.*").filter("weight > 0.01"), "training")
-        if rows.filter("weight > 0.5").select("label").distinct().count() < 2:
+            .filter("as.weight > 0.01").select("features", "as.label", (F.col("as.weight") * F.col("_weight")).alias("weight"),
+                                               (F.col("as.weight") > 0.5).alias("likely")), "training")
+        if rows.filter("likely").select("label").distinct().count() < 2:
             return cls(np.zeros(_BUCKETS), -10.0)
-        model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60, standardization=False).fit(rows)
+        # Strong enough that words shared by many examples count, and not those that single out one example.
+        model = LogisticRegression(weightCol="weight", regParam=1e-2, maxIter=60, standardization=False).fit(rows)
         return cls(model.coefficients.toArray(), float(model.intercept))
 
     def score(self, text: str) -> float:
