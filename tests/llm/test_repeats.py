@@ -62,3 +62,12 @@ def test_long_texts_are_taken_in_parts(monkeypatch):
     whole = repeats.anchors(text)
     monkeypatch.setattr(repeats, "_PART", 700)
     assert all((a == b).all() for a, b in zip(whole, repeats.anchors(text), strict=True))
+
+
+def test_anchors_at_the_end_of_the_last_part(monkeypatch):
+    rng = random.Random(6)
+    text = bytes(rng.choice(b"abcd") for _ in range(1600))
+    whole = {n: repeats.anchors(text[:n]) for n in range(650, 1600)}
+    monkeypatch.setattr(repeats, "_PART", 700)
+    for n, expected in whole.items():
+        assert all(a.tolist() == b.tolist() for a, b in zip(expected, repeats.anchors(text[:n]), strict=True))

@@ -69,7 +69,7 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     """Starts of the anchors of a text, their hashes and the hashes of their surroundings."""
     width, n = length - ANCHOR + 1, len(text)
     found = []
-    for begin in range(0, max(1, n - length + 1), _PART):
+    for begin in range(0, max(1, n - ANCHOR + 1), _PART):
         low, high = max(0, begin - length), min(n, begin + _PART + 2 * length)
         values = np.frombuffer(text, dtype=np.uint8, count=high - low, offset=low)
         if len(values) < length:
