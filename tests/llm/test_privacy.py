@@ -48,3 +48,14 @@ def test_words_beside_one_entity_only_are_disclosive(spark):
     assert clean[15] == "Then <TERM> left."
     assert "<TERM>" in clean[0] and "the" in clean[0] and clean[4] == other[0]
     assert clean[10] == "unique words qwerty near <EMAIL> here"
+
+
+def test_a_name_far_from_the_address_is_disclosive(spark):
+    # A made-up name in the body of texts that a made-up address signs, with unrelated words between them.
+    fill = lambda i: " ".join(f"{a}{b}" for a in ("ka", "lo", "mi", "ne")[i:] + ("ka", "lo", "mi", "ne")[:i] for b in ("ra", "su", "to", "vi", "we"))
+    signed = [f"Quenlor met us. {fill(i)} {i} {fill(i)} qq@x.org" for i in range(4)]
+    other = [f"We met them. {fill(i % 4)} us {i}" for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate([*signed, *other, "Ask Quenlor."])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitised_documents(docs).collect()}
+    assert clean[13] == "Ask <TERM>." and clean[4] == other[0]
+    assert all(clean[i] == signed[i].replace("Quenlor", "<TERM>").replace("qq@x.org", "<EMAIL>") for i in range(4))

@@ -1,7 +1,7 @@
 """Finding and replacing personal data, and terms that would give it away.
 
 Patterns find e-mail addresses, IP addresses, card and telephone numbers. Beyond them,
-corpus statistics estimate how much a word discloses: a word that keeps appearing next to one
+corpus statistics estimate how much a word discloses: a word that keeps appearing in texts with one
 person's data and hardly anywhere else identifies that person even when
 the data itself is gone. Words whose disclosure reaches a threshold are replaced too.
 """
@@ -25,14 +25,15 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: A word is disclosive when it was seen beside the same entity in this many different surroundings ...
-LEAST_SURROUNDINGS = 3
+#: A word is disclosive when this many different texts hold it together with the same entity ...
+LEAST_TEXTS = 3
 
-#: ... and this share of the documents that hold it hold the entity.
-LEAST_DISCLOSURE = 0.5
+#: ... and it leaves at most this many bits of the entity's information open: the information of the entity less the
+#: pointwise mutual information of the two, which is log2(texts with the word / texts with both).
+MOST_OPEN_BITS = 1.0
 
-#: Characters on each side of an entity that count as beside it, and the shortest word considered.
-_BESIDE, _LEAST_LETTERS = 60, 3
+#: Shortest word considered.
+_LEAST_LETTERS = 3
 
 _NOT_LETTERS = r"[^\p{L}]+"
 
@@ -76,25 +77,24 @@ def personal_spans(text: Column) -> Column:
 def disclosive_terms(docs: DataFrame, spans: str = "_spans") -> DataFrame:
     """``doc_id, term``: every document's words whose disclosure reaches the threshold, in lower case.
 
-    Surroundings count once however often a text was copied. Where no word is seen often enough beside one
-    entity, the corpus is not counted any further.
+    Whole texts are compared, and each counts once however often it was copied. Where no entity occurs in enough
+    texts, the corpus is not counted any further.
     """
-    text = F.coalesce("text", F.lit(""))
-    beside = docs.filter(F.size(spans) > 0).select("doc_id", text.alias("text"), F.explode(spans).alias("s")).select(
-        "doc_id", F.lower("s.value").alias("entity"),
-        F.lower(F.concat_ws(" ", F.expr(f"substring(text, greatest(1, s.start + 1 - {_BESIDE}), least(s.start, {_BESIDE}))"),
-                            F.expr(f"substring(text, s.end + 1, {_BESIDE})"))).alias("around"))
-    words = beside.select("doc_id", "entity", F.xxhash64("around").alias("place"),
-                          F.explode(F.array_distinct(F.split("around", _NOT_LETTERS))).alias("term"))
-    pairs = words.filter(F.length("term") >= _LEAST_LETTERS).groupBy("entity", "term").agg(
-        F.countDistinct("place").alias("places"), F.countDistinct("doc_id").alias("together"))
-    likely = stored(pairs.filter(F.col("places") >= LEAST_SURROUNDINGS), "disclosing-pairs")
-    candidates = likely.groupBy("term").agg(F.max("together").alias("together"))
-    held = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_LETTERS))).alias("term"))
-    seen = held.join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
-    telling = stored(seen.join(candidates, "term").filter(F.col("together") >= LEAST_DISCLOSURE * F.col("documents"))
+    place = F.xxhash64("text").alias("place")
+    entities = docs.filter(F.size(spans) > 0).select(
+        place, F.explode(F.array_distinct(F.transform(spans, lambda s: F.lower(s.value)))).alias("entity")).distinct()
+    recurring = entities.groupBy("entity").count().filter(F.col("count") >= LEAST_TEXTS)
+    known = stored(entities.join(recurring, "entity", "left_semi"), "recurring-entities")
+    texts = docs.select(place, "text", spans).join(known, "place", "left_semi").dropDuplicates(["place"])
+    rest = F.regexp_replace(sanitised(F.col("text"), F.col(spans)), f"<(?:{'|'.join(PATTERNS).upper()})>", " ")
+    words = texts.select("place", F.explode(F.array_distinct(F.split(F.lower(rest), _NOT_LETTERS))).alias("term"))
+    pairs = words.filter(F.length("term") >= _LEAST_LETTERS).join(known, "place").groupBy("entity", "term").agg(F.count("*").alias("together"))
+    candidates = stored(pairs.filter(F.col("together") >= LEAST_TEXTS).groupBy("term").agg(F.max("together").alias("together")), "disclosing-words")
+    held = docs.select("doc_id", place, F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_LETTERS))).alias("term"))
+    seen = held.join(candidates, "term", "left_semi").groupBy("term").agg(F.countDistinct("place").alias("texts"))
+    telling = stored(seen.join(candidates, "term").filter(F.log2(F.col("texts") / F.col("together")) <= MOST_OPEN_BITS)
                      .select("term"), "disclosive-terms")
-    return held.join(telling, "term", "left_semi")
+    return held.select("doc_id", "term").join(telling, "term", "left_semi")
 
 
 def with_private_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:
