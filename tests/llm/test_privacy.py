@@ -1,5 +1,6 @@
 """Personal data by pattern against plain regular expressions, and words that disclose an entity."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -59,3 +60,51 @@ def test_a_name_far_from_the_address_is_disclosive(spark):
     clean = {r.doc_id: r.text for r in privacy.sanitised_documents(docs).collect()}
     assert clean[13] == "Ask <TERM>." and clean[4] == other[0]
     assert all(clean[i] == signed[i].replace("Quenlor", "<TERM>").replace("qq@x.org", "<EMAIL>") for i in range(4))
+
+
+def test_a_shared_address_leaves_common_words_alone(spark):
+    # Made-up texts that nearly all share one made-up address; only one made-up name belongs to the other address.
+    common = [f"the plan and team notes {w} ask hi@x.org" for w in ("red", "green", "blue", "old", "new", "big", "odd")]
+    plain = [f"ask the plan and team notes {w}" for w in ("tall", "wide", "deep", "low", "high")]
+    named = [f"Ly sent the {w} team notes ly@x.org" for w in ("first", "second", "third")]
+    chinese = [f"请问{w}王小明在吗 wang@x.org" for w in ("今天", "昨日", "明早")] + [f"请问{w}有人在吗" for w in "东西南北中"]
+    docs = spark.createDataFrame(list(enumerate([*common, *plain, *named, *chinese])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitised_documents(docs).collect()}
+    assert [clean[i] for i in range(12)] == [t.replace("hi@x.org", "<EMAIL>") for t in (*common, *plain)]
+    assert clean[12] == "<TERM> <TERM> the first team notes <EMAIL>"  # "sent" stands in no other text either
+    assert "王" not in clean[15] and "明在" not in clean[15] and "请问" in clean[15] and clean[18] == chinese[3]
+
+
+def slow_terms(docs):
+    """Disclosive words by their definition, for texts without scripts that lack spaces."""
+    texts = {t: set(re.findall(r"[^\W\d_]+", t.lower())) for t in docs}
+    entities = {t: set(re.findall(r"[a-z]+@[a-z]+\.[a-z]+", t)) for t in texts}
+    found = set()
+    for e in set().union(*entities.values()):
+        with_e = [t for t in texts if e in entities[t]]
+        for w in set().union(*(set(re.findall(r"[^\W\d_]+", re.sub(r"\S+@\S+", " ", t))) for t in with_e)):
+            both, with_w = sum(w in re.sub(r"\S+@\S+", " ", t).split() for t in with_e), sum(w in s for s in texts.values())
+            if both >= 3 and with_w <= 2 * both and len(texts) * both >= 2 * with_w * len(with_e):
+                found.add(w)
+    return found
+
+
+def test_terms_equal_a_plain_recount(spark):
+    rng = random.Random(2)
+    names, people = [f"{a}{b}" for a in "klmnp" for b in ("a", "eo", "i")], [f"{c}@site.org" for c in "abcd"]
+    texts = []
+    for _ in range(60):
+        person = rng.choice(people)
+        chosen = rng.sample(names[:3 * people.index(person) + 4], 3)
+        texts.append(" ".join([*chosen, rng.choice([person, "", ""])]))
+    texts += texts[:20]  # copies count once
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("_spans", privacy.personal_spans(F.col("text")))
+    assert {r.term for r in privacy.disclosive_terms(docs).collect()} == slow_terms(texts)
+
+
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"u{i}@x.org" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = docs.select(F.size(privacy.personal_spans(F.col("text"))).alias("n"),
+                      privacy.sanitised(F.col("text"), privacy.personal_spans(F.col("text"))).alias("clean")).first()
+    assert row.n == 20_000 and row.clean == " ".join(["<EMAIL>"] * 20_000)

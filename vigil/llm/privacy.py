@@ -8,6 +8,8 @@ the data itself is gone. Words whose disclosure reaches a threshold are replaced
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,21 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: A word is disclosive when this many different texts hold it together with the same entity ...
+#: A word is disclosive when this many different texts hold it together with the same entity. It can't be for an entity
+#: in fewer texts: nothing tells a name from the other words of a single text.
 LEAST_TEXTS = 3
 
-#: ... and it leaves at most this many bits of the entity's information open: the information of the entity less the
-#: pointwise mutual information of the two, which is log2(texts with the word / texts with both).
+#: The word leaves at most this many bits of the entity's information open: log2(texts with the word / texts with both) ...
 MOST_OPEN_BITS = 1.0
 
-#: Shortest word considered.
-_LEAST_LETTERS = 3
+#: ... and has at least this pointwise mutual information with it, in bits, so that common words beside a common entity stay.
+LEAST_SHARED_BITS = 1.0
+
+#: Letters of scripts that are written without spaces; every two or three of them in a row count as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
-_NOT_LETTERS = r"[^\p{L}]+"
+#: Steps that are gathered before they join a long list, which each addition copies.
+_BLOCK = 256
 
 
 def _valid(kind: str, found: Column) -> Column:
@@ -49,11 +55,29 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _in_blocks(items: Column, start: Column, of: str, step: Callable[[Column, Column], Column], empty: Column,
+               add: Callable[[Column, Column], Column]) -> Column:
+    """Fold ``items`` with ``step`` into a state with fields ``at`` and ``of``; returns the list of each block's ``of``.
+
+    ``of`` starts from ``empty`` in each block, ``at`` goes on.
+    """
+    cut = lambda listed: F.transform(F.sequence(F.lit(0), F.floor((F.size(listed) - 1) / _BLOCK).cast("int")),
+                                     lambda i: F.slice(listed, i * _BLOCK + 1, _BLOCK))
+    blocks = F.transform(F.array(items), cut)[0]  # binds the list, which each block would compute anew
+
+    def whole(state: Column, block: Column) -> Column:
+        part = F.aggregate(block, F.struct(state.at.alias("at"), empty.alias(of)), step)
+        return F.transform(F.array(part), lambda p: F.struct(p.at.alias("at"), add(state[of], p[of]).alias(of)))[0]
+
+    return F.aggregate(blocks, start, whole)
+
+
 def spans_of(text: Column, kind: str, pattern: Column) -> Column:
     """All valid matches of a pattern: ``start, rank, kind, end, value``, in code points, end exclusive."""
     ranks = [*PATTERNS, "term"]
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
+    span_type = "struct<start:int,rank:int,kind:string,end:int,value:string>"
+    empty = F.array().cast(f"array<{span_type}>")
 
     def step(state: Column, pair: Column) -> Column:
         start = state.at + F.length(pair["0"])
@@ -64,8 +88,9 @@ def spans_of(text: Column, kind: str, pattern: Column) -> Column:
                         .otherwise(state.spans).alias("spans"))
 
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("0"), found.alias("1"))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s.spans)
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(empty)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{span_type}>>").alias("spans"))
+    blocks = _in_blocks(pairs, start, "spans", step, empty, F.array_append)
+    return F.when(F.regexp_like(text, pattern), F.flatten(blocks.spans)).otherwise(empty)
 
 
 def personal_spans(text: Column) -> Column:
@@ -74,27 +99,54 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(spans_of(text, kind, F.lit(p)) for kind, p in PATTERNS.items())))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    text = F.lower(text)
+    runs = F.regexp_extract_all(text, F.lit(f"[{_UNSPACED}]{{2,}}"), F.lit(0))
+
+    def rows_of(n: int) -> Column:
+        starts = lambda run: F.when(F.length(run) >= n, F.sequence(F.lit(1), F.length(run) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.flatten(F.transform(runs, lambda run: F.transform(starts(run), lambda i: F.substr(run, i, F.lit(n)))))
+
+    spaced = F.array_remove(F.split(text, rf"(?:[^\p{{L}}]|[{_UNSPACED}])+"), "")
+    return F.array_distinct(F.when(F.regexp_like(text, F.lit(f"[{_UNSPACED}]")), F.concat(spaced, rows_of(2), rows_of(3))).otherwise(spaced))
+
+
 def disclosive_terms(docs: DataFrame, spans: str = "_spans") -> DataFrame:
-    """``doc_id, term``: every document's words whose disclosure reaches the threshold, in lower case.
+    """``doc_id, term``: every document's words whose disclosure reaches the thresholds, in lower case.
 
     Whole texts are compared, and each counts once however often it was copied. Where no entity occurs in enough
     texts, the corpus is not counted any further.
     """
+    none = docs.select("doc_id", F.lit("").alias("term")).limit(0)
     place = F.xxhash64("text").alias("place")
     entities = docs.filter(F.size(spans) > 0).select(
         place, F.explode(F.array_distinct(F.transform(spans, lambda s: F.lower(s.value)))).alias("entity")).distinct()
-    recurring = entities.groupBy("entity").count().filter(F.col("count") >= LEAST_TEXTS)
-    known = stored(entities.join(recurring, "entity", "left_semi"), "recurring-entities")
-    texts = docs.select(place, "text", spans).join(known, "place", "left_semi").dropDuplicates(["place"])
+    recurring = entities.groupBy("entity").agg(F.count("*").alias("entity_texts")).filter(F.col("entity_texts") >= LEAST_TEXTS)
+    known = stored(entities.join(recurring, "entity"), "recurring-entities")
+    if known.isEmpty():
+        return none
+    texts = docs.select(place, "text", spans).join(known.select("place").distinct(), "place", "left_semi").dropDuplicates(["place"])
     rest = F.regexp_replace(sanitised(F.col("text"), F.col(spans)), f"<(?:{'|'.join(PATTERNS).upper()})>", " ")
-    words = texts.select("place", F.explode(F.array_distinct(F.split(F.lower(rest), _NOT_LETTERS))).alias("term"))
-    pairs = words.filter(F.length("term") >= _LEAST_LETTERS).join(known, "place").groupBy("entity", "term").agg(F.count("*").alias("together"))
-    candidates = stored(pairs.filter(F.col("together") >= LEAST_TEXTS).groupBy("term").agg(F.max("together").alias("together")), "disclosing-words")
-    held = docs.select("doc_id", place, F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_LETTERS))).alias("term"))
-    seen = held.join(candidates, "term", "left_semi").groupBy("term").agg(F.countDistinct("place").alias("texts"))
-    telling = stored(seen.join(candidates, "term").filter(F.log2(F.col("texts") / F.col("together")) <= MOST_OPEN_BITS)
-                     .select("term"), "disclosive-terms")
-    return held.select("doc_id", "term").join(telling, "term", "left_semi")
+    pairs = texts.select("place", F.explode(_words(rest)).alias("term")).join(known, "place").groupBy("entity", "term").agg(
+        F.count("*").alias("together"), F.first("entity_texts").alias("entity_texts"))
+    candidates = stored(pairs.filter(F.col("together") >= LEAST_TEXTS), "words-with-entities")
+    if candidates.isEmpty():
+        return none
+    # Each row of a copied text counts as its share, so that partial counts per word are all that is shuffled.
+    copies = stored(docs.groupBy(place).count(), "text-copies")
+    total = copies.count()
+    shared = copies.filter("count > 1").withColumnRenamed("place", "_place")
+    counted = docs.select("text", place).join(shared, F.col("place") == F.col("_place"), "left").select(
+        F.explode(_words(F.col("text"))).alias("term"), (1 / F.coalesce("count", F.lit(1))).alias("share"))
+    known_words = counted.groupBy("term").agg(F.round(F.sum("share")).alias("texts"))
+    together, texts = F.col("together"), F.col("texts")
+    telling = stored(candidates.join(known_words, "term").filter(
+        (F.log2(texts / together) <= MOST_OPEN_BITS)
+        & (F.log2(total * together / (texts * F.col("entity_texts"))) >= LEAST_SHARED_BITS)).select("term").distinct(), "disclosive-terms")
+    if telling.isEmpty():
+        return none
+    return docs.select("doc_id", F.explode(_words(F.col("text"))).alias("term")).join(telling, "term", "left_semi")
 
 
 def with_private_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:
@@ -103,11 +155,16 @@ def with_private_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:
     It replaces a column of that name. Rows that repeat a ``doc_id`` are searched for each other's terms as well.
     """
     found = docs.withColumn(spans, personal_spans(F.col("text")))
+    listed = F.array_sort(F.collect_set("term"))
     terms = stored(disclosive_terms(docs.select("doc_id", "text").withColumn("_spans", personal_spans(F.col("text"))))
-                   .groupBy("doc_id").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_terms")), "terms")
+                   .groupBy("doc_id").agg(listed.alias("_terms")), "terms")
     if terms.isEmpty():
         return found
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
+    unspaced = lambda term: F.regexp_like(term, F.lit(f"[{_UNSPACED}]"))
+    # Longer terms first; nothing matches the empty look-ahead that stands for a missing kind.
+    inside, whole = (F.array_join(F.reverse(F.filter("_terms", f)), "|") for f in (unspaced, lambda term: ~unspaced(term)))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.when(whole == "", "(?!)").otherwise(whole), F.lit(r")(?!\p{L})|(?:"),
+                       F.when(inside == "", "(?!)").otherwise(inside), F.lit(")"))
     joined = found.join(terms.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
     return joined.withColumn(spans, F.when(F.col("_terms").isNull(), F.col(spans)).otherwise(
         F.array_sort(F.concat(spans, spans_of(F.coalesce("text", F.lit("")), "term", pattern))))).drop("_doc", "_terms")
@@ -115,22 +172,23 @@ def with_private_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:
 
 def sanitised(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
     def step(state: Column, span: Column) -> Column:
         kept = F.substr(text, state.at + 1, span.start - state.at)
         return F.struct(F.greatest(state.at, span.end).alias("at"),
                         F.when(span.start < state.at, state.out)
                         .otherwise(F.concat(state.out, kept, F.lit("<"), F.upper(span.kind), F.lit(">"))).alias("out"))
 
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(spans, start, step, lambda s: F.concat(s.out, F.substr(text, s.at + 1))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    done = F.transform(F.array(_in_blocks(spans, start, "out", step, F.lit(""), F.array_append)),
+                       lambda s: F.concat(F.array_join(s.out, ""), F.substr(text, s.at + 1)))[0]
+    return F.when(F.size(spans) == 0, text).otherwise(done)
 
 
 def sanitised_documents(docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosive terms replaced, in their own columns."""
-    found = with_private_spans(docs, "_found")
-    return found.withColumn("text", sanitised(F.col("text"), F.col("_found"))).select(*docs.columns)
+    spans = "_" * (1 + max(map(len, docs.columns))) + "spans"  # no column of the documents has this name
+    found = with_private_spans(docs, spans)
+    return found.withColumn("text", sanitised(F.col("text"), F.col(spans))).select(*docs.columns)
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
