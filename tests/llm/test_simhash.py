@@ -60,7 +60,7 @@ def test_groups_of_odd_documents(spark):
     assert got == [(-1, -1), (3, 3), (5, 3), (7, 7), (8, 8), (8, 8), (9, 7)]
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 7, 8, 8]
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 7, 8]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -68,3 +68,11 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {i: 0 for i in range(201)} | {900: 900, 901: 900}
+
+
+def test_one_row_stays_of_each_group(spark):
+    rows = [(None, "a b c d"), (1, "a b c d"), (None, "e f g h"), (None, "E f g h"), (5, "i j k l"), (5, "i j k l"), (5, "m n o p")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, _row int")
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [(0, "e f g h"), (1, "a b c d"), (5, "i j k l"), (5, "m n o p")]

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import ASCII_LOWER, small_batches
+from vigil.llm.common import ASCII_LOWER, free_name, small_batches
 from vigil.sources.tables import read_table
 
 #: Consecutive words that must agree.
@@ -142,8 +142,8 @@ def covered_words(spans: str) -> F.Column:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage occurs, with their own columns."""
-    marked = find_passages(docs, benchmark, found="_found")
-    return marked.filter(F.size("_found.spans") == 0).drop("_found")
+    found = free_name(docs, "_passages")
+    return find_passages(docs, benchmark, found=found).filter(F.size(f"{found}.spans") == 0).drop(found)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import stored
+from vigil.llm.common import free_name, stored
 from vigil.sources.tables import read_table
 
 _MAIL = "[A-Za-z0-9._%+-]"
@@ -186,7 +186,7 @@ def sanitised(text: Column, spans: Column) -> Column:
 
 def sanitised_documents(docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosive terms replaced, in their own columns."""
-    spans = "_" * (1 + max(map(len, docs.columns))) + "spans"  # no column of the documents has this name
+    spans = free_name(docs, "_spans")
     found = with_private_spans(docs, spans)
     return found.withColumn("text", sanitised(F.col("text"), F.col(spans))).select(*docs.columns)
 

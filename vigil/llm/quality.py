@@ -22,7 +22,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import small_batches, stored
+from vigil.llm.common import free_name, small_batches, stored
 from vigil.llm.perfect_hash import mixed
 from vigil.sources.tables import read_table
 
@@ -39,6 +39,9 @@ REJECT_FROM = 0.5
 #: English insults; a document that holds one gets an "abusive" vote.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
+#: Tasks of a training round. Each returns a number per bucket, and so few need no shuffle to be added up.
+_TRAINING_TASKS = 4
+
 _BUCKETS, _TO_BUCKET = 1 << 18, np.uint64(64 - 18)
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
@@ -183,7 +186,7 @@ class Scorer:
         if rows.filter("likely").select("label").distinct().count() < 2:
             return cls(np.zeros(_BUCKETS), -10.0)
         # Strong enough that words shared by many examples count, and not those that single out one example.
-        model = LogisticRegression(weightCol="weight", regParam=1e-2, maxIter=60, standardization=False).fit(rows)
+        model = LogisticRegression(weightCol="weight", regParam=1e-2, maxIter=60, standardization=False).fit(rows.coalesce(_TRAINING_TASKS))
         return cls(model.coefficients.toArray(), float(model.intercept))
 
     def score(self, text: str) -> float:
@@ -207,7 +210,8 @@ def scored(docs: DataFrame, labels: DataFrame, column: str = "unfit") -> DataFra
 
 def fit_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier does not reject, with their own columns."""
-    return scored(docs, labels, "_unfit").filter(F.col("_unfit") < REJECT_FROM).drop("_unfit")
+    column = free_name(docs, "_unfit")
+    return scored(docs, labels, column).filter(F.col(column) < REJECT_FROM).drop(column)
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:

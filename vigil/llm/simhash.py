@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import ASCII_LOWER, small_batches, stored
+from vigil.llm.common import ASCII_LOWER, free_name, small_batches, stored
 from vigil.llm.components import connected_components
 from vigil.sources.tables import read_table
 
@@ -161,12 +161,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without their near copies: of each group the one with the smallest ``doc_id`` stays.
+    """One row of each group of near copies, with its own columns.
 
-    Rows that repeat this id stay together; a document without an id goes if its group has any with one.
+    The row with the smallest ``doc_id`` stays; rows without one go first, and of equal ids any one row stays.
     """
-    kept = near_duplicates(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    row = free_name(docs, "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("place"))
+    numbered = stored(docs.withColumn(row, order), "numbered-documents")
+    copies = near_duplicates(numbered, row).filter(F.col(row) != F.col("component_id")).select(F.col(f"{row}.place").alias("_copy"))
+    return numbered.join(copies, F.col(f"{row}.place") == F.col("_copy"), "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
