@@ -17,8 +17,6 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +31,17 @@ TRAINING_ROWS = 20_000
 #: know stand in such documents too.
 SILENCE = 0.1
 
-#: A document goes when its probability of being unfit reaches this.
-REJECT_FROM = 0.5
+#: A document goes when its probability of being unfit reaches this. Above one half, so that clean documents stay.
+REJECT_FROM = 0.8
 
 #: English insults; a document that holds one gets an "abusive" vote.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
-#: Tasks of a training round. Each returns a number per bucket, and so few need no shuffle to be added up.
-_TRAINING_TASKS = 4
+#: Examples that one task learns from.
+TASK_ROWS = 10_000
+
+#: Passes over the examples, the penalty on large weights, and how many features a long text has, which bounds the steps.
+_PASSES, _SMALLNESS, _MOST_FEATURES = 10, 1e-2, 2_000
 
 _BUCKETS, _TO_BUCKET = 1 << 18, np.uint64(64 - 18)
 _UPPER = bytes(range(65, 91))
@@ -162,6 +163,37 @@ def training_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
         F.when(silent, SILENCE).otherwise(1.0).alias("weight"))), "key").select("text", "unfit", "weight")
 
 
+def _learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A logistic model from all examples of a task, by stochastic gradient descent.
+
+    The weights are kept small enough that words shared by many examples count, and not those that single out one example.
+    """
+    found, aims, counts = [], [], []
+    for batch in batches:
+        found += [features(t or "").astype(np.int32) for t in batch["text"]]
+        aims += batch["unfit"].tolist()
+        counts += batch["weight"].tolist()
+    if not found:
+        return
+    mean = sum(counts) / len(counts)
+    weights, intercept, scale, step = np.zeros(_BUCKETS), 0.0, 1.0, 0
+    kept, kept_intercept, order = np.zeros(_BUCKETS), 0.0, np.random.default_rng(0)
+    for passed in range(_PASSES):
+        for i in order.permutation(len(found)):
+            seen = found[i]
+            odds = intercept + scale * weights[seen].sum()
+            rate = 1 / (_SMALLNESS * step + 0.25 * _MOST_FEATURES)
+            pull = rate * counts[i] / mean * (aims[i] - 1 / (1 + np.exp(-odds)))
+            scale *= 1 - rate * _SMALLNESS
+            weights[seen] += pull / scale
+            intercept += pull
+            step += 1
+        if passed >= _PASSES // 2:  # the mean of the later passes varies less than any of them
+            kept += scale * weights / (_PASSES - _PASSES // 2)
+            kept_intercept += intercept / (_PASSES - _PASSES // 2)
+    yield pd.DataFrame({"n": [len(found)], "weights": [kept.astype(np.float32).tobytes()], "intercept": [kept_intercept]})
+
+
 class Scorer:
     """A linear model over hashed features: the probability that a text is unfit."""
 
@@ -172,22 +204,17 @@ class Scorer:
     def train(cls, examples: DataFrame) -> "Scorer":
         """From ``text, unfit, weight``; every example counts for both classes by its probability.
 
-        Without examples of both classes nothing is known to be unfit, and the scorer keeps everything.
+        Tasks learn from shares of about ``TASK_ROWS`` examples, and their models are averaged. Without examples of both
+        classes nothing is known to be unfit, and the scorer keeps everything.
         """
-        @F.udf(VectorUDT())
-        def hashed(text):
-            return Vectors.sparse(_BUCKETS, found := features(text or ""), np.ones(len(found)))
-
-        rows = stored(examples.select(hashed("text").alias("features"), "unfit", F.col("weight").alias("_weight")).select("features", "_weight", F.explode(F.array(
-            F.struct(F.lit(1.0).alias("label"), F.col("unfit").alias("weight")),
-            F.struct(F.lit(0.0).alias("label"), (1 - F.col("unfit")).alias("weight")))).alias("as"))
-            .filter("as.weight > 0.01").select("features", "as.label", (F.col("as.weight") * F.col("_weight")).alias("weight"),
-                                               (F.col("as.weight") > 0.5).alias("likely")), "training")
-        if rows.filter("likely").select("label").distinct().count() < 2:
+        examples = stored(examples, "training")
+        n, low, high = examples.agg(F.count("*"), F.min("unfit"), F.max("unfit")).first()
+        if not n or low > 0.5 or high <= 0.5:
             return cls(np.zeros(_BUCKETS), -10.0)
-        # Strong enough that words shared by many examples count, and not those that single out one example.
-        model = LogisticRegression(weightCol="weight", regParam=1e-2, maxIter=60, standardization=False).fit(rows.coalesce(_TRAINING_TASKS))
-        return cls(model.coefficients.toArray(), float(model.intercept))
+        tasks = -(-n // TASK_ROWS)
+        models = examples.repartition(tasks, F.pmod(F.xxhash64("text"), F.lit(1 << 20))).mapInPandas(_learned, "n long, weights binary, intercept double").collect()
+        mean = lambda values: sum(v * (m.n / n) for v, m in zip(values, models, strict=True))
+        return cls(mean([np.frombuffer(m.weights, np.float32).astype(float) for m in models]), mean([m.intercept for m in models]))
 
     def score(self, text: str) -> float:
         return float(1 / (1 + np.exp(-self._intercept - self._weights[features(text)].sum())))
