@@ -32,7 +32,7 @@ TRAINING_ROWS = 20_000
 SILENCE = 0.1
 
 #: A document goes when its probability of being unfit reaches this. Above one half, so that clean documents stay.
-REJECT_FROM = 0.8
+REJECT_FROM = 0.7
 
 #: English insults; a document that holds one gets an "abusive" vote.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -212,7 +212,7 @@ class Scorer:
         if not n or low > 0.5 or high <= 0.5:
             return cls(np.zeros(_BUCKETS), -10.0)
         tasks = -(-n // TASK_ROWS)
-        models = examples.repartition(tasks, F.pmod(F.xxhash64("text"), F.lit(1 << 20))).mapInPandas(_learned, "n long, weights binary, intercept double").collect()
+        models = examples.repartition(tasks).mapInPandas(_learned, "n long, weights binary, intercept double").collect()
         mean = lambda values: sum(v * (m.n / n) for v, m in zip(values, models, strict=True))
         return cls(mean([np.frombuffer(m.weights, np.float32).astype(float) for m in models]), mean([m.intercept for m in models]))
 
