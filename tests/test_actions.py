@@ -140,3 +140,16 @@ def test_latency_matrix_pairs(spark, tmp_path):
     out = {(r["host_name"], r["target_name"]): r["samples"]
            for r in probes.tcp_latency_matrix(spark, str(tmp_path)).collect()}
     assert out == {("n1", "n1"): 0, ("n1", "n2"): 1, ("n2", "n1"): 0, ("n2", "n2"): 0}
+
+
+def test_a_day_without_a_pause_is_followed_to_its_end(spark):
+    seconds = list(range(0, 86_400, 7))
+    df = spark.range(0, len(seconds)).select(F.lit("ns").alias("namespace"), F.lit("p").alias("pod"),
+                                             F.timestamp_seconds(F.lit(1777852800) + 7 * F.col("id")).alias("t"))
+    want, last = [], None
+    for s in seconds:
+        if last is None or s >= last + 60:
+            want.append(s)
+            last = s
+    out = cooldown_actions(df.repartition(5), "namespace", "t", ["pod"], 60).select(F.unix_seconds("t") - 1777852800).collect()
+    assert sorted(r[0] for r in out) == want

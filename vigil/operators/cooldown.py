@@ -5,11 +5,12 @@ emits one when it is at least ``cooldown`` after the last **emitted** action
 (not after the previous event, so neither ``lag`` nor a session window alone
 gives the answer).
 
-A gap of at least ``cooldown`` between consecutive events always resets the
-rule, so the events split into independent sessions at such gaps. Each session
-is folded in order with ``aggregate`` over its sorted events, a JVM-side
-higher-order function. Sessions end at every quiet period, so a fold holds
-only one burst of events.
+Every event is linked to the first one at least ``cooldown`` later: the action
+that would follow it. Actions are the events that these links reach from the
+first event of each session, where a session begins after a quiet period.
+Links are followed by doubling: each round joins the links with themselves, so
+a chain of n actions takes about log2(n) rounds, and no task or array ever
+holds a whole session, however long the events go on.
 """
 
 from __future__ import annotations
@@ -18,6 +19,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.timegrid import duration_micros, floor_div
+from vigil.session import staged
+
+
+def _links(events: DataFrame, cooldown: int) -> DataFrame:
+    """``_k, _t, _next``: each event with the first one at least ``cooldown`` later, if that begins no new session.
+
+    That event lies in the next time bucket or is the first of the one after it, since a longer way off means a quiet period.
+    Each event asks in the next bucket, so windows hold the events and questions of one bucket.
+    """
+    asked = events.select("_k", (F.col("_b") + 1).alias("_b"), (F.col("_t") + cooldown).alias("_at"), F.col("_t").alias("_from"))
+    there = events.select("_k", "_b", F.col("_t").alias("_at"), F.lit(None).cast("long").alias("_from"))
+    later = Window.partitionBy("_k", "_b").orderBy(F.desc("_at"), F.asc_nulls_first("_from")).rowsBetween(Window.unboundedPreceding, 0)
+    found = asked.unionByName(there).withColumn("_next", F.min(F.when(F.col("_from").isNull(), F.col("_at"))).over(later))
+    firsts = events.groupBy("_k", "_b").agg(F.min("_t").alias("_first")).withColumn("_b", F.col("_b") - 1)
+    return (found.filter(F.col("_from").isNotNull()).join(firsts, ["_k", "_b"], "left")
+            .select("_k", F.col("_from").alias("_t"), F.coalesce("_next", "_first").alias("_next")).filter(F.col("_next").isNotNull()))
 
 
 def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], cooldown) -> DataFrame:
@@ -26,39 +43,22 @@ def cooldown_actions(events: DataFrame, key: str, ts: str, payload: list[str], c
     Events at the same instant count once, carrying the smallest payload
     (non-null values before null ones).
 
-    Sessions are found without a window over a whole key: events are bucketed
-    by ``floor(t / cooldown)``. Inside a bucket consecutive events are less than
-    a cooldown apart, so a session can only start at a bucket's first event
-    (compared with the previous bucket's last event) or after a within-bucket
-    gap. Windows therefore run per (key, bucket), and the carry of the latest
-    session start between buckets runs over one row per non-empty bucket.
+    Events are bucketed by ``floor(t / cooldown)``. Inside a bucket they are less
+    than a cooldown apart, so a session can only start at a bucket's first event
+    (compared with the last one of the bucket before).
     """
     cd = duration_micros(cooldown)
-    one = (events.withColumn("_t", F.unix_micros(ts))
-           .groupBy(key, "_t").agg(F.min(F.struct(
-               *[c for p in payload for c in (F.col(p).isNull().alias(f"_null_{p}"), F.col(p))])).alias("_p"))
-           .withColumn("_b", floor_div(F.col("_t"), cd)))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    last_of = one.groupBy(key, "_b").agg(F.max("_t").alias("_prev_last")).withColumn("_b", F.col("_b") + 1)
-    prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_last"))
-    starts = (one.join(last_of, [key, "_b"], "left")
-              .withColumn("_start", prev.isNull() | (F.col("_t") - prev >= F.lit(cd)))
-              .withColumn("_open", F.max(F.when(F.col("_start"), F.col("_t"))).over(
-                  in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
-    per_bucket = starts.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_last_start"))
-    by_bucket = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.withColumn("_carry", F.max("_last_start").over(by_bucket)).select(key, "_b", "_carry")
-    sess = starts.join(carry, [key, "_b"]).withColumn("_sess", F.coalesce(F.col("_open"), F.col("_carry")))
-    grouped = sess.groupBy(key, "_sess").agg(
-        F.array_sort(F.collect_list(F.struct("_t", "_p"))).alias("_ev"))
-    init = F.struct(F.lit(None).cast("long").alias("last"),
-                    F.array().cast(grouped.schema["_ev"].dataType).alias("out"))
-
-    def step(acc, e):
-        fire = acc["last"].isNull() | (e["_t"] >= acc["last"] + F.lit(cd))
-        return F.struct(F.when(fire, e["_t"]).otherwise(acc["last"]).alias("last"),
-                        F.when(fire, F.concat(acc["out"], F.array(e))).otherwise(acc["out"]).alias("out"))
-
-    fired = grouped.select(key, F.explode(F.aggregate("_ev", init, step)["out"]).alias("e"))
-    return fired.select(key, F.timestamp_micros("e._t").alias(ts),
-                        *[F.col(f"e._p.{p}").alias(p) for p in payload])
+    events = staged(events.withColumn("_t", F.unix_micros(ts)).groupBy(F.struct(key).alias("_k"), "_t").agg(F.min(F.struct(
+        *[c for p in payload for c in (F.col(p).isNull().alias(f"_null_{p}"), F.col(p))])).alias("_p"))
+        .withColumn("_b", floor_div(F.col("_t"), cd)), "cooldown-events")
+    ends = events.groupBy("_k", "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    before = ends.select("_k", (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_before"))
+    reached = ends.join(before, ["_k", "_b"], "left").filter(
+        F.col("_before").isNull() | (F.col("_first") - F.col("_before") >= cd)).select("_k", F.col("_first").alias("_t"))
+    links = staged(_links(events, cd), "cooldown-links")
+    while not links.isEmpty():
+        reached = staged(reached.union(reached.join(links, ["_k", "_t"]).select("_k", "_next")).distinct(), "cooldown-actions")
+        onward = links.select("_k", F.col("_t").alias("_next"), F.col("_next").alias("_after"))
+        links = staged(links.join(onward, ["_k", "_next"]).select("_k", "_t", F.col("_after").alias("_next")), "cooldown-links")
+    return reached.join(events, ["_k", "_t"]).select(
+        F.col(f"_k.{key}").alias(key), F.timestamp_micros("_t").alias(ts), *[F.col(f"_p.{p}").alias(p) for p in payload])
