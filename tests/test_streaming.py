@@ -4,8 +4,10 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from vigil.streaming import metrics_stream
 from vigil.streaming.archive import archive_batch, archived_days, start_archive
 from vigil.streaming.common import await_all
 from vigil.streaming.metrics_stream import start_hourly_csv, written_hours
@@ -44,13 +46,13 @@ def hourly(spark, out):
 def test_hourly_csv_restart_equals_one_run(spark):
     work = tempfile.mkdtemp(prefix="hourly-")
     write_input(spark, f"{work}/in", "a", records([0, 1, 2]))
-    await_all(start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck",
-                               trigger=None, topics=["overcloud_mem"]))
+    await_all([start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck",
+                               trigger=None, topics=["overcloud_mem"])])
     write_input(spark, f"{work}/in", "b", records([3, 4]))
-    await_all(start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck",
-                               trigger=None, topics=["overcloud_mem"]))
-    await_all(start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/once", f"{work}/ck2",
-                               trigger=None, topics=["overcloud_mem"]))
+    await_all([start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck",
+                               trigger=None, topics=["overcloud_mem"])])
+    await_all([start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/once", f"{work}/ck2",
+                               trigger=None, topics=["overcloud_mem"])])
     assert hourly(spark, f"{work}/out") == hourly(spark, f"{work}/once")
     rows = hourly(spark, f"{work}/out")
     assert sum(r[-1] for r in rows) == 7 and any(r[3] is None for r in rows)
@@ -58,6 +60,29 @@ def test_hourly_csv_restart_equals_one_run(spark):
     assert {r["used_percent"] for r in csv.filter(F.col("used_percent").isNotNull()).collect()} == {"50.13"}
 
 
+def test_a_batch_stopped_between_topics_is_completed_without_repeats(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="hourly-")
+    rows = [(topic, 0, i, T0, envelope("mem", 1777852800 + i, used_percent=1.0))
+            for i in range(6) for topic in ("overcloud_mem", "undercloud_mem")]
+    write_input(spark, f"{work}/in", "a", rows)
+    topics = ["overcloud_mem", "undercloud_mem"]
+    written, whole = [], metrics_stream.hourly_rows
+
+    def failing(raw, topic, clock):
+        if topic == "undercloud_mem":
+            raise OSError("made up for the test: the second sink is out of reach")
+        written.append(topic)
+        return whole(raw, topic, clock)
+
+    monkeypatch.setattr(metrics_stream, "hourly_rows", failing)
+    with pytest.raises(Exception):
+        await_all([start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck", None, topics)])
+    assert written == ["overcloud_mem"]
+    monkeypatch.undo()
+    await_all([start_hourly_csv(stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck", None, topics)])
+    assert sorted((r.topic, r.rows) for r in written_hours(spark, f"{work}/out", topics).collect()) == [(t, 6) for t in topics]
+
+
 def test_archive_replay_and_restart(spark):
     work = tempfile.mkdtemp(prefix="archive-")
     batch = spark.createDataFrame(records([0, 1]) + records([1]), RAW)

@@ -1,16 +1,20 @@
 """The metric stream: seventeen topics to CSV files bucketed by event hour.
 
-One streaming query per topic decodes the topic with its measurement's
-declared schema, declares a 30 s event-time watermark, and appends CSV with
-a header into ``<out>/<directory>/<prefix>/hour=<yyyy-MM-dd-HH>/``. Executors
-write the files; the file sink's commit log and each query's checkpoint make
-a restart resume with no record lost or written twice. Rows are bucketed by
-event time (the envelope's timestamp, UTC), so replays land in the same
-folders; records without a usable time go to the null hour.
+One streaming query reads the broker once. Each micro-batch is held while its
+topics are decoded with their measurements' declared schemas and written as CSV
+with a header into
+``<out>/<directory>/<prefix>/batch=<checkpoint>-<id>/hour=<yyyy-MM-dd-HH>/``. A batch that is repeated
+after a stop, even one that stopped between two topics, replaces its own
+folders, so a restart from the checkpoint loses no record and writes none
+twice. Rows are bucketed by event time (the envelope's timestamp, UTC); records without a usable time go to the
+null hour.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +26,9 @@ from vigil.streaming.common import await_all, query_name, with_trigger
 
 WATERMARK = "30 seconds"
 
+#: Topics of one micro-batch that are written at the same time.
+_WRITERS = 6
+
 
 def watermarked(df: DataFrame, delay: str = WATERMARK, column: str = "timestamp") -> DataFrame:
     """Declare event time and allowed lateness on a stream of flat rows."""
@@ -29,14 +36,12 @@ def watermarked(df: DataFrame, delay: str = WATERMARK, column: str = "timestamp"
 
 
 def hourly_rows(raw: DataFrame, topic: str, clock: str = "event") -> DataFrame:
-    """One topic's flat rows with the hour bucket, watermark declared.
+    """One topic's flat rows with the hour bucket.
 
     ``clock="event"`` buckets by the envelope time, so replays land in the
-    same folders; ``clock="processing"`` buckets by the time of writing. No
-    stateful operator follows, so the watermark drops nothing here; it only
-    declares event time and lateness for consumers that aggregate.
+    same hour; ``clock="processing"`` buckets by the time of writing.
     """
-    flat = watermarked(topic_projection(raw, topic))
+    flat = topic_projection(raw, topic)
     at = F.col("timestamp") if clock == "event" else F.current_timestamp()
     return flat.withColumn("hour", F.date_format(at, "yyyy-MM-dd-HH"))
 
@@ -49,26 +54,43 @@ def console_preview(df: DataFrame, rows: int = 10, trigger: str | None = None) -
     return with_trigger(writer, trigger).start()
 
 
-def start_hourly_csv(raw, out: str, checkpoints: str, trigger: str | None = "30 seconds",
-                     topics: list[str] | None = None, clock: str = "event") -> list[StreamingQuery]:
-    """Start one append query per topic; returns the running queries.
+def write_hourly_batch(batch: DataFrame, label: str, out: str, topics: list[str], clock: str = "event") -> None:
+    """Write one micro-batch of broker records, each topic into its own folder under ``batch=<label>``.
 
-    ``raw`` is either one stream of broker records (each query keeps its
-    topic's rows) or a function from a topic name to a stream subscribed to
-    that topic alone, so that no query reads the other sixteen topics
-    (``lambda t: topic_source(spark, servers, [t])``).
+    The batch is read once for all topics. Writing it again under the same label changes nothing.
     """
-    queries = []
-    for topic in topics or sorted(TOPICS):
-        _, directory, prefix = TOPICS[topic]
-        source = raw(topic) if callable(raw) else raw
-        writer = (hourly_rows(source, topic, clock).writeStream.format("csv").outputMode("append")
-                  .option("header", "true").partitionBy("hour")
-                  .option("path", f"{out}/{directory}/{prefix}")
-                  .option("checkpointLocation", f"{checkpoints}/{prefix}")
-                  .queryName(query_name(prefix)))
-        queries.append(with_trigger(writer, trigger).start())
-    return queries
+    held = batch.select("topic", "value").persist()
+    try:
+        present = {r.topic for r in held.select("topic").distinct().filter(F.col("topic").isin(topics)).collect()}
+
+        def write(topic: str) -> None:
+            _, directory, prefix = TOPICS[topic]
+            hourly_rows(held, topic, clock).write.mode("overwrite").option("header", "true").partitionBy("hour").csv(
+                f"{out}/{directory}/{prefix}/batch={label}")
+
+        with ThreadPoolExecutor(_WRITERS) as pool:
+            list(pool.map(write, sorted(present)))
+    finally:
+        held.unpersist()
+
+
+def start_hourly_csv(raw: DataFrame, out: str, checkpoint: str, trigger: str | None = "30 seconds",
+                     topics: list[str] | None = None, clock: str = "event") -> StreamingQuery:
+    """Start the query over one stream of broker records (``topic_source`` with all topics).
+
+    Several queries may write under one ``out`` if their checkpoints differ.
+    """
+    mine = f"{crc32(checkpoint.encode()):08x}"
+    chosen = topics or sorted(TOPICS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_hourly_batch(batch, f"{mine}-{batch_id}", out, chosen, clock)
+
+    sent = F.timestamp_seconds(F.expr("try_cast(get_json_object(value, '$.timestamp') as double)"))
+    records = watermarked(raw.filter(F.col("topic").isin(chosen)).select("topic", "value", sent.alias("timestamp")))
+    writer = (records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+              .queryName(query_name("hourly_csv")))
+    return with_trigger(writer, trigger).start()
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
@@ -101,15 +123,14 @@ def written_hours(spark: SparkSession, out: str, topics: list[str] | None = None
 
 
 def metrics_stream_hourly_csv(spark: SparkSession, root: str, out: str | None = None,
-                              checkpoints: str | None = None, preview: bool = True) -> DataFrame:
-    """Drain the stored broker records through the seventeen hourly CSV queries
-    and report the rows written per topic and hour."""
+                              checkpoint: str | None = None, preview: bool = True) -> DataFrame:
+    """Drain the stored broker records into the hourly CSV folders of all
+    seventeen topics and report the rows written per topic and hour."""
     work = new_work_dir(spark, "metric-stream")
     out = out or f"{work}/csv"
-    checkpoints = checkpoints or f"{work}/checkpoints"
     raw = stream_table(spark, root, "metric_messages")
-    queries = start_hourly_csv(raw, out, checkpoints, trigger="available-now")
+    queries = [start_hourly_csv(raw, out, checkpoint or f"{work}/checkpoint", trigger="available-now")]
     if preview:
-        queries.append(console_preview(hourly_rows(raw, "overcloud_kubernetes_pod_volume")))
+        queries.append(console_preview(watermarked(hourly_rows(raw, "overcloud_kubernetes_pod_volume"))))
     await_all(queries)
     return written_hours(spark, out)
