@@ -4,7 +4,7 @@ import json
 
 
 from vigil.plans.scrape import route_topics, tag_filter, to_samples
-from vigil.sources.envelopes import decode_envelope, project_measurement
+from vigil.sources.envelopes import decode_envelope, decode_name_time, project_measurement, topic_projection
 
 RAW = "topic string, value string"
 
@@ -78,3 +78,23 @@ def test_text_after_the_object_and_numeric_tags(spark):
     out = project_measurement(raw(spark, vals), "disk").collect()
     assert [(r["name"], r["host"]) for r in out] == [("disk", "h"), (None, None), (None, None), ("disk", None), ("disk", "h")]
     assert [r["name"] for r in decode_envelope(raw(spark, vals)).collect()] == ["disk", None, None, "disk", "disk"]
+
+
+def test_numbers_stay_as_written(spark):
+    # Made-up envelopes: number forms, numbers inside strings and names, and broken ones.
+    values = ['{"fields":{"a":1.50,"b":1e5,"c":"x 7","d": -2 ,"e":[1.0,{"f":2.50}],"9k":3},"name":"5 x","timestamp":1777852800,"tags":{"ip":"10.0.0.1"}}',
+              '{"name":5,"timestamp":"1777852800","fields":{}}', '{"name":"n","timestamp":17.5}', '{"fields":{"a":017}}', '{"fields":{"a":1.2.3}}',
+              '{"name":"q\\"1","fields":{"a":-}}', '{"name":"n"} 5', '{"name":"q\\"1,2"}', "5"]
+    rows = {r.value: r for r in decode_envelope(spark.createDataFrame([(v,) for v in values], "value string")).collect()}
+    first = rows[values[0]]
+    assert first.fields == {"a": "1.50", "b": "1e5", "c": "x 7", "d": "-2", "e": '[1.0,{"f":2.50}]', "9k": "3"}
+    assert first.name == "5 x" and first.tags == {"ip": "10.0.0.1"} and first.timestamp is not None
+    assert [(rows[v].name, rows[v].timestamp, rows[v].fields) for v in values[1:]] == [
+        (None, None, {}), ("n", None, None), *[(None, None, None)] * 4, ('q"1,2', None, None), (None, None, None)]
+
+
+def test_each_envelope_is_parsed_once(spark):
+    raw = spark.createDataFrame([("{}", "overcloud_mem")], "value string, topic string")
+    for found in (decode_envelope(raw), decode_name_time(raw), topic_projection(raw, "overcloud_mem")):
+        kept = found.filter("name is not null and timestamp is not null")
+        assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -30,17 +30,27 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
 
 # ``name`` is read as a variant so that only a JSON string counts as a name.
-GENERIC_SCHEMA = "name variant, timestamp bigint, tags map<string,string>, fields map<string,string>"
+GENERIC_SCHEMA = "name variant, timestamp string, tags map<string,string>, fields map<string,string>"
 
 
-def json_object(value: Column, schema: str) -> Column:
-    """Parse text that is exactly one JSON object; null for anything else, text after the object included.
+#: Leads the text of a number that was quoted to keep it as written; a private-use character, which no agent sends.
+_NUMBER = "\ue000"
+
+#: The text up to the next number outside of strings, and that number.
+_UP_TO_NUMBER = (r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)'
+                 r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])")
+
+
+def with_json_object(raw: DataFrame, value: Column, schema: str, name: str = "_env") -> DataFrame:
+    """Add the struct parsed from text that is exactly one JSON object; null for anything else, text after the object included.
 
     The text is read as the only element of an array, because a parser of a
-    single object stops at its end and ignores what follows.
+    single object stops at its end and ignores what follows. It is parsed once per row: the result is bound by a
+    lambda and comes out of an ``explode``, through which no later filter copies the parser.
     """
     whole = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", JSON_OPTIONS)
-    return F.when(F.size(whole) == 1, F.get(whole, 0))
+    only = F.transform(F.array(whole), lambda w: F.when(F.size(w) == 1, F.get(w, F.lit(0))))
+    return raw.select("*", F.explode(only).alias(name))
 
 
 @dataclass(frozen=True)
@@ -174,19 +184,25 @@ def decode_envelope(raw: DataFrame, value_col: str = "value") -> DataFrame:
     numbers as written. A member that is not an object gives a null map; a
     value that is null or not an object gives nulls in all four.
     """
-    env = json_object(F.col(value_col), GENERIC_SCHEMA)
-    return (raw.withColumn("_env", env)
-            .withColumn("name", json_string(F.col("_env.name")))
-            .withColumn("timestamp", epoch_seconds_to_ts(F.col("_env.timestamp")))
-            .withColumn("tags", F.col("_env.tags"))
-            .withColumn("fields", F.col("_env.fields"))
+    quoted = F.regexp_replace(value_col, F.lit(_UP_TO_NUMBER), F.lit(f'$1"{_NUMBER}$2"'))
+    name, seconds = json_string(F.col("_env.name")), F.col("_env.timestamp")
+
+    def as_written(members: str) -> Column:
+        return F.transform_values(members, lambda _, v: F.when(
+            F.contains(v, F.lit(_NUMBER)), F.regexp_replace(v, F.lit(f'"?{_NUMBER}([^"]*)"?'), F.lit("$1"))).otherwise(v))
+
+    return (with_json_object(raw, quoted, GENERIC_SCHEMA)
+            .withColumn("name", F.when(~F.startswith(name, F.lit(_NUMBER)), name))
+            .withColumn("timestamp", epoch_seconds_to_ts(F.when(
+                F.startswith(seconds, F.lit(_NUMBER)), F.substring(seconds, 2, 30).try_cast("bigint"))))
+            .withColumn("tags", as_written("_env.tags"))
+            .withColumn("fields", as_written("_env.fields"))
             .drop("_env"))
 
 
 def decode_name_time(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds only the envelope's ``name`` and ``timestamp``, parsing nothing else."""
-    env = json_object(F.col(value_col), "name variant, timestamp bigint")
-    return (raw.withColumn("_env", env)
+    return (with_json_object(raw, F.col(value_col), "name variant, timestamp bigint")
             .withColumn("name", json_string(F.col("_env.name")))
             .withColumn("timestamp", epoch_seconds_to_ts(F.col("_env.timestamp")))
             .drop("_env"))
@@ -198,8 +214,7 @@ def project_measurement(raw: DataFrame, measurement: str, value_col: str = "valu
     No row is filtered, deduplicated or aggregated: one output row per input row.
     """
     spec = MEASUREMENTS[measurement]
-    env = json_object(F.col(value_col), spec.struct_schema())
-    decoded = raw.select(env.alias("e"))
+    decoded = with_json_object(raw.select(value_col), F.col(value_col), spec.struct_schema(), "e")
     cols = []
     for c in spec.columns:
         if c.kind == "ts":
