@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from vigil.plans.samples import merge_samples
 from vigil.plans.traces import merge_spans
 
@@ -43,6 +45,18 @@ def test_span_store_keeps_one_span(spark):
     assert len(out) == 1 and out[0]["duration_us"] == 9
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0), (0, 1, 0)])
+def test_versions_of_a_span_on_two_days_leave_one_row(spark, order):
+    from vigil.sources.spans import SPAN_SCHEMA as schema
+    later = T0 + dt.timedelta(days=1)
+    versions = [spark.createDataFrame([("t", "s", None, "svc", "op", at, took, {}, {}, 0, None, None)], schema) for at, took in ((T0, 5), (later, 9))]
+    path = tempfile.mkdtemp(prefix="spans-") + "/s"
+    for i in order:
+        merge_spans(spark, path, versions[i])
+    out = spark.read.parquet(path).collect()
+    assert [(r["duration_us"], r["day"]) for r in out] == [(9, later.date())]
+
+
 def test_series_store_stands_in_for_raw_samples(spark):
     from vigil.functions.timegrid import Grid
     from vigil.operators.series import range_query

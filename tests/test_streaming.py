@@ -133,6 +133,12 @@ def test_span_metrics_stream_counts_redelivered_spans_once(spark):
         span_metrics_batch(spark, batch, work)
     r = spark.read.parquet(f"{work}/metrics").collect()
     assert len(r) == 1 and (r[0]["calls"], r[0]["duration_sum_us"]) == (2, 4000)
+    # Longer versions of both spans begin a day later: the counts move with them.
+    moved = spark.createDataFrame([("t", s, "", "op", start + 86_400_000_000, 5000, [], ("svc", []), [], []) for s in "ab"], schema)
+    for batch in (moved, a):
+        span_metrics_batch(spark, batch, work)
+    r = spark.read.parquet(f"{work}/metrics").collect()
+    assert [(x["calls"], x["duration_sum_us"], x["window_start"].day) for x in r] == [(2, 10_000, 5)]
 
 
 def test_tail_sampling_buffers_decides_and_inherits(spark):

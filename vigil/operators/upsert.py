@@ -10,7 +10,7 @@ partitions and then swaps them in with dynamic partition overwrite.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,36 +18,44 @@ from pyspark.sql import functions as F
 from vigil.session import path_exists, remove_own_folder
 
 
-def stored_rows(spark: SparkSession, store: str, batch: DataFrame, partition_col: str) -> DataFrame:
-    """The store's rows in the partitions that a batch touches; no others are read.
+def stored_rows(spark: SparkSession, store: str, batch: DataFrame, partition_col: str, also: Iterable = ()) -> DataFrame:
+    """The store's rows in the partitions that a batch touches, and in those of ``also``; no others are read.
 
     The batch's few partition values are collected, so that they prune the scan.
     """
-    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    return spark.read.schema(batch.schema).parquet(store).filter(F.col(partition_col).isin(values))
+    values = {r[0] for r in batch.select(partition_col).distinct().collect()}.union(also)
+    return spark.read.schema(batch.schema).parquet(store).filter(F.col(partition_col).isin(list(values)))
+
+
+def replace_partitions(spark: SparkSession, store: str, rows: DataFrame, partition_col: str, left: Iterable = ()) -> None:
+    """Overwrite the partitions that ``rows`` has, and empty those of ``left`` (dates or plain words) that it has no row for."""
+    kept = {r[0] for r in rows.select(partition_col).distinct().collect()} if left else set()
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(store))
+    for value in set(left) - kept:
+        folder = f"{store.rstrip('/')}/{partition_col}={value}"
+        if path_exists(spark, folder):
+            rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def merge_into_store(spark: SparkSession, store: str, batch: DataFrame, partition_col: str,
-                     reduce: Callable[[DataFrame], DataFrame]) -> None:
+                     reduce: Callable[[DataFrame], DataFrame], also: Iterable = ()) -> None:
     """Merge ``batch`` into the Parquet store at ``store``.
 
     ``reduce`` maps a frame with the store's columns to one row per key; it
     must be idempotent and order-insensitive. Only partitions present in the
-    batch are rewritten.
+    batch are rewritten, and those of ``also``, from which rows may move.
     """
     batch = reduce(batch)
     # Stores are read with the batch's schema, so an empty store or batch is fine.
     schema = batch.schema
     if path_exists(spark, store):
-        old = stored_rows(spark, store, batch, partition_col)
+        old = stored_rows(spark, store, batch, partition_col, also)
         merged = reduce(old.unionByName(batch.select(*old.columns)))
     else:
         merged = batch
     staging = f"{store.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(store))
+    replace_partitions(spark, store, spark.read.schema(schema).parquet(staging), partition_col, also)
     remove_own_folder(spark, staging)
 
 

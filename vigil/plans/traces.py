@@ -15,7 +15,7 @@ from vigil.operators import series as S
 from vigil.operators import traces as T
 from vigil.operators.series import ts_literal
 from vigil.operators.upsert import latest_by, merge_into_store
-from vigil.session import new_work_dir
+from vigil.session import new_work_dir, path_exists
 from vigil.sources import spans as SP
 from vigil.sources.tables import read_table
 from vigil.sources.textlogs import trace_id_in_text
@@ -120,13 +120,27 @@ def span_index_upsert(spark: SparkSession, root: str, store: str | None = None)
         "day", "trace_id", "span_id", "parent_span_id", "service", "operation", "start_ts", "duration_us")
 
 
+def stored_versions(spark: SparkSession, store: str, spans: DataFrame) -> DataFrame:
+    """``day, start_ts`` of every stored span that ``spans`` holds again; only key columns of other days are read."""
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], "day date, start_ts timestamp")
+    schema = spans.select(*SP.SPAN_KEY, "start_ts").schema.add("day", "date")
+    known = spark.read.schema(schema).parquet(store).select(F.struct(*SP.SPAN_KEY).alias("key"), "day", "start_ts")  # keys may hold nulls
+    return known.join(spans.select(F.struct(*SP.SPAN_KEY).alias("key")).distinct(), "key", "left_semi").select("day", "start_ts")
+
+
 def merge_spans(spark: SparkSession, store: str, spans: DataFrame) -> None:
-    """Idempotent merge of spans into the store partitioned by start day."""
+    """Idempotent merge of spans into the store partitioned by start day.
+
+    A span has one row in the whole store: where versions of it start on different days, the days that hold an earlier
+    one are merged as well.
+    """
     def reduce(df: DataFrame) -> DataFrame:
         cols = [c for c in df.columns if c != "day"]
         return (latest_by(df.select(*cols), SP.SPAN_KEY, SP.SPAN_PREFERENCE)
                 .withColumn("day", F.to_date("start_ts")))
-    merge_into_store(spark, store, spans.select(*SP.SPAN_COLUMNS), "day", reduce)
+    days = [r.day for r in stored_versions(spark, store, spans).select("day").distinct().collect()]
+    merge_into_store(spark, store, spans.select(*SP.SPAN_COLUMNS), "day", reduce, days)
 
 
 def trace_depth_resolution(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from vigil.functions.labels import full_labels_key, series_key
 from vigil.functions.timegrid import duration_micros
 from vigil.operators.traces import span_metrics
-from vigil.operators.upsert import merge_into_store
-from vigil.session import new_work_dir, path_exists
+from vigil.operators.upsert import merge_into_store, replace_partitions
+from vigil.session import new_work_dir, path_exists, staged
 from vigil.sources import spans as SP
 from vigil.sources.tables import stream_table
 from vigil.streaming.common import await_all, query_name, with_trigger
@@ -120,17 +120,17 @@ def span_metrics_batch(spark: SparkSession, batch: DataFrame, work: str) -> None
     rewrites only those hours; their spans are read from the matching day
     partitions of the span store.
     """
-    from vigil.plans.traces import merge_spans
+    from vigil.plans.traces import merge_spans, stored_versions
     spans = SP.span_table(batch)
+    # A span may leave the hour in which an earlier version of it was counted.
+    starts = spans.select("start_ts").union(stored_versions(spark, f"{work}/spans", spans).select("start_ts"))
+    hours = [r[0] for r in starts.select(F.date_format("start_ts", "yyyy-MM-dd-HH")).distinct().collect() if r[0]]
     merge_spans(spark, f"{work}/spans", spans)
-    hours = spans.select(F.date_trunc("hour", "start_ts").alias("hour"),
-                         F.to_date("start_ts").alias("day")).distinct()
-    store = (spark.read.parquet(f"{work}/spans").join(hours.select("day").distinct(), "day", "left_semi")
-             .withColumn("hour", F.date_trunc("hour", "start_ts"))
-             .join(hours.select("hour"), "hour", "left_semi"))
+    store = spark.read.parquet(f"{work}/spans").filter(
+        F.col("day").isin(sorted({dt.date.fromisoformat(h[:10]) for h in hours}))
+        & F.date_format("start_ts", "yyyy-MM-dd-HH").isin(hours))
     metrics = span_metrics(store).withColumn("hour", F.date_format("window_start", "yyyy-MM-dd-HH"))
-    (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour").parquet(f"{work}/metrics"))
+    replace_partitions(spark, f"{work}/metrics", staged(metrics, "hourly-span-metrics"), "hour", hours)
 
 
 def span_metrics_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
