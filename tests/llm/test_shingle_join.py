@@ -41,7 +41,9 @@ def test_linked_sets_share_a_tile(n, percent):
         assert differing <= len(set(a.tolist()) ^ set(b.tolist()))
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("broadcast", [0, 500_000])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(shingle_join, "BROADCAST_ROWS", broadcast)
     rng = random.Random(1)
     vocabulary = [f"w{i}" for i in range(400)]
     texts = [None, "", "  ", "one", "One", "one two", "one two three"]

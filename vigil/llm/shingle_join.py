@@ -30,6 +30,9 @@ SHINGLE_WORDS, LEAST_PERCENT = 3, 90
 #: Bits of a bitmap, held in long columns.
 BITMAP_BITS = 512
 
+#: Documents in shared tiles whose places are broadcast at most, some 30 MB; beyond, the texts are shuffled to them.
+BROADCAST_ROWS = 500_000
+
 #: A segment with fewer shingles than this says too little about a set to make a tile.
 _SOLID = 3
 
@@ -164,6 +167,8 @@ def _links(sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         return pd.Series([shingle_set(t, size).tobytes() for t in texts], dtype=object)
 
     places = about.select("node", F.col("at.key").alias("_key"), F.col("at.copy").alias("_copy"))
+    if about.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
     sets = stored(docs.join(places, F.xxhash64("text").eqNullSafe(F.col("_copy")) & F.col("key").eqNullSafe(F.col("_key")))
                   .select("node", hashed.asNondeterministic()("text").alias("hashes")).dropDuplicates(["node"]), "tile-hashes")
     sizes = about.drop("at")
