@@ -156,6 +156,20 @@ def namespace_usage_accounting(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pods
 
+def pod_log_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct log entries with the ``namespace`` and ``pod`` that wrote them."""
+    return distinct_entries(read_table(spark, root, "log_entries"), keep_line=False, extra={
+        "namespace": label("labels", "namespace"), "pod": label("labels", "pod")})
+
+
+def pod_spans(spark: SparkSession, root: str) -> DataFrame:
+    """``namespace, pod, start_ts, failed`` of every stored span."""
+    documents = SP.span_table(read_table(spark, root, "span_docs"), dedupe=False)
+    return SP.dedupe_spans(documents.withColumns({
+        "namespace": label("process_tags", "k8s.namespace.name"), "pod": label("process_tags", "hostname"),
+        "failed": is_failed()}), ["namespace", "pod", "start_ts", "failed"])
+
+
 def pod_minute_signals(spark: SparkSession, root: str) -> DataFrame:
     """Memory, CPU, log lines, spans and failed spans of each pod and minute in which any was seen."""
     def minute(ts="ts"):
@@ -167,12 +181,7 @@ def pod_minute_signals(spark: SparkSession, root: str) -> DataFrame:
                             label("labels", "pod_name").alias("pod")).dropna(subset=pod)
     means = values.groupBy("name", "series", *pod, "ts").agg(F.max("value").alias("value")).groupBy(
         "name", "series", *pod, minute()).agg(F.avg("value").alias("value"))
-    logs = distinct_entries(read_table(spark, root, "log_entries"), keep_line=False, extra={
-        "namespace": label("labels", "namespace"), "pod": label("labels", "pod")})
-    documents = SP.span_table(read_table(spark, root, "span_docs"), dedupe=False)
-    spans = SP.dedupe_spans(documents.withColumns({
-        "namespace": label("process_tags", "k8s.namespace.name"), "pod": label("process_tags", "hostname"),
-        "failed": is_failed()}), [*pod, "start_ts", "failed"])
+    logs, spans = pod_log_entries(spark, root), pod_spans(spark, root)
     parts = [
         means.select(*pod, "minute", F.when(F.col("name") == MEMORY, F.col("value")).alias("memory_bytes"),
                      F.when(F.col("name") == CPU, F.col("value")).alias("cpu_nanocores")),
