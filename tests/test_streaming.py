@@ -83,6 +83,14 @@ def test_a_batch_stopped_between_topics_is_completed_without_repeats(spark, monk
     assert sorted((r.topic, r.rows) for r in written_hours(spark, f"{work}/out", topics).collect()) == [(t, 6) for t in topics]
 
 
+def test_preview_takes_only_the_first_rows_of_a_batch(spark, capsys):
+    work = tempfile.mkdtemp(prefix="preview-")
+    write_input(spark, f"{work}/in", "a", records(range(40)))
+    await_all([metrics_stream.console_preview(stream(spark, f"{work}/in").select("topic", "kafka_offset"), rows=3)])
+    shown = capsys.readouterr().out
+    assert "kafka_offset: long" in shown and shown.count("|overcloud_mem") == 3 and "only showing top 3 rows" in shown
+
+
 def test_archive_replay_and_restart(spark):
     work = tempfile.mkdtemp(prefix="archive-")
     batch = spark.createDataFrame(records([0, 1]) + records([1]), RAW)

@@ -47,11 +47,17 @@ def hourly_rows(raw: DataFrame, topic: str, clock: str = "event") -> DataFrame:
 
 
 def console_preview(df: DataFrame, rows: int = 10, trigger: str | None = None) -> StreamingQuery:
-    """Print the schema, then untruncated rows of each micro-batch."""
+    """Print the schema, then the first rows of each micro-batch, untruncated.
+
+    Only these rows leave the executors; the console sink would first gather the whole micro-batch on the driver.
+    """
     df.printSchema()
-    writer = (df.writeStream.format("console").option("numRows", str(rows))
-              .option("truncate", "false").queryName(query_name("preview")))
-    return with_trigger(writer, trigger).start()
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
+    return with_trigger(df.writeStream.foreachBatch(show).queryName(query_name("preview")), trigger).start()
 
 
 def write_hourly_batch(batch: DataFrame, label: str, out: str, topics: list[str], clock: str = "event") -> None:
