@@ -39,6 +39,12 @@ def test_spans_and_replacement(spark):
     assert privacy.sanitised_documents(docs.limit(0)).count() == 0
 
 
+def test_words_around_long_runs_without_letters(spark):
+    # Made-up texts with long runs of digits, signs and letters of a script without spaces.
+    docs = spark.createDataFrame([("One " + run * 20000 + " two",) for run in ("7", "=-", " ")] + [("One " + "漢、" * 3000 + " two",)], "text string")
+    assert [r[0] for r in docs.select(privacy._words(F.col("text"))).collect()] == [["one", "two"]] * 4
+
+
 def test_words_beside_one_entity_only_are_disclosive(spark):
     # A made-up nickname that always stands near one made-up address, in different surroundings.
     near = [f"the {w} Zorblax wrote from zb@x.org about {w}" for w in ("red", "green", "blue", "old")]

@@ -108,7 +108,7 @@ def _words(text: Column) -> Column:
         starts = lambda run: F.when(F.length(run) >= n, F.sequence(F.lit(1), F.length(run) - n + 1)).otherwise(F.array().cast("array<int>"))
         return F.flatten(F.transform(runs, lambda run: F.transform(starts(run), lambda i: F.substr(run, i, F.lit(n)))))
 
-    spaced = F.array_remove(F.split(text, rf"(?:[^\p{{L}}]|[{_UNSPACED}])+"), "")
+    spaced = F.array_remove(F.split(text, rf"[[^\p{{L}}]{_UNSPACED}]+"), "")
     return F.array_distinct(F.when(F.regexp_like(text, F.lit(f"[{_UNSPACED}]")), F.concat(spaced, rows_of(2), rows_of(3))).otherwise(spaced))
 
 
