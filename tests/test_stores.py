@@ -7,6 +7,7 @@ import pytest
 
 from vigil.plans.samples import merge_samples
 from vigil.plans.traces import merge_spans
+from vigil.sources.tables import read_table
 
 T0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 SAMPLES = "name string, labels map<string,string>, ts timestamp, value double"
@@ -79,3 +80,9 @@ def test_merge_reads_only_the_touched_partitions(spark, tmp_path):
     plan = old._jdf.queryExecution().executedPlan().toString()
     assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0].replace("isnotnull", "")
     assert " = b" in plan.split("PartitionFilters: [")[1] or "IN (b)" in plan
+
+
+def test_a_task_reads_little_of_a_telemetry_table(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    spark.range(12_000_000, numPartitions=1).selectExpr("rand(1) as value").write.parquet(f"{root}/metric_samples.parquet")
+    assert read_table(spark, root, "metric_samples").rdd.getNumPartitions() >= 6
