@@ -4,7 +4,7 @@ and no job forms a Cartesian product except the probe matrix."""
 import pytest
 
 from support import data_root
-from vigil.plans import dashboards, documents, logs, metrics, samples, traces
+from vigil.plans import dashboards, documents, logs, metrics, samples, traces, workloads
 
 
 def plan(df) -> str:
@@ -28,3 +28,19 @@ def test_no_python_and_no_cartesian_product(spark, job):
     text = plan(job(spark, data_root("sf0.001")))
     assert "EvalPython" not in text and "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", [workloads.pod_minute_signals])
+def test_tasks_that_read_a_table_aggregate_nothing(spark, job):
+    """Going up from each scan, an exchange comes before any aggregate."""
+    text = plan(job(spark, data_root("sf0.001")))
+    scans = 0
+    above = []
+    for line in text.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line.lstrip(" :+-"))]
+        if "FileScan" in line:
+            scans += 1
+            first = next(node for _, node in reversed(above) if "Exchange" in node or "Aggregate" in node)
+            assert "Exchange" in first
+    assert scans

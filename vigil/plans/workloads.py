@@ -178,9 +178,10 @@ def pod_minute_signals(spark: SparkSession, root: str) -> DataFrame:
     pod = ["namespace", "pod"]
     samples = read_table(spark, root, "metric_samples").filter(F.col("name").isin(MEMORY, CPU) & ~F.isnan("value"))
     values = samples.select("name", series_key().alias("series"), "ts", "value", label("labels", "namespace").alias("namespace"),
-                            label("labels", "pod_name").alias("pod")).dropna(subset=pod)
-    means = values.groupBy("name", "series", *pod, "ts").agg(F.max("value").alias("value")).groupBy(
-        "name", "series", *pod, minute()).agg(F.avg("value").alias("value"))
+                            label("labels", "pod_name").alias("pod"), minute()).dropna(subset=pod)
+    series = ["name", "series", *pod, "minute"]
+    means = values.repartition("name", "series", "minute").groupBy(*series, "ts").agg(F.max("value").alias("value")).groupBy(
+        *series).agg(F.avg("value").alias("value"))
     logs, spans = pod_log_entries(spark, root), pod_spans(spark, root)
     parts = [
         means.select(*pod, "minute", F.when(F.col("name") == MEMORY, F.col("value")).alias("memory_bytes"),
