@@ -30,7 +30,7 @@ def test_no_python_and_no_cartesian_product(spark, job):
     assert "BroadcastNestedLoopJoin" not in text
 
 
-@pytest.mark.parametrize("job", [workloads.pod_minute_signals])
+@pytest.mark.parametrize("job", [samples.sliding_anomalies, workloads.pod_minute_signals])
 def test_tasks_that_read_a_table_aggregate_nothing(spark, job):
     """Going up from each scan, an exchange comes before any aggregate."""
     text = plan(job(spark, data_root("sf0.001")))

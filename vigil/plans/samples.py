@@ -22,6 +22,9 @@ CPU = "kubernetes_pod_container_cpu_usage_nanocores"
 TX = "kubernetes_pod_network_tx_bytes"
 RX = "kubernetes_pod_network_rx_bytes"
 
+#: Seconds of a series whose sliding windows are computed together.
+CHUNK_S = 3600
+
 
 def samples(spark: SparkSession, root: str) -> DataFrame:
     """The scraped series table."""
@@ -112,17 +115,26 @@ def sliding_anomalies(spark: SparkSession, root: str, name: str = MEMORY, size_s
     largest value. ``score = |latest - mean| / stddev_pop`` (null when the
     deviation is 0); ``flagged = score > threshold``.
     """
-    df = (S.with_series(S.select_series(samples(spark, root), name))
-          .filter(~F.isnan("value"))
-          .groupBy("name", "series", "ts").agg(F.max("value").alias("value")))
-    w = F.window("ts", f"{size_s} seconds", f"{slide_s} seconds")
-    agg = (df.groupBy("name", "series", w.alias("w"))
+    size, slide, chunk = (F.lit(int(s * 1_000_000)) for s in (size_s, slide_s, CHUNK_S))
+    us = F.unix_micros("ts")
+
+    def floor(at, step):
+        return at - F.pmod(at, step)
+
+    first, last = floor(us - size, slide) + slide, floor(us, slide)
+    # A sample goes to each chunk of time in which one of its windows starts, so that a chunk's windows are complete in one task.
+    rows = (S.with_series(S.select_series(samples(spark, root), name)).filter(~F.isnan("value"))
+            .select("name", "series", "ts", "value", F.explode(F.sequence(floor(first, chunk), floor(last, chunk), chunk)).alias("_chunk")))
+    keys = ["name", "series", "_chunk"]
+    df = rows.repartition(*keys).groupBy(*keys, "ts").agg(F.max("value").alias("value"))
+    starts = df.select(*keys, "ts", "value", F.explode(F.sequence(first, last, slide)).alias("_start"))
+    agg = (starts.filter(floor(F.col("_start"), chunk) == F.col("_chunk")).groupBy(*keys, "_start")
            .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
                 F.stddev_pop("value").alias("stddev"),
                 F.max_by("value", "ts").alias("latest")))
     score = F.when(F.col("stddev") != 0, F.abs(F.col("latest") - F.col("mean")) / F.col("stddev"))
     return agg.select(
-        "name", "series", F.col("w.start").alias("window_start"), "n", "mean", "stddev", "latest",
+        "name", "series", F.timestamp_micros("_start").alias("window_start"), "n", "mean", "stddev", "latest",
         score.alias("score"), F.coalesce(score > F.lit(threshold), F.lit(False)).alias("flagged"))
 
 
