@@ -4,7 +4,7 @@ and no job forms a Cartesian product except the probe matrix."""
 import pytest
 
 from support import data_root
-from vigil.plans import dashboards, documents, logs, metrics, samples, traces, workloads
+from vigil.plans import dashboards, documents, logs, metrics, samples, scrape, traces, workloads
 
 
 def plan(df) -> str:
@@ -44,3 +44,10 @@ def test_tasks_that_read_a_table_aggregate_nothing(spark, job):
             first = next(node for _, node in reversed(above) if "Exchange" in node or "Aggregate" in node)
             assert "Exchange" in first
     assert scans
+
+
+def test_labels_are_shaped_once_per_message(spark):
+    """Below the generator that makes a row of each field, not above it."""
+    metrics_row = spark.createDataFrame([("cpu", {"host": "a"}, {"x": "1", "y": "2"})], "name string, tags map<string,string>, fields map<string,string>")
+    text = plan(scrape.to_samples(metrics_row.selectExpr("*", "timestamp'2026-05-04' as timestamp")))
+    assert "map_concat" in text and "map_concat" not in text.split("Generate explode(fields")[0]

@@ -66,16 +66,18 @@ def field_filter(metrics: DataFrame, include_by_name: dict[str, list[str]]) -> D
 def to_samples(metrics: DataFrame, job: str = "telegraf") -> DataFrame:
     """One sample per finite numeric field, named ``<measurement>_<field>``.
 
-    Labels are the non-null tags plus ``job``. Returns ``name, labels, ts, value``.
+    Labels are the non-null tags plus ``job``. Returns ``name, labels, series, ts, value``. All fields of a message
+    share its labels and series key, which are made before the fields become rows.
     """
     kept = metrics.filter(F.col("name").isNotNull() & F.col("timestamp").isNotNull())
-    exploded = kept.select(F.col("name").alias("_m"), F.col("timestamp").alias("ts"),
-                           attach_labels(F.col("tags"), {"job": job}).alias("labels"),
-                           F.explode("fields").alias("_f", "_v"))
+    labelled = kept.select(F.col("name").alias("_m"), F.col("timestamp").alias("ts"), "fields",
+                           F.explode(F.array(attach_labels(F.col("tags"), {"job": job}))).alias("labels"))
+    exploded = labelled.withColumn("series", series_key("labels")).select(
+        "_m", "ts", "labels", "series", F.explode("fields").alias("_f", "_v"))
     value = F.col("_v").try_cast("double")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return exploded.filter(finite).select(
-        F.concat_ws("_", "_m", "_f").alias("name"), "labels", "ts", value.alias("value"))
+        F.concat_ws("_", "_m", "_f").alias("name"), "labels", "series", "ts", value.alias("value"))
 
 
 def telegraf_scrape_to_samples(spark: SparkSession, root: str, out: str | None = None,
@@ -89,9 +91,10 @@ def telegraf_scrape_to_samples(spark: SparkSession, root: str, out: str | None =
     for measurement, (tag, glob) in TAG_GLOBS.items():
         metrics = tag_filter(metrics, measurement, tag, glob)
     samples = to_samples(field_filter(metrics, fields or {}))
+    # A task meets few days: with a file open for each, it need not sort its samples by day.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "8")
     samples.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(out)
-    stored = spark.read.parquet(out)
-    return stored.select("name", series_key("labels").alias("series"), "ts", "value")
+    return spark.read.parquet(out).select("name", "series", "ts", "value")
 
 
 def _json_text(c: Column) -> Column:
