@@ -114,3 +114,15 @@ def test_many_matches_in_one_text(spark):
     row = docs.select(F.size(privacy.personal_spans(F.col("text"))).alias("n"),
                       privacy.sanitised(F.col("text"), privacy.personal_spans(F.col("text"))).alias("clean")).first()
     assert row.n == 20_000 and row.clean == " ".join(["<EMAIL>"] * 20_000)
+
+
+def test_many_disclosive_words_in_one_text(spark):
+    # Made-up words and one made-up name without spaces, in three texts with one made-up address.
+    words = [f"{a}{b}{c}" for a in "KLMNPRST" for b in "aeiouäöü" for c in ("nd", "RK", "ß", "mmel", "σος")]
+    signed = [f"{' '.join(words)} 王小明 {i} ww@x.org" for i in range(3)]
+    other = [f"plain text {i}" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate([*signed, *other, f"{words[0]}x {words[1]}-{words[0]}王小明王小"])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitised_documents(docs).collect()}
+    assert [clean[i] for i in range(3)] == [f"{'<TERM> ' * (len(words) + 1)}{i} <EMAIL>" for i in range(3)]
+    assert [clean[i] for i in range(3, 9)] == other
+    assert clean[9] == f"{words[0]}x <TERM>-{words[0]}<TERM><TERM>"

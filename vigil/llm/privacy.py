@@ -40,6 +40,9 @@ LEAST_SHARED_BITS = 1.0
 #: Letters of scripts that are written without spaces; every two or three of them in a row count as a word.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
+#: A whole word in letters of other scripts.
+_WORD = rf"(?<!\p{{L}})[\p{{L}}&&[^{_UNSPACED}]]++(?!\p{{L}})"
+
 #: Steps that are gathered before they join a long list, which each addition copies.
 _BLOCK = 256
 
@@ -72,8 +75,12 @@ def _in_blocks(items: Column, start: Column, of: str, step: Callable[[Column, Co
     return F.aggregate(blocks, start, whole)
 
 
-def spans_of(text: Column, kind: str, pattern: Column) -> Column:
-    """All valid matches of a pattern: ``start, rank, kind, end, value``, in code points, end exclusive."""
+def spans_of(text: Column, kind: str, pattern: Column, valid: Callable[[Column], Column] | None = None) -> Column:
+    """All valid matches of a pattern: ``start, rank, kind, end, value``, in code points, end exclusive.
+
+    ``valid`` judges a match; by default its kind does.
+    """
+    valid = valid or (lambda found: _valid(kind, found))
     ranks = [*PATTERNS, "term"]
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     span_type = "struct<start:int,rank:int,kind:string,end:int,value:string>"
@@ -84,7 +91,7 @@ def spans_of(text: Column, kind: str, pattern: Column) -> Column:
         end = start + F.length(pair["1"])
         span = F.struct(start.alias("start"), F.lit(ranks.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
                         end.alias("end"), pair["1"].alias("value"))
-        return F.struct(end.alias("at"), F.when(_valid(kind, pair["1"]), F.array_append(state.spans, span))
+        return F.struct(end.alias("at"), F.when(valid(pair["1"]), F.array_append(state.spans, span))
                         .otherwise(state.spans).alias("spans"))
 
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("0"), found.alias("1"))
@@ -155,19 +162,22 @@ def with_private_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:
     It replaces a column of that name. Rows that repeat a ``doc_id`` are searched for each other's terms as well.
     """
     found = docs.withColumn(spans, personal_spans(F.col("text")))
+    unspaced = lambda term: F.regexp_like(term, F.lit(f"[{_UNSPACED}]"))
     listed = F.array_sort(F.collect_set("term"))
     terms = stored(disclosive_terms(docs.select("doc_id", "text").withColumn("_spans", personal_spans(F.col("text"))))
-                   .groupBy("doc_id").agg(listed.alias("_terms")), "terms")
+                   .groupBy("doc_id").agg(listed.alias("_terms")).select(
+                       "doc_id", F.concat(F.lit(" "), F.array_join(F.filter("_terms", lambda term: ~unspaced(term)), " "), F.lit(" ")).alias("_terms"),
+                       F.array_join(F.reverse(F.filter("_terms", unspaced)), "|").alias("_parts")), "terms")
     if terms.isEmpty():
         return found
-    unspaced = lambda term: F.regexp_like(term, F.lit(f"[{_UNSPACED}]"))
-    # Longer terms first; nothing matches the empty look-ahead that stands for a missing kind.
-    inside, whole = (F.array_join(F.reverse(F.filter("_terms", f)), "|") for f in (unspaced, lambda term: ~unspaced(term)))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.when(whole == "", "(?!)").otherwise(whole), F.lit(r")(?!\p{L})|(?:"),
-                       F.when(inside == "", "(?!)").otherwise(inside), F.lit(")"))
+    # Words are looked up among the terms: an alternative for each term would be tried at every place of the text.
+    text = F.coalesce("text", F.lit(""))
+    words = spans_of(text, "term", F.lit(_WORD), lambda word: F.contains("_terms", F.concat(F.lit(" "), F.lower(word), F.lit(" "))))
+    # Parts of unspaced text are listed as a pattern, the longer ones first.
+    parts = F.when(F.col("_parts") != "", spans_of(text, "term", F.col("_parts"))).otherwise(F.array())
     joined = found.join(terms.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
     return joined.withColumn(spans, F.when(F.col("_terms").isNull(), F.col(spans)).otherwise(
-        F.array_sort(F.concat(spans, spans_of(F.coalesce("text", F.lit("")), "term", pattern))))).drop("_doc", "_terms")
+        F.array_sort(F.concat(spans, words, parts)))).drop("_doc", "_terms", "_parts")
 
 
 def sanitised(text: Column, spans: Column) -> Column:
