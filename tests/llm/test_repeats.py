@@ -71,3 +71,18 @@ def test_anchors_at_the_end_of_the_last_part(monkeypatch):
     monkeypatch.setattr(repeats, "_PART", 700)
     for n, expected in whole.items():
         assert all(a.tolist() == b.tolist() for a, b in zip(expected, repeats.anchors(text[:n]), strict=True))
+
+
+def test_texts_are_searched_for_anchors_once(spark, monkeypatch):
+    seen, search = spark.sparkContext.accumulator(0), repeats._sampled
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield from search([batch])
+
+    monkeypatch.setattr(repeats, "_sampled", counted)
+    text = "".join(random.Random(4).choices("abc ", k=300))
+    df = spark.createDataFrame([(i, text + str(i)) for i in range(20)], "doc_id long, text string").repartition(3)
+    assert repeats.repeated(df).count() == 19
+    assert seen.value == 20

@@ -11,6 +11,7 @@ maximal repeat with all its occurrences, and all but the earliest are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -127,6 +128,11 @@ def maximal_repeats(found: Sequence[Occurrence], length: int = LENGTH) -> Iterat
 
 def repeated_spans(found: Sequence[Occurrence], length: int = LENGTH) -> list[tuple[int, int, int]]:
     """``doc, start, end`` of every occurrence of a maximal repeat but the earliest."""
+    if len(found) == 2:  # most anchors: one interval, without sorting
+        one, other = sorted(found)
+        right, left = _common(one.right, other.right), _common(one.left[::-1], other.left[::-1])
+        repeats = right and left + right >= length and one[:2] != other[:2]
+        return [(other.doc, other.at - left, other.at + right)] if repeats else []
     spans = set()
     for left, right, group in maximal_repeats(found, length):
         first = min((found[i].doc, found[i].at) for i in group)
@@ -199,14 +205,28 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (last[0], last[2], last[3], False)], names=["anchor", "doc", "at", "known"])
 
 
-def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text on both sides of each listed anchor of a document."""
     for batch in batches:
-        rows = []
-        for text, marks in zip(batch["text"], batch["marks"], strict=True):
-            raw = (text or "").encode("utf-8", "surrogatepass")
-            rows += [(m["anchor"], m["doc"], m["at"], raw[max(0, m["at"] - LENGTH + ANCHOR):m["at"]], raw[m["at"]:m["at"] + LENGTH]) for m in marks]
-        yield pd.DataFrame(rows, columns=["anchor", "doc", "at", "left", "right"])
+        marks = batch.column(1).flatten()
+        sizes, places = batch.column(1).value_lengths().to_pylist(), iter(marks.field("at").to_pylist())
+        lefts, rights = [], []
+        for text, n in zip(batch.column(0).to_pylist(), sizes, strict=True):
+            raw = text.encode("utf-8", "surrogatepass")
+            for at in islice(places, n):
+                lefts.append(raw[max(0, at - LENGTH + ANCHOR):at])
+                rights.append(raw[at:at + LENGTH])
+        yield pa.RecordBatch.from_arrays([*(marks.field(c) for c in ("anchor", "doc", "at")), pa.array(lefts, pa.binary()), pa.array(rights, pa.binary())],
+                                         names=["anchor", "doc", "at", "left", "right"])
+
+
+def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeated spans among the surroundings of each anchor."""
+    for batch in batches:
+        members = batch.column(0).flatten()
+        found = map(Occurrence, *(members.field(c).to_pylist() for c in Occurrence._fields))
+        spans = [span for n in batch.column(0).value_lengths().to_pylist() for span in repeated_spans(list(islice(found, n)))]
+        yield pa.RecordBatch.from_arrays(list(np.array(spans, dtype=np.int64).reshape(-1, 3).T.copy()), names=["doc", "start", "end"])
 
 
 def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -221,27 +241,22 @@ def repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """
     small_batches(docs.sparkSession)
     texts = _keyed(docs, key, text).filter("doc is not null")
-    marks = stored(texts.mapInArrow(_sampled, _MARK).repartitionByRange("anchor", "around")
+    marks = stored(texts.mapInArrow(_sampled, _MARK).repartition("anchor")
                    .sortWithinPartitions("anchor", "around", "doc", "at")
                    .mapInArrow(_compared, "anchor long, doc long, at long, known boolean"), "anchors")
 
-    @F.pandas_udf("array<struct<doc: long, start: long, end: long>>")
-    def resolved(groups: pd.Series) -> pd.Series:
-        return pd.Series([[{"doc": d, "start": s, "end": e} for d, s, e in
-                           repeated_spans([Occurrence(x["doc"], x["at"], x["left"], x["right"]) for x in g])] for g in groups])
-
     different = marks.filter("not known").drop("known")
     sizes = different.groupBy("anchor").count().filter("count > 1")
 
     def around(limit) -> DataFrame:
         chosen = different.join(sizes.filter(limit), "anchor", "left_semi")
         listed = chosen.groupBy("doc").agg(F.collect_list(F.struct("anchor", "doc", "at")).alias("marks"))
-        return texts.join(listed, "doc").select("text", "marks").mapInPandas(
+        return texts.join(listed, "doc").select("text", "marks").mapInArrow(
             _surroundings, "anchor long, doc long, at long, left binary, right binary")
 
     few = around(F.col("count") <= ARRAY_MEMBERS).groupBy("anchor").agg(
         F.collect_list(F.struct("doc", "at", "left", "right")).alias("found"))
-    spans = few.select(F.explode(resolved("found")).alias("s")).select("s.*")
+    spans = few.select("found").mapInArrow(_resolved, "doc long, start long, end long")
     whole = marks.filter("known").select("doc", F.greatest(F.lit(0), F.col("at") - LENGTH + ANCHOR).alias("start"),
                                          (F.col("at") + LENGTH).alias("end"))
     spans = spans.union(whole)
@@ -261,14 +276,12 @@ def _passage_by_passage(around: DataFrame) -> DataFrame:
         "doc", "start", (F.col("start") + LENGTH).alias("end"))
 
 
-def _merged(spans, size: int) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], min(s["end"], size)) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
+def _merged(starts: np.ndarray, ends: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """The maximal ranges that spans of a text of that size cover, ascending."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(np.minimum(ends[order], size))
+    first = np.flatnonzero(np.concatenate([[True], starts[1:] > reach[:-1]]))
+    return list(zip(starts[first].tolist(), reach[np.append(first[1:], len(starts)) - 1].tolist(), strict=True))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -280,9 +293,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, value, listed in zip(batch["doc"].astype("Int64"), batch["text"], batch["spans"], strict=True):
+            for doc, value, starts, ends in zip(batch["doc"].astype("Int64"), batch["text"], batch["starts"], batch["ends"], strict=True):
                 raw = (value or "").encode("utf-8", "surrogatepass")
-                removed = _merged(listed if listed is not None else (), len(raw))
+                removed = _merged(starts, ends, len(raw)) if starts is not None else []
                 edges = [0, *(x for span in removed for x in span), len(raw)]
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((doc, len(raw), [{"start": a, "end": b} for a, b in removed], kept))
@@ -291,7 +304,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # The same selection of texts as in the search, so that Spark shuffles them once for both.
     found = texts.filter("doc is not null").join(spans, "doc", "left").select("doc", "text", "spans")
     alone = texts.filter("doc is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return found.union(alone).mapInPandas(
+    listed = found.union(alone).select("doc", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+    return listed.mapInPandas(
         cut, "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary").withColumnRenamed("key", key)
 
 
